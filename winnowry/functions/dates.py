@@ -35,7 +35,7 @@ def utc_day(seconds: ColumnOrName) -> Column:
 
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The date with these parts, or null if there is none."""
-    text = F.concat_ws("-", F.lpad(year, 4, "0"), month, day)
+    text = F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day)
     return F.when(as_column(year).between(1, 9999), text.try_cast("date"))
 
 

@@ -1,41 +1,47 @@
-"""Two-class models as one ``pyspark.ml`` pipeline: scaling, logistic regression, a linear SVM and a tree.
+"""Three two-class models trained on the same rows: logistic regression, a linear SVM and a decision tree.
 
-The linear models have no intercept and see z-scores; the tree sees the features as they are.
+The linear models have no intercept and see z-scores; the tree sees the features as they are. Once trained,
+a linear model is only its weights, and scores as a plain column expression.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassificationModel, LinearSVC, LogisticRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.algebra import hinge_loss, logistic_loss
-from winnowry.models.training import class_index, fit_all, without_tiny_partitions
-from winnowry.models.trees import tree_estimator
+from winnowry.models.scaling import Scaling
+from winnowry.models.training import class_index, feature_vector, fit_all, without_tiny_partitions
+from winnowry.models.trees import Tree, tree_estimator
+from winnowry.workspace import small_table
 
 MAX_ITERATIONS = 100
-SVM_PENALTY = 1.0
 
 # The column into which each model predicts.
 PREDICTIONS = {"logistic": "logistic_prediction", "svm": "svm_prediction", "decision_tree": "tree_prediction"}
 
-_LINEAR_MODELS = {"logistic": (LogisticRegressionModel, logistic_loss), "svm": (LinearSVCModel, hinge_loss)}
+_TRAINERS = {"logistic": LogisticRegression, "svm": LinearSVC}
+_ROW_LOSSES = {"logistic": logistic_loss, "svm": hinge_loss}
+_L2_PENALTIES = {"logistic": 0.0, "svm": 1.0}
+
+_PARAMETER_SCHEMA = (
+    "n_train BIGINT, features ARRAY<STRING>, means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, "
+    "weights MAP<STRING, ARRAY<DOUBLE>>, has_tree BOOLEAN"
+)
 
 
 def _estimator(name: str) -> Estimator:
     if name == "decision_tree":
         return tree_estimator()
-    trainer, penalty = {"logistic": (LogisticRegression, 0.0), "svm": (LinearSVC, SVM_PENALTY)}[name]
-    return trainer(
+    return _TRAINERS[name](
         featuresCol="z_scores",
         labelCol="class_index",
-        rawPredictionCol=f"{name}_raw",
-        predictionCol="",
-        regParam=penalty,
+        regParam=_L2_PENALTIES[name],
         maxIter=MAX_ITERATIONS,
         fitIntercept=False,
         standardization=False,
@@ -46,59 +52,63 @@ def _estimator(name: str) -> Estimator:
 class BinaryModels:
     """Trained models together with the scaling of their training rows."""
 
-    pipeline: PipelineModel
+    n_train: int
+    scaling: Scaling
+    weights: dict[str, list[float]]
+    tree: Tree | None
 
     @classmethod
     def fit(
         cls, train: DataFrame, features: Sequence[str], names: Sequence[str] = tuple(PREDICTIONS)
     ) -> "BinaryModels | None":
         """Fit the scaling and the named models to stored rows with a ``label`` of 0 or 1; None without rows."""
-        n_rows = train.count()
-        if n_rows == 0:
+        n_train = train.count()
+        if n_train == 0:
             return None
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        labelled = train.select(*features, class_index(F.col("label"), "class_index", 2))
-        examples = assembler.transform(without_tiny_partitions(labelled, n_rows))
-        scaler = StandardScaler(inputCol="features", outputCol="z_scores", withMean=True).fit(examples)
-        models = fit_all([_estimator(name) for name in names], scaler.transform(examples))
-        return cls(PipelineModel([assembler, scaler, *models]))
+        scaling = Scaling.fit(train, features)
+        examples = without_tiny_partitions(train, n_train).select(
+            feature_vector(features).alias("features"),
+            feature_vector(list(scaling.z_scores().values())).alias("z_scores"),
+            class_index("label", 2),
+        )
+        models = dict(zip(names, fit_all([_estimator(name) for name in names], examples)))
+        tree = Tree(features, models.pop("decision_tree")) if "decision_tree" in models else None
+        return cls(n_train, scaling, {name: model.coefficients.toArray().tolist() for name, model in models.items()}, tree)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the models saved under ``path``. The parameters go last, since ``load`` starts from them."""
+        if self.tree:
+            self.tree.model.write().overwrite().save(f"{path}/decision_tree")
+        scaling = self.scaling
+        row = (self.n_train, scaling.features, scaling.means, scaling.deviations, self.weights, bool(self.tree))
+        small_table(spark, [row], _PARAMETER_SCHEMA).write.json(f"{path}/parameters", mode="overwrite")
 
     @classmethod
-    def load(cls, path: str) -> "BinaryModels":
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+    def load(cls, spark: SparkSession, path: str) -> "BinaryModels":
+        (saved,) = spark.read.json(f"{path}/parameters", _PARAMETER_SCHEMA, mode="FAILFAST").collect()
+        tree = None
+        if saved.has_tree:
+            tree = Tree(saved.features, DecisionTreeClassificationModel.load(f"{path}/decision_tree"))
+        return cls(saved.n_train, Scaling(saved.features, saved.means, saved.deviations), saved.weights, tree)
+
+    def margin(self, name: str) -> Column:
+        """A linear model's sum of weight times z-score."""
+        terms = zip(self.scaling.z_scores().values(), self.weights[name])
+        return reduce(operator.add, (z_score * weight for z_score, weight in terms))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each model's prediction to a batch or stream, and ``NAME_margin`` for the linear ones."""
-        scored = self.pipeline.transform(rows)
-        for name in _LINEAR_MODELS:
-            if f"{name}_raw" in scored.columns:
-                scored = scored.withColumn(f"{name}_margin", vector_to_array(f"{name}_raw")[1])
-                scored = scored.withColumn(PREDICTIONS[name], F.expr(f"double({name}_margin > 0)"))
-        return scored
-
-    def weights(self, name: str, train: DataFrame) -> DataFrame:
+        rows = rows.withColumns({f"{name}_margin": self.margin(name) for name in self.weights})
+        rows = rows.withColumns({PREDICTIONS[name]: F.expr(f"double({name}_margin > 0)") for name in self.weights})
+        return self.tree.predict(rows) if self.tree else rows
+
+    def weight_table(self, name: str, train: DataFrame) -> DataFrame:
         """A linear model's weight per feature, with the value of its objective on the training rows."""
-        model_type, row_loss = _LINEAR_MODELS[name]
-        model = next(stage for stage in self.pipeline.stages if isinstance(stage, model_type))
-        weights = model.coefficients.toArray().tolist()
-        penalty = model.getRegParam() * sum(weight**2 for weight in weights) / 2
-        totals = self.score(train).agg(
-            (F.avg(row_loss(F.col(f"{name}_margin"), F.col("label"))) + penalty).alias("loss"),
+        weights = self.weights[name]
+        penalty = _L2_PENALTIES[name] * sum(weight**2 for weight in weights) / 2
+        totals = train.withColumn("margin", self.margin(name)).agg(
+            (F.avg(_ROW_LOSSES[name](F.col("margin"), F.col("label"))) + penalty).alias("loss"),
             F.count("*").alias("n_train"),
         )
-        by_feature = F.map_from_arrays(F.lit(self.pipeline.stages[0].getInputCols()), F.lit(weights))
+        by_feature = F.map_from_arrays(F.lit(list(self.scaling.features)), F.lit(weights))
         return totals.select(F.explode(by_feature).alias("feature", "weight"), "loss", "n_train")
-
-
-def standardize(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace features by z-scores under the mean and sample deviation of ``train``; 0 where it does not vary."""
-    scaling = BinaryModels.fit(train, features, names=())
-    if scaling is None:
-        return rows.withColumns({name: F.lit(0.0) for name in features})
-    scaled = scaling.score(rows).withColumn("z_scores", vector_to_array("z_scores"))
-    return scaled.withColumns({name: F.get("z_scores", index) for index, name in enumerate(features)}).select(
-        *rows.columns
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.algebra import logistic_loss, sigmoid, solve_positive_definite
 from winnowry.models.binary import MAX_ITERATIONS
+from winnowry.models.scaling import feature_moments
 from winnowry.operators.joins import fits_broadcast, lookup
 from winnowry.operators.splits import train_and_test
 from winnowry.workspace import checkpoint
@@ -48,15 +49,9 @@ def fit_by_group(examples: DataFrame, group: str, features: Sequence[str], min_r
 
 
 def _training_moments(examples: DataFrame, group: str, features: Sequence[str], min_rows: int) -> DataFrame:
-    moments = (
-        train_and_test(examples)[0]
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("n_train"),
-            F.sum("label").alias("n_positive"),
-            F.array(*(F.avg(name) for name in features)).alias("means"),
-            F.array(*(F.stddev_samp(name) for name in features)).alias("deviations"),
-        )
+    train, _ = train_and_test(examples)
+    moments = train.groupBy(group).agg(
+        F.count("*").alias("n_train"), F.sum("label").alias("n_positive"), *feature_moments(features)
     )
     return moments.where(f"least(n_positive, n_train - n_positive) >= {min_rows}")
 

@@ -6,7 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from winnowry.functions.core import ColumnOrName
 
 # Trainers run a job per iteration and exchange statistics per partition, so tiny partitions only cost time.
 MIN_ROWS_PER_PARTITION = 25_000
@@ -16,13 +20,19 @@ def without_tiny_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.coalesce(max(1, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)))
 
 
-def class_index(index: Column, name: str, n_classes: int) -> Column:
-    """A label column that declares its classes, so that a trainer neither scans for them nor misses one."""
-    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})
+def feature_vector(features: Sequence[ColumnOrName]) -> Column:
+    """Numeric columns as one dense vector, in which every feature counts as continuous."""
+    return array_to_vector(F.array(*features).cast("array<double>"))
+
+
+def class_index(label: str, n_classes: int) -> Column:
+    """A label as ``class_index``, declaring its classes so that a trainer neither scans for them nor misses one."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
+    return F.col(label).cast("double").alias("class_index", metadata=classes)
 
 
 def fit_all(estimators: Sequence[Estimator], train: DataFrame) -> list[Model]:
     """Fit estimators side by side, so that one's tasks fill the gaps between another's iterations."""
-    with ThreadPoolExecutor(max(len(estimators), 1)) as pool:
+    with ThreadPoolExecutor(len(estimators)) as pool:
         fits = [pool.submit(inheritable_thread_target(train.sparkSession)(each.fit), train) for each in estimators]
         return [fit.result() for fit in fits]

@@ -4,13 +4,12 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.models.training import class_index, without_tiny_partitions
+from winnowry.models.training import class_index, feature_vector, without_tiny_partitions
 from winnowry.operators.splits import SEED
-from winnowry.workspace import scratch_path
+from winnowry.workspace import scratch_path, small_table
 
 MAX_DEPTH = 10
 MAX_BINS = 100
@@ -43,6 +42,7 @@ def tree_estimator(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> Deci
     return DecisionTreeClassifier(
         labelCol="class_index",
         predictionCol="tree_prediction",
+        leafCol="leaf",
         rawPredictionCol="",
         probabilityCol="",
         impurity="gini",
@@ -61,7 +61,7 @@ class Tree(NamedTuple):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_prediction``, and ``leaf``, the place of the row's leaf among the leaves from the left."""
-        return self.model.setLeafCol("leaf").transform(_assembled(rows, self.features)).drop("features")
+        return self.model.transform(rows.withColumn("features", feature_vector(self.features))).drop("features")
 
     def nodes(self, spark: SparkSession) -> list[Node]:
         """All nodes in preorder. PySpark shows a tree's structure only in the table that it is saved as."""
@@ -82,15 +82,11 @@ class Tree(NamedTuple):
         return list(walk(0, 1))
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
 def grow_tree(
     train: DataFrame, features: Sequence[str], label: str, n_classes: int, n_rows: int, max_depth: int = MAX_DEPTH
 ) -> Tree:
     """Grow a tree on ``n_rows`` stored rows, at least one, whose ``label`` numbers the classes from 0."""
-    examples = _assembled(train, features).select("features", class_index(F.col(label), "class_index", n_classes))
+    examples = train.select(feature_vector(features).alias("features"), class_index(label, n_classes))
     return Tree(features, tree_estimator(max_depth).fit(without_tiny_partitions(examples, n_rows)))
 
 
@@ -104,7 +100,7 @@ def compare_depths(
     """
     spark, n_fit = fit.sparkSession, fit.count()
     if n_fit == 0:
-        return spark.createDataFrame([], _DEPTH_SCHEMA)
+        return small_table(spark, [], _DEPTH_SCHEMA)
     tree = grow_tree(fit, features, "label", 2, n_fit, max(depths))
     nodes = {node.node_id: node for node in tree.nodes(spark)}
     leaf_ids = [node.node_id for node in nodes.values() if node.feature is None]
@@ -127,4 +123,4 @@ def compare_depths(
         (depth, n_fit, n_valid, accuracy(False, depth), accuracy(True, depth), accuracy(True, 0), depth == best)
         for depth in depths
     ]
-    return spark.createDataFrame(rows, _DEPTH_SCHEMA)
+    return small_table(spark, rows, _DEPTH_SCHEMA)

@@ -4,23 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from winnowry.workspace import checkpoint, task_count
 
-_BYTES_PER_FIELD = 8
+_SLOT_BYTES = 8
 _SALTS_PER_TASK = 2
 
 
+def _variable_bytes(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes up beyond its slot in the row."""
+    if isinstance(data_type, StructType):
+        parts = (_variable_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        return " + ".join([str(_SLOT_BYTES * (len(data_type) + 1)), *parts])
+    if isinstance(data_type, MapType):
+        keys = _variable_bytes(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_variable_bytes(f'map_values({value})', ArrayType(data_type.valueType))}"
+    if isinstance(data_type, ArrayType):
+        element = f"{_SLOT_BYTES} + {_variable_bytes('x', data_type.elementType)}"
+        return f"coalesce(aggregate({value}, {2 * _SLOT_BYTES}L, (total, x) -> total + {element}), 0)"
+    return f"coalesce(octet_length({value}), 0)" if isinstance(data_type, StringType | BinaryType) else "0"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against ``spark.sql.autoBroadcastJoinThreshold``. It is read once for that."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    row_bytes = [str(_BYTES_PER_FIELD * (len(table.columns) + 1))]
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif "<" in data_type:
-            row_bytes.append(f"coalesce(octet_length(to_json(`{name}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()[0][0] <= limit
+    rows = table.select(F.struct("*").alias("whole"))
+    return rows.selectExpr(f"coalesce(sum({_variable_bytes('whole', table.schema)}), 0)").first()[0] <= limit
 
 
 def lookup(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.text import words
 from winnowry.operators.joins import fits_broadcast, lookup
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, small_table
 
 # The lowest and highest score of each bucket.
 BUCKETS = {"very_negative": (-5, -4), "negative": (-3, -1), "positive": (1, 3), "very_positive": (4, 5)}
@@ -30,7 +30,7 @@ FILM_TERMS = {
 def film_terms(spark: SparkSession) -> DataFrame:
     """``FILM_TERMS`` as a table of extra terms."""
     rows = [(bucket, term) for bucket, terms in FILM_TERMS.items() for term in terms.split()]
-    return spark.createDataFrame(rows, "bucket STRING, term STRING")
+    return small_table(spark, rows, "bucket STRING, term STRING")
 
 
 def polarity_buckets(scored_terms: DataFrame, extras: DataFrame) -> DataFrame:

@@ -14,6 +14,16 @@ from winnowry.sources.sinks import output_path, quarantine_beside, set_aside, wr
 from winnowry.sources.tables import SESSION_LINES, read_table
 from winnowry.workspace import checkpoint
 
+__all__ = [
+    "approx_session_durations",
+    "cluster_sessions",
+    "compact_sessions",
+    "engaged_titles",
+    "read_sessions",
+    "summarize_sessions",
+    "title_funnel",
+]
+
 STYLE_COLLECTIONS = ["hover", "browsed", "queued", "searched", "played", "rated", "reviewed"]
 
 

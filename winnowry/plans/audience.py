@@ -6,6 +6,8 @@ from winnowry.models.audience import predict_kid_sessions, propagate_kid_scores
 from winnowry.operators.archive import account_audiences, final_baskets, title_audiences
 from winnowry.plans.archive import archived_sessions
 
+__all__ = ["audience_propagation", "classify_kid_sessions", "title_audience", "user_audience"]
+
 
 def user_audience(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each account whether children, adults or both use it, and who was last known to be watching."""

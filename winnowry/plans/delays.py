@@ -11,7 +11,17 @@ from winnowry.operators.metrics import confusion_counts_by_column, with_binary_m
 from winnowry.operators.splits import split_at_random, train_and_test
 from winnowry.plans.flights import TRAIN_YEAR, all_flights, flight_features, two_years
 from winnowry.sources.sinks import output_path
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, small_table
+
+__all__ = [
+    "delay_logistic_model",
+    "delay_models_by_origin",
+    "delay_svm_model",
+    "delay_tree_model",
+    "predict_delays",
+    "score_departures",
+    "tune_delay_tree",
+]
 
 _WEIGHT_SCHEMA = "feature STRING, weight DOUBLE, loss DOUBLE, n_train BIGINT"
 _NODE_SCHEMA = "node_id BIGINT, feature STRING, threshold DOUBLE, n_rows BIGINT, n_delayed BIGINT, prediction DOUBLE"
@@ -28,7 +38,7 @@ def _no_scores(test: DataFrame) -> DataFrame:
 
 def _linear_weights(name: str, train: DataFrame) -> DataFrame:
     models = BinaryModels.fit(train, FLIGHT_FEATURES, [name])
-    return models.weights(name, train) if models else train.sparkSession.createDataFrame([], _WEIGHT_SCHEMA)
+    return models.weight_table(name, train) if models else small_table(train.sparkSession, [], _WEIGHT_SCHEMA)
 
 
 def predict_delays(
@@ -45,7 +55,7 @@ def predict_delays(
     counts = confusion_counts_by_column(models.score(test) if models else _no_scores(test), PREDICTIONS)
     sized = counts.selectExpr(
         "model",
-        f"bigint({train.count()}) AS n_train",
+        f"bigint({models.n_train if models else 0}) AS n_train",
         "tp + tn + fp + fn AS n_test",
         "tp + fn AS n_delayed",
         *counts.columns[1:],
@@ -82,7 +92,7 @@ def delay_tree_model(
         (node.node_id, node.feature, node.threshold, sum(node.class_counts), node.class_counts[1], node.prediction)
         for node in nodes
     ]
-    return spark.createDataFrame(rules, _NODE_SCHEMA)
+    return small_table(spark, rules, _NODE_SCHEMA)
 
 
 def tune_delay_tree(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
@@ -100,8 +110,8 @@ def score_departures(
     train, test = _train_and_test(spark, source, origin, train_year)
     models = BinaryModels.fit(train, FLIGHT_FEATURES)
     if models:
-        models.save(output)
-    scored = BinaryModels.load(output).score(test) if models else _no_scores(test)
+        models.save(spark, output)
+    scored = BinaryModels.load(spark, output).score(test) if models else _no_scores(test)
     return scored.select("line_id", "label", *_SCORES)
 
 

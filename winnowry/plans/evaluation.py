@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from winnowry.operators.metrics import accuracy, confusion_cells, confusion_counts, with_binary_metrics
 from winnowry.sources.tables import PREDICTION_LOG, read_table
 
+__all__ = ["binary_metrics", "confusion_matrix", "model_accuracy"]
+
 
 def model_accuracy(spark: SparkSession, source: str) -> DataFrame:
     """Compute each classifier's accuracy, for any number of classes."""

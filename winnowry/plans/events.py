@@ -14,6 +14,17 @@ from winnowry.sources.sinks import output_path, quarantine_beside, quarantining,
 from winnowry.sources.tables import EVENT_LOG, read_table
 from winnowry.workspace import materialize
 
+__all__ = [
+    "approx_active_users",
+    "approx_heavy_users",
+    "approx_title_reach",
+    "clean_events",
+    "event_log_audit",
+    "event_rejects",
+    "order_events",
+    "read_events",
+]
+
 
 def read_events(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Scan the JSON event log into one fixed schema.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.models.binary import standardize
+from winnowry.models.scaling import Scaling
 from winnowry.operators.flights import (
     FLIGHT_FEATURES,
     HUB,
@@ -22,6 +22,16 @@ from winnowry.sources.sinks import output_path, quarantine_beside, quarantining,
 from winnowry.sources.tables import FLIGHT_LINES, read_table
 from winnowry.workspace import checkpoint
 
+__all__ = [
+    "approx_delay_quantiles",
+    "delay_rates",
+    "flight_features",
+    "holiday_distance",
+    "load_flights",
+    "preview_departures",
+    "standardize_flights",
+]
+
 TRAIN_YEAR = 2007
 
 
@@ -75,8 +85,8 @@ def flight_features(
 def standardize_flights(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
     """Scale two years' features to z-scores, with the mean and deviation of the first year only."""
     examples = two_years(departure_features(departures(all_flights(spark, source), origin)), train_year)
-    rows = examples.select("line_id", "split", "label", *FLIGHT_FEATURES)
-    return standardize(rows, train_and_test(rows)[0], FLIGHT_FEATURES)
+    train, _ = train_and_test(examples)
+    return Scaling.fit(train, FLIGHT_FEATURES).standardize(examples.select("line_id", "split", "label", *FLIGHT_FEATURES))
 
 
 def preview_departures(

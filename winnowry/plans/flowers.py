@@ -11,7 +11,17 @@ from winnowry.sources.delimited import parse_flowers
 from winnowry.sources.parsing import accepted
 from winnowry.sources.sinks import output_path, set_aside
 from winnowry.sources.tables import FLOWER_LINES, read_table
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, small_table
+
+__all__ = [
+    "classify_species",
+    "flower_features",
+    "label_dictionary",
+    "load_flowers",
+    "random_split",
+    "species_bayes_model",
+    "species_predictions",
+]
 
 FLOWER_FEATURES = ["petal_l", "petal_w", "sepal_l", "sepal_w"]
 
@@ -51,8 +61,8 @@ def species_bayes_model(spark: SparkSession, source: str, smoothing: float = 1.0
         for each in fit_naive_bayes(train, FLOWER_FEATURES, "species", smoothing).classes
         for feature, log_likelihood in zip(FLOWER_FEATURES, each.log_likelihoods)
     ]
-    return spark.createDataFrame(
-        parameters, "species STRING, feature STRING, n_rows BIGINT, log_prior DOUBLE, log_likelihood DOUBLE"
+    return small_table(
+        spark, parameters, "species STRING, feature STRING, n_rows BIGINT, log_prior DOUBLE, log_likelihood DOUBLE"
     )
 
 

@@ -13,6 +13,15 @@ from winnowry.sources.sinks import output_path, set_aside
 from winnowry.sources.tables import PASSENGER_LINES, read_table
 from winnowry.workspace import checkpoint
 
+__all__ = [
+    "classify_survival",
+    "cross_validate_survival",
+    "load_passengers",
+    "passenger_features",
+    "survival_predictions",
+    "survival_rates",
+]
+
 _EXAMPLE = ["line_id", "label", *PASSENGER_FEATURES]
 
 

@@ -10,6 +10,8 @@ from winnowry.sources.parsing import refused
 from winnowry.sources.sessions import parse_sessions
 from winnowry.sources.sinks import output_path, write_table
 
+__all__ = ["quarantine_lines"]
+
 _PARSERS = {
     tables.SESSION_LINES: parse_sessions,
     tables.FLIGHT_LINES: parse_flights,

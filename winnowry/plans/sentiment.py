@@ -8,6 +8,8 @@ from winnowry.sources.parsing import accepted
 from winnowry.sources.sinks import output_path, set_aside
 from winnowry.sources.tables import LEXICON_EXTRAS, LEXICON_LINES, MESSAGES, find_table, read_table, require_table
 
+__all__ = ["build_lexicon", "lexicon_term_usage", "load_lexicon", "message_sentiment"]
+
 
 def _extra_terms(spark: SparkSession, source: str, extras: str | None = None) -> DataFrame:
     path = extras or find_table(spark, source, LEXICON_EXTRAS)

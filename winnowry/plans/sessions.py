@@ -15,6 +15,19 @@ from winnowry.sources.sinks import output_path, quarantine_beside, quarantining,
 from winnowry.sources.tables import EVENT_LOG, read_table
 from winnowry.workspace import checkpoint
 
+__all__ = [
+    "action_transitions",
+    "daily_session_report",
+    "impression_conversion",
+    "log_to_summaries",
+    "merge_late_sessions",
+    "session_runs",
+    "session_segments",
+    "session_snapshots",
+    "sessionize",
+    "top_titles_daily",
+]
+
 SECOND_DELIVERY_FROM = datetime(2021, 3, 8, tzinfo=UTC)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry import filesystem
+from winnowry.workspace import small_table
 
 NO_COMMIT = -1
 COMMITS_PER_SNAPSHOT = 16
@@ -48,7 +49,7 @@ class AppendTable:
         """The stored rows with the number of their ``commit``."""
         paths = [part.path for part in self._live_parts() if part.number > after]
         if not paths:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+            return small_table(self.spark, [], self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def read(self) -> DataFrame:

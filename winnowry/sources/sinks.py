@@ -4,8 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from winnowry import filesystem
 from winnowry.sources.parsing import accepted, refused, without_accepted_text
@@ -62,9 +61,7 @@ def quarantining(checked: DataFrame, quarantine: str, strict: bool = False) -> I
 
 
 def _write_refused(checked: DataFrame, path: str, strict: bool) -> None:
-    tally = Observation()
-    refused(checked).observe(tally, F.count("*").alias("n_lines")).write.parquet(path, mode="overwrite")
-    if n_lines := tally.get["n_lines"]:
+    if n_lines := write_table(refused(checked), path).count():
         message = f"Refused {n_lines} lines; they are in {path}"
         if strict:
             raise RefusedLinesError(message)

@@ -15,6 +15,8 @@ from winnowry.sources.tables import EVENT_LOG, stream_table
 from winnowry.streaming.runner import start_batches
 from winnowry.workspace import cached
 
+__all__ = ["stream_clean_events", "stream_playback_positions", "stream_sessionize"]
+
 _POSITION_SCHEMA = "user_id STRING, item STRING, marker STRING, ts BIGINT, session_id STRING, line_id BIGINT"
 
 

@@ -13,7 +13,9 @@ from winnowry.sources.parsing import accepted
 from winnowry.sources.sinks import output_path
 from winnowry.sources.tables import FLIGHT_LINES, stream_table
 from winnowry.streaming.runner import append_to_table, checkpoint_path
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, small_table
+
+__all__ = ["stream_score_departures"]
 
 _SCORE_SCHEMA = "line_id BIGINT, date_key STRING, label DOUBLE, probability DOUBLE, prediction DOUBLE"
 
@@ -37,18 +39,15 @@ def stream_score_departures(
         return departure_features(departures(flights, origin).where(F.col("year") == year))
 
     if filesystem.exists(spark, checkpoint_path(output)):
-        models = BinaryModels.load(model_path)
+        models = BinaryModels.load(spark, model_path)
     else:
         train = checkpoint(features(all_flights(spark, source), train_year))
         models = BinaryModels.fit(train, FLIGHT_FEATURES, ["logistic"])
         if models is None:
-            return spark.createDataFrame([], _SCORE_SCHEMA)
-        models.save(model_path)
+            return small_table(spark, [], _SCORE_SCHEMA)
+        models.save(spark, model_path)
 
     arriving = features(accepted(parse_flights(stream_table(spark, source, FLIGHT_LINES))), train_year + 1)
-    scores = (
-        models.score(arriving)
-        .select("line_id", "date_key", "label", sigmoid(F.col("logistic_margin")).alias("probability"))
-        .withColumn("prediction", F.expr("double(probability > 0.5)"))
-    )
-    return append_to_table(scores, output, "scores", interval)
+    scores = arriving.select("line_id", "date_key", "label", sigmoid(models.margin("logistic")).alias("probability"))
+    decided = scores.withColumn("prediction", F.expr("double(probability > 0.5)"))
+    return append_to_table(decided, output, "scores", interval)

@@ -14,6 +14,17 @@ from winnowry.streaming.runner import append_to_table, start_batches
 from winnowry.streaming.windows import WINDOW_SECONDS, WindowPreviews, WindowTotals, in_windows, stamp
 from winnowry.workspace import checkpoint, scratch_path
 
+__all__ = [
+    "monitor_errors",
+    "stream_error_counts",
+    "stream_ingest_messages",
+    "stream_latest_view",
+    "stream_preview",
+    "stream_sentiment",
+    "stream_sliding_window",
+    "stream_socket_messages",
+]
+
 SOCKET_INTERVAL = "1 second"
 
 _CONSOLE_ROWS = 100
