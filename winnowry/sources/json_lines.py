@@ -17,7 +17,10 @@ _MARK = "="
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_SCALAR = rf'(?:[\s{{}}\[\]:,]++|null|"{_STRING_BODY}"(?=\s*+:))*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|([-+.\w]++))'
-_ALTERED_LEAF = r'\n(?:[\[{"]|-0|-?\d++\.)'
+
+# How a parsed leaf starts if it was a nested value or a fraction. A bare -0 shows only in the line.
+_ALTERED_LEAF = r'\n(?:[\[{"]|-?\d++\.)'
+_MINUS_ZERO = r"-0[\s,\]}]"
 
 
 def is_json_object(text: str) -> Column:
@@ -36,11 +39,13 @@ def parse_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     careful = f"""transform(array({_framed(marked_text, schema.simpleString())}), frame -> struct(
         {_unmarked(record, schema)} AS record,
         frame.error IS NOT NULL OR ({_lacks_mark(record, schema)}) IS TRUE AS misshapen))[0]"""
-    unaltered = f"concat_ws(chr(10), '', {_leaf_text(record, schema)}) NOT RLIKE r'{_ALTERED_LEAF}'"
+    altered = f"""exists(array(concat_ws(chr(10), '', {_leaf_text(record, schema)}, '')), leaves ->
+        leaves RLIKE r'{_ALTERED_LEAF}'
+        OR (contains(leaves, concat(chr(10), '0', chr(10))) AND {text} RLIKE r'{_MINUS_ZERO}'))"""
     return lines.selectExpr(
         "*",
         f"""inline(transform(array({_framed(text, schema.simpleString())}), frame -> CASE
-            WHEN {_holds_one_record("frame")} AND {unaltered} THEN struct({record} AS record, false AS misshapen)
+            WHEN {_holds_one_record("frame")} AND NOT {altered} THEN struct({record} AS record, false AS misshapen)
             WHEN {_is_object(text)} THEN {careful}
             ELSE struct(NULL AS record, false AS misshapen) END))""",
     )
