@@ -1,8 +1,14 @@
 """Plain single-machine learners to measure the distributed ones against."""
 
+import hashlib
+
 import numpy as np
 
 
+def is_train(line_id):
+    return int(hashlib.md5(f"13:{line_id}".encode()).hexdigest()[:8], 16) % 100 < 60
+
+
 def matrix(rows, columns):
     return np.array([[row[name] for name in columns] for row in rows], dtype=float)
 

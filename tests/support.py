@@ -10,9 +10,14 @@ import pyarrow.parquet as pq
 from winnowry import definitions
 from winnowry.sources import tables
 
-TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+TABLES = {table.name: table for table in tables.TABLES}
 
-_ARROW_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "DOUBLE": pa.float64(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "STRING": pa.string(),
+    "DOUBLE": pa.float64(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
 
 def add_rows(folder, name, rows):
@@ -30,6 +35,11 @@ def add_lines(folder, name, lines):
     return add_rows(folder, name, enumerate(lines, start=1))
 
 
+def flight(day="2007,1,25", weekday=4, time=1100, delay=-8, origin="ORD", distance=719, cancelled=0):
+    """A made-up flight record."""
+    return f'{day},{weekday},,{time},,,"Air, Line",,,,,,,{delay},{origin},QZK,{distance},,,{cancelled}'
+
+
 def table_rows(folder, name):
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 

@@ -43,16 +43,21 @@ def test_lines_are_read_or_refused(spark):
 
 
 def test_summaries_replace_the_output_and_bad_lines_are_reported(spark, tmp_path, caplog):
-    (tmp_path / "sessions.json").write_text("\n".join(["{}", "[]", record(kid=False, played={"2": "0"}, rated={"10": "5"})]))
+    lines = ["{}", "[]", record(kid=False, played={"2": "0"}, rated={"10": "5"})]
+    (tmp_path / "sessions.json").write_text("\n".join(lines))
     (tmp_path / "out").mkdir()
     (tmp_path / "out/part-old").write_text("old\n")
     summarize_sessions(spark, f"{tmp_path}/sessions.json", f"{tmp_path}/out")
-    assert written_lines(tmp_path / "out") == ["7,0000000001,0000000002\tfalse,10,2", "null,0000000000,0000000000\tnull,"]
+    assert written_lines(tmp_path / "out") == [
+        "7,0000000001,0000000002\tfalse,10,2",
+        "null,0000000000,0000000000\tnull,",
+    ]
     assert "Refused 1 lines" in caplog.text
 
 
 def test_the_state_that_ends_last_wins_whole(spark, tmp_path):
-    lines = [record(end=9, kid=True), record(end=9, hover=["1"]), record(end=5, kid=False), record(start=3), record(user=None)]
+    versions = [record(end=9, kid=True), record(end=9, hover=["1"]), record(end=5, kid=False)]
+    lines = [*versions, record(start=3), record(user=None)]
     folder = add_lines(tmp_path / "in", "session_lines", lines)
     winners = compact_sessions(spark, folder, f"{tmp_path}/out")
     assert sorted(winners.select("line_id", "kid", "n_versions").collect()) == [(2, None, 3), (4, None, 1)]
@@ -60,7 +65,8 @@ def test_the_state_that_ends_last_wins_whole(spark, tmp_path):
 
 
 def test_the_latest_rating_wins_however_often_it_is_upserted(spark, tmp_path):
-    add_lines(tmp_path / "in", "session_lines", [record(end=50, rated={"older": "1", "tied": "1", "newer": "1", "bad": "6"})])
+    archived = record(end=50, rated={"older": "1", "tied": "1", "newer": "1", "bad": "6"})
+    add_lines(tmp_path / "in", "session_lines", [archived])
     logged = {"older": 40, "tied": 50, "newer": 60}
     log = [event_line(7, "B", second, "Rate", itemId=item, rating=5) for item, second in logged.items()]
     log.append(event_line(7, "B", 70, "WriteReview", itemId="newer", rating=2, length=9))

@@ -1,11 +1,9 @@
 """The flower and passenger classifiers, and the metrics."""
 
-import hashlib
-
 import pytest
 
 from tests import learners
-from tests.learners import column, matrix
+from tests.learners import column, is_train, matrix
 from tests.support import add_rows, assert_same_rows, defined_rows, rows_of
 from winnowry import catalog
 from winnowry.operators.metrics import with_binary_metrics
@@ -13,11 +11,6 @@ from winnowry.operators.passengers import PASSENGER_FEATURES
 from winnowry.plans.flowers import FLOWER_FEATURES, classify_species, species_predictions
 from winnowry.plans.passengers import classify_survival, cross_validate_survival, survival_predictions
 
-
-def is_train(line_id):
-    return int(hashlib.md5(f"13:{line_id}".encode()).hexdigest()[:8], 16) % 100 < 60
-
-
 TRAIN_IDS = [line_id for line_id in range(100) if is_train(line_id)]
 TEST_IDS = [line_id for line_id in range(100) if not is_train(line_id)]
 
@@ -39,7 +32,8 @@ def assert_classifies(examples, features, label, predictions, report):
 
 def test_species(spark, data):
     flowers = defined_rows(data, "load_flowers")
-    assert_classifies(flowers, FLOWER_FEATURES, "species", species_predictions(spark, data), classify_species(spark, data))
+    report = classify_species(spark, data)
+    assert_classifies(flowers, FLOWER_FEATURES, "species", species_predictions(spark, data), report)
 
 
 def test_survival(spark, data, tmp_path):
@@ -77,7 +71,8 @@ def test_cross_validation_with_empty_folds_and_classes(spark, tmp_path, n_rows):
 
 def test_binary_metrics_from_known_counts(spark):
     counts = [(61518, 136688, 103206, 33918), (0, 1, 0, 7), (0, 0, 3, 3)]
-    known, never_positive, always_wrong = rows_of(with_binary_metrics(spark.createDataFrame(counts, ["tp", "tn", "fp", "fn"])))
+    table = spark.createDataFrame(counts, ["tp", "tn", "fp", "fn"])
+    known, never_positive, always_wrong = rows_of(with_binary_metrics(table))
     metrics = [known[name] for name in ("precision", "recall", "f1", "accuracy")]
     assert metrics == pytest.approx([0.373461, 0.644600, 0.472924, 0.591077], abs=1e-6)
     assert known["report"] == "precision = 0.37, recall = 0.64, F1 = 0.47, accuracy = 0.59"

@@ -2,12 +2,11 @@ import numpy as np
 import pytest
 
 from tests import learners
-from tests.learners import column, matrix
-from tests.support import add_lines, defined_rows, rows_of
-from tests.test_classifiers import is_train
-from tests.test_loaders import flight
+from tests.learners import column, is_train, matrix
+from tests.support import add_lines, defined_rows, flight, rows_of
 from winnowry.models.binary import BinaryModels
 from winnowry.models.grouped_logistic import fit_by_group
+from winnowry.models.scaling import Scaling
 from winnowry.operators.flights import FLIGHT_FEATURES
 from winnowry.plans import delays
 from winnowry.plans.flights import standardize_flights
@@ -87,7 +86,8 @@ def test_saved_models_score_as_the_fresh_ones_report(spark, data, scaled, years,
 def test_each_depth_does_as_well_as_a_tree_grown_to_it(spark, large_data):
     rows = rows_of(delays.flight_features(spark, large_data))
     fit, valid = (
-        problem([row for row in rows if row["year"] == 2007 and is_train(row["line_id"]) == side]) for side in (True, False)
+        problem([row for row in rows if row["year"] == 2007 and is_train(row["line_id"]) == side])
+        for side in (True, False)
     )
     test = problem([row for row in rows if row["year"] == 2008])
     results = sorted(delays.tune_delay_tree(spark, large_data).collect())
@@ -129,7 +129,8 @@ def test_every_group_gets_its_own_best_model(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcast")
     chance, groups = np.random.default_rng(1), {}
-    for name, n_rows, strength in [("hub", 3000, 0.3), ("steep", 200, 2), ("flat", 100, 1), ("twin", 100, 1), ("few", 30, 1)]:
+    designs = [("hub", 3000, 0.3), ("steep", 200, 2), ("flat", 100, 1), ("twin", 100, 1), ("few", 30, 1)]
+    for name, n_rows, strength in designs:
         x = chance.normal(size=(n_rows, 3))
         x[:, 2] = {"flat": 0.1, "twin": x[:, 1]}.get(name, x[:, 2])
         groups[name] = x * 50 + 7, (chance.logistic(size=n_rows) < strength * x[:, 0]).astype(float)
@@ -158,3 +159,19 @@ def test_the_hub_model_among_those_of_all_airports(spark, data, scaled):
     (hub,) = delays.delay_models_by_origin(spark, data).where("origin = 'ORD'").collect()
     assert (hub.n_train, hub.n_test) == (len(scaled["train"][1]), len(scaled["test"][1]))
     assert hub.weights == pytest.approx(learners.best_logistic_weights(*scaled["train"]), abs=0.01)
+
+
+def test_the_threshold_curve_counts_the_scores_above_each_threshold(spark, data, scaled):
+    x, y = scaled["test"]
+    probabilities = 1 / (1 + np.exp(-x @ column(rows_of(delays.delay_logistic_model(spark, data)), "weight")))
+    curve = sorted(delays.delay_threshold_curve(spark, data).collect())
+    assert [row.threshold for row in curve] == [step / 20 for step in range(1, 20)]
+    for row in curve:
+        warned = probabilities > row.threshold
+        assert (row.tp, row.fp, row.fn, row.tn) == (warned @ y, warned @ (1 - y), ~warned @ y, ~warned @ (1 - y))
+
+
+def test_a_constant_feature_scales_to_zero_however_it_is_partitioned(spark):
+    features = [f"x{tenths}" for tenths in range(1, 30)]
+    rows = spark.range(47, numPartitions=13).selectExpr(*(f"0 * id + {name[1:]} / 10 AS {name}" for name in features))
+    assert Scaling.fit(rows, features).standardize(rows).distinct().collect() == [(0.0,) * len(features)]

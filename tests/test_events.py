@@ -7,6 +7,7 @@ from winnowry.plans.events import clean_events, event_log_audit, read_events
 from winnowry.sources.sinks import RefusedLinesError
 
 HEAD = '{"user":7,"sessionID":"A","createdAt":"2013-05-12T08:00:02Z",'
+HOME_KINDS = ["popular", "recent", "recommended"]
 
 # Made-up log lines, most of them corrupted on purpose, with the kinds they give or the reason they are rejected.
 OUTCOMES = {
@@ -14,7 +15,7 @@ OUTCOMES = {
     HEAD + '"type":"Hover","payload":{"itemId":""9""}}': ["hover"],
     HEAD + '"type":"Logout","note":""}': ["logout"],
     HEAD + '"type":"Login","payload":[1]}': ["login"],
-    HEAD + '"type":"Home","payload":{"popular":["1"],"recommended":[2],"recent":[]}}': ["popular", "recent", "recommended"],
+    HEAD + '"type":"Home","payload":{"popular":["1"],"recommended":[2],"recent":[]}}': HOME_KINDS,
     HEAD + '"type":"Play","payload":{ }}': [],
     HEAD + '"type":"play","payload":{"itemId":"1","marker":0}}': [],
     HEAD + '"type":"Play"}': "bad_payload",

@@ -85,7 +85,8 @@ def test_words(spark):
 
 
 def test_event_keys_and_item_lists_can_be_read_back(spark):
-    facts = spark.createDataFrame([("7,1", 100, "A,2", ["1", "b"]), ("8", 1368345601, "", [])], "u STRING, t BIGINT, s STRING, i ARRAY<STRING>")
+    values = [("7,1", 100, "A,2", ["1", "b"]), ("8", 1368345601, "", [])]
+    facts = spark.createDataFrame(values, "u STRING, t BIGINT, s STRING, i ARRAY<STRING>")
     key, joined = text.event_key("u", "t", "s"), text.item_list_text("i")
     rows = facts.select(key, text.parse_event_key(key), joined, text.parse_item_list(joined)).collect()
     assert rows == [
@@ -98,7 +99,8 @@ def test_solve_positive_definite(spark):
     points = np.random.default_rng(1).normal(size=(20, 6))
     matrix, vector = points.T @ points, points[0]
     system = spark.createDataFrame([(matrix.tolist(), vector.tolist())], ["a", "b"])
-    assert system.select(algebra.solve_positive_definite("a", "b")).first()[0] == pytest.approx(np.linalg.solve(matrix, vector))
+    (solution,) = system.select(algebra.solve_positive_definite("a", "b")).first()
+    assert solution == pytest.approx(np.linalg.solve(matrix, vector))
 
 
 def test_losses_do_not_overflow(spark):

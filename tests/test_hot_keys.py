@@ -24,7 +24,8 @@ def test_slices_balance_a_key_whose_rows_differ_only_in_id(spark):
 
 def test_sliced_numbering_and_lag_equal_the_plain_windows(spark, tiny_slices):
     rows, window = skewed(spark, 3000), Window.partitionBy("key").orderBy("ts", "id")
-    numbered, lagged = rows.select("*", F.row_number().over(window)), rows.select("*", F.lag(F.struct("id")).over(window))
+    numbered = rows.select("*", F.row_number().over(window))
+    lagged = rows.select("*", F.lag(F.struct("id")).over(window))
     assert sorted(number_rows(rows, ["key"], ["ts", "id"], "n").collect()) == sorted(numbered.collect())
     assert sorted(with_previous(rows, ["key"], ["ts", "id"], ["id"]).collect()) == sorted(lagged.collect())
 

@@ -20,7 +20,8 @@ def random_value(chance, depth):
     if shape == "o":
         keys = chance.sample("alpmA", chance.randrange(4))
         return "{" + ", ".join(f'"{key}" : {random_value(chance, depth + 1)}' for key in keys) + "}"
-    return "[" + ",".join(random_value(chance, 4 if shape == "l" else depth + 1) for _ in range(chance.randrange(3))) + "]"
+    elements = (random_value(chance, 4 if shape == "l" else depth + 1) for _ in range(chance.randrange(3)))
+    return "[" + ",".join(elements) + "]"
 
 
 def corrupted(chance, line):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.conftest import setting
-from tests.support import add_rows, defined_rows, lines_frame, rows_of, table_rows
+from tests.support import add_rows, defined_rows, flight, lines_frame, rows_of, table_rows
 from winnowry.operators.labels import decode_labels, encode_labels, number_classes
 from winnowry.plans.flights import flight_features, load_flights
 from winnowry.plans.flowers import load_flowers
@@ -17,10 +17,6 @@ from winnowry.sources.delimited import parse_flights
 from winnowry.sources.tables import FLOWER_LINES, read_lines, read_table
 
 
-def flight(day="2007,1,25", weekday=4, time=1100, delay=-8, origin="ORD", distance=719, cancelled=0):
-    return f'{day},{weekday},,{time},,,"Air, Line",,,,,,,{delay},{origin},QZK,{distance},,,{cancelled}'
-
-
 def text_file(path, lines):
     path.parent.mkdir(exist_ok=True)
     path.write_text("\n".join(lines), encoding="utf-8")
@@ -44,6 +40,8 @@ def test_the_wrong_table_is_an_error(spark, tmp_path):
     add_rows(tmp_path, "lexicon_extras", [("positive", "fine")])
     with pytest.raises(ValueError, match="lacks line"):
         read_table(spark, f"{tmp_path}/lexicon_extras.parquet", FLOWER_LINES)
+    with pytest.raises(FileNotFoundError, match="flower_lines"):
+        read_table(spark, str(tmp_path), FLOWER_LINES)
 
 
 def test_flowers(spark, tmp_path):
@@ -69,7 +67,8 @@ def test_passengers(spark, tmp_path):
     path = text_file(tmp_path / "passengers.csv", lines)
     passengers = sorted(load_passengers(spark, path, f"{tmp_path}/bad").collect())
     assert (passengers[1].name, passengers[0].cabin) == ('Roe, B "Bee"', None)
-    assert quarantined(spark, tmp_path / "bad") == {6: "bad_label", 7: "unclosed_quote", 8: "bad_age", 9: "too_few_fields"}
+    reasons = {6: "bad_label", 7: "unclosed_quote", 8: "bad_age", 9: "too_few_fields"}
+    assert quarantined(spark, tmp_path / "bad") == reasons
     assert sorted(passenger_features(spark, path).collect()) == [
         (1, 0, 3, 1, 22, 1),
         (2, 1, 1, 2, 16, 0),
@@ -136,7 +135,8 @@ def test_loaded_skipped_and_quarantined_lines_add_up(spark, data, tmp_path):
     refused = rows_of(quarantine_lines(spark, data, f"{tmp_path}/bad"))
     for table, (load, is_skipped) in loads.items():
         loaded = {row["line_id"] for row in defined_rows(data, load)}
-        rest = [row for row in table_rows(data, table) if row[0] not in loaded and (row[1] is None or not is_skipped(row[1]))]
+        others = [row for row in table_rows(data, table) if row[0] not in loaded]
+        rest = [(line_id, line) for line_id, line in others if line is None or not is_skipped(line)]
         assert sorted((row["line_id"], row["line"]) for row in refused if row["source"] == table) == sorted(rest)
         assert (tmp_path / f"bad/source={table}").is_dir()
 

@@ -73,4 +73,5 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     links += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
     groups = components({node for link in links for node in link}, links)
     result = connected_components(spark.createDataFrame(links, "a INT, b INT"), "a", "b")
-    assert sorted(result.collect()) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    assert sorted(result.collect()) == sorted(expected)

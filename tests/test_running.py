@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import written_lines
-from winnowry import catalog, cli, workspace
+from winnowry import catalog, cli, filesystem, workspace
 from winnowry.plans.events import clean_events
 
 
@@ -48,3 +48,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace._machine_folder(SimpleNamespace(master=master))
+
+
+def test_short_lived_results_go_and_others_stay(spark):
+    lasting = workspace.materialize(spark.range(5))
+    with workspace.short_lived_results(spark):
+        files = workspace.checkpoint(spark.range(5)).inputFiles()
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+    assert lasting.count() == 5

@@ -58,4 +58,5 @@ def test_a_bare_word_list_gets_the_film_terms_unless_extras_are_given(spark, tmp
         ("very_positive", "fascinating", False, True),
     ]
     extras.write_text("positive\tplain\nneutral\tother\n")
-    assert build_lexicon(spark, str(words), str(extras)).where("in_extras").collect() == [("positive", "plain", False, True)]
+    lexicon = build_lexicon(spark, str(words), str(extras))
+    assert lexicon.where("in_extras").collect() == [("positive", "plain", False, True)]

@@ -70,5 +70,6 @@ def test_the_report_compares_both_states(spark, data, tmp_path):
     old, new = by_key(add_rows(tmp_path, "event_log", early)), by_key(data)
     expected = [old[key] | {"change": "deleted"} for key in old.keys() - new.keys()]
     for key, row in new.items():
-        expected.append(row | {"change": "inserted" if key not in old else "unchanged" if old[key] == row else "updated"})
+        change = "inserted" if key not in old else "unchanged" if old[key] == row else "updated"
+        expected.append(row | {"change": change})
     assert_same_rows(merge_late_sessions(spark, data), expected)

@@ -40,7 +40,10 @@ def test_active_users(spark, data):
 
 def test_estimates_of_many_users_are_close_and_ignore_repeats(spark):
     facts = spark.range(300_000).selectExpr(
-        "string(id) AS user_id", "'' AS session_id", "array(0, 6, 7)[id % 3] * 86400L AS ts", "array('1', NULL) AS items"
+        "string(id) AS user_id",
+        "'' AS session_id",
+        "array(0, 6, 7)[id % 3] * 86400L AS ts",
+        "array('1', NULL) AS items",
     )
     days = sorted(active_users(facts).collect())
     assert [row.day_users for row in days] == pytest.approx([100_000] * 3, rel=0.03)

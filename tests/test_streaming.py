@@ -1,5 +1,6 @@
 """Streams that get their rows out of order, in several batches, with a stop and a replay in between."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -9,12 +10,13 @@ import numpy as np
 import pytest
 
 from tests import learners
+from tests.conftest import setting
 from tests.learners import column, matrix
 from tests.support import add_rows, assert_same_rows, defined_rows, rows_of, table_rows
 from tests.viewers import random_log
 from winnowry import catalog
 from winnowry.operators.flights import FLIGHT_FEATURES
-from winnowry.sources.tables import MESSAGES, stream_table
+from winnowry.sources.tables import MAX_BATCH_BYTES_SETTING, MESSAGES, stream_table
 from winnowry.streaming import events, live, messages, runner
 from winnowry.streaming.flights import stream_score_departures
 from winnowry.streaming.live import LiveTable, socket_lines, stamp_on_arrival
@@ -88,7 +90,8 @@ def test_scoring_keeps_its_first_model(spark, data, tmp_path):
     x = matrix(train, FLIGHT_FEATURES)
     mean, deviation = x.mean(axis=0), x.std(axis=0, ddof=1)
     weights = learners.best_logistic_weights((x - mean) / deviation, column(train, "label"))
-    test = sorted((row for row in defined_rows(data, "flight_features") if row["year"] == 2008), key=lambda row: row["line_id"])
+    test = [row for row in defined_rows(data, "flight_features") if row["year"] == 2008]
+    test.sort(key=lambda row: row["line_id"])
     margins = (matrix(test, FLIGHT_FEATURES) - mean) / deviation @ weights
     stored = rows_of(scores.orderBy("line_id"))
     assert list(column(stored, "line_id")) == list(column(test, "line_id"))
@@ -98,7 +101,7 @@ def test_scoring_keeps_its_first_model(spark, data, tmp_path):
 
 def test_sql_follows_the_live_table_while_the_stream_runs(spark, tmp_path):
     def deliver(*seconds):
-        rows = [(second, NOON + timedelta(seconds=second), "test error" if second % 2 else "ERROR") for second in seconds]
+        rows = [(each, NOON + timedelta(seconds=each), "test error" if each % 2 else "ERROR") for each in seconds]
         spark.createDataFrame(rows, MESSAGES.schema).coalesce(1).write.parquet(f"{tmp_path}/messages", mode="append")
 
     def live_ids():
@@ -139,7 +142,18 @@ def test_socket_lines_become_messages(spark):
     assert stream.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
 
 
-def test_previews_are_printed_as_batches_arrive(spark, tmp_path, capsys):
-    folder = add_rows(tmp_path, "messages", [(1, NOON, "service ready")])
-    messages.stream_preview(spark, folder, console=True)
-    assert capsys.readouterr().out.count("service ready") == 10
+def test_a_backlog_is_previewed_batch_by_batch(spark, tmp_path, capsys):
+    add_rows(tmp_path, "messages", [(1, NOON, "service ready")])
+    folder = add_rows(tmp_path, "messages", [(2, NOON, "service ready")])
+    with setting(spark, MAX_BATCH_BYTES_SETTING, "1"):
+        messages.stream_preview(spark, folder)
+    assert capsys.readouterr().out.count("service ready") == 1 + 2
+    assert spark.table("preview").count() == 20
+
+
+def test_a_file_from_long_ago_is_still_read(spark, tmp_path):
+    folder, output = add_rows(tmp_path / "in", "messages", [(1, NOON, "new")]), f"{tmp_path}/out"
+    messages.stream_ingest_messages(spark, folder, output)
+    add_rows(folder, "messages", [(2, NOON, "restored")])
+    os.utime(f"{folder}/messages.parquet/part-1.parquet", (1e9, 1e9))
+    assert messages.stream_ingest_messages(spark, folder, output).count() == 2

@@ -9,10 +9,11 @@ import pytest
 
 from tests import learners
 from tests.support import add_lines, assert_same_rows, defined_rows, defined_table
-from winnowry.models.recommender import recommend
+from winnowry.models.recommender import hit_rates, recommend
 from winnowry.plans.archive import STYLE_COLLECTIONS, cluster_sessions
 from winnowry.plans.audience import audience_propagation, classify_kid_sessions
-from winnowry.plans.titles import RATINGS_HELD_OUT_FROM, predict_ratings, recommend_titles
+from winnowry.plans.titles import RATINGS_HELD_OUT_FROM, predict_ratings, recommend_titles, recommendation_hit_rate
+from winnowry.sources.sessions import ITEM_ENTRIES
 
 
 def archive(folder, records):
@@ -119,3 +120,18 @@ def test_recommendations_find_held_out_titles_of_a_taste(spark):
     hits = held_out & {(row.user_id, row.item) for row in recommend(baskets, stars).collect()}
     # Ten guesses among 200 equally popular titles would find one in twenty.
     assert len(hits) >= 0.8 * len(held_out)
+
+
+def test_hit_rates_judge_only_accounts_that_came_back(spark):
+    offers = [(user, item, "adult") for user in "abc" for item in "12"]
+    later = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "3"), ("z", "1")], ["user_id", "item"])
+    rates = hit_rates(spark.createDataFrame(offers, ["user_id", "item", "audience"]), later)
+    assert rates.collect() == [("adult", 2, 4, 1, 0.25, 0.5)]
+
+
+def test_recommendations_from_the_archive_beat_chance_on_the_log(spark, data):
+    facts = defined_rows(data, "clean_events")
+    later = {(fact["user_id"], fact["item"]) for fact in facts if fact["kind"] in ITEM_ENTRIES}
+    chance = len(later) / len({user for user, _ in later}) / len({item for _, item in later})
+    rates = recommendation_hit_rate(spark, data).toPandas()
+    assert rates.n_hits.sum() / rates.n_recommended.sum() > 3 * chance

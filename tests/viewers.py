@@ -9,7 +9,6 @@ from itertools import groupby
 from winnowry.sources.sessions import ITEM_ENTRIES, LISTS
 
 START = 1_615_000_000
-FACT_COLUMNS = ["line_id", "kind", "user_id", "session_id", "ts", "item", "items", "marker", "rating", "length", "detail"]
 
 # Made-up title ids, chosen to be awkward.
 TITLES = ["1", "10", "2", "11971e5", "a,b", "é", "{x}", "[1]", '"q"', "1.50", "=", "\\", " ", "\U0001f3ac", "～"]

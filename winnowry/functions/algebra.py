@@ -1,9 +1,14 @@
-"""Arithmetic for linear models, on scalars and on small arrays."""
+"""Arithmetic for statistics and linear models, on scalars and on small arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sample_deviation(column: str) -> Column:
+    """The aggregate ``stddev_samp``, but exactly 0 for equal values, where merging can leave a trace."""
+    return F.expr(f"stddev_samp(`{column}`) * int(min(`{column}`) < max(`{column}`))")
+
+
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 

@@ -91,7 +91,8 @@ def propagate_kid_scores(baskets: DataFrame, passes: int = 10) -> DataFrame:
     scores = moving.unionByName(first_scores.join(moving, "item", "left_anti"))
 
     open_links = unflagged.selectExpr("line_id", "explode(items) AS item")
-    open_scores = lookup(open_links, moving, ["item"], small=small).groupBy("line_id").agg(F.avg("score").alias("score"))
+    scored_links = lookup(open_links, moving, ["item"], small=small)
+    open_scores = scored_links.groupBy("line_id").agg(F.avg("score").alias("score"))
     nodes = (
         sessions.where("kid IS NOT NULL").selectExpr("'session'", "string(line_id)", "true", "double(kid)"),
         open_scores.selectExpr("'session'", "string(line_id)", "false", "score"),

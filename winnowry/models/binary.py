@@ -73,7 +73,8 @@ class BinaryModels:
         )
         models = dict(zip(names, fit_all([_estimator(name) for name in names], examples)))
         tree = Tree(features, models.pop("decision_tree")) if "decision_tree" in models else None
-        return cls(n_train, scaling, {name: model.coefficients.toArray().tolist() for name, model in models.items()}, tree)
+        weights = {name: model.coefficients.toArray().tolist() for name, model in models.items()}
+        return cls(n_train, scaling, weights, tree)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the models saved under ``path``. The parameters go last, since ``load`` starts from them."""

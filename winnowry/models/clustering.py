@@ -10,7 +10,7 @@ from winnowry.operators.splits import SEED
 from winnowry.workspace import checkpoint
 
 # Random starts take k distinct points even when there are barely k; the others spread better over many.
-_STARTS = ("k-means||", "k-means||", "random", "random")
+_STARTS = ("k-means||", "k-means||", "random", "random", "random")
 _MAX_ITERATIONS = 100
 _CENTRE_TOLERANCE = 2e-3
 
@@ -40,4 +40,5 @@ def cluster_rows(rows: DataFrame, k: int, dimensions: int) -> DataFrame:
     means = distinct.groupBy("cluster").agg(F.expr(f"array({mean}) AS mean"))
     squared_distance = " + ".join(f"pow(point[{axis}] - mean[{axis}], 2)" for axis in axes)
     # One row per cluster.
-    return rows.join(F.broadcast(means), "cluster").withColumn("distance", F.expr(f"sqrt({squared_distance})")).drop("mean")
+    with_means = rows.join(F.broadcast(means), "cluster")
+    return with_means.withColumn("distance", F.expr(f"sqrt({squared_distance})")).drop("mean")

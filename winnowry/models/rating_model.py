@@ -10,6 +10,8 @@ from winnowry.operators.ratings import STARS
 from winnowry.workspace import checkpoint
 
 _NEUTRAL_RATING = 3.0
+_MIN_DAMPING = 2.0
+_MAX_DAMPING = 25.0
 
 
 @dataclass(frozen=True)
@@ -28,24 +30,39 @@ class RatingModel:
         return biased.select(*pairs.columns, within_scale.alias("predicted"))
 
 
-def fit_rating_model(ratings: DataFrame, damping: float = 5.0, passes: int = 2) -> RatingModel:
+def fit_rating_model(ratings: DataFrame, passes: int = 2) -> RatingModel:
     """Fit the biases to stored ratings by alternating least squares.
 
-    ``damping`` pulls the bias of a rarely seen user or title towards zero. Each pass after the first takes
-    out of a title's bias what was only due to who happened to rate it.
+    Each pass after the first takes out of a title's bias what was only due to who happened to rate it.
     """
     mean = ratings.agg(F.avg("rating")).first()[0] or _NEUTRAL_RATING
+    centred = ratings.withColumn("residual", F.col("rating") - mean)
 
-    def biases(key: str, given: DataFrame | None) -> DataFrame:
-        rows, residual = ratings, F.col("rating") - mean
-        if given is not None:
-            given_key, given_bias = given.columns
-            rows, residual = lookup(ratings, given, [given_key]), residual - F.col(given_bias)
-        return checkpoint(rows.groupBy(key).agg((F.sum(residual) / (F.count("*") + damping)).alias(f"{key}_bias")))
+    def without(biases: DataFrame) -> DataFrame:
+        key, bias = biases.columns
+        return lookup(centred, biases, [key]).withColumn("residual", F.col("residual") - F.col(bias))
 
-    title_biases = biases("item", None)
-    user_biases = biases("user_id", title_biases)
+    title_biases = _damped_means(centred, "item")
+    user_biases = _damped_means(without(title_biases), "user_id")
     for _ in range(1, passes):
-        title_biases = biases("item", user_biases)
-        user_biases = biases("user_id", title_biases)
+        title_biases = _damped_means(without(user_biases), "item")
+        user_biases = _damped_means(without(title_biases), "user_id")
     return RatingModel(mean, title_biases, user_biases)
+
+
+def _damped_means(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's mean ``residual``, pulled towards zero as if it had a few more ratings without any.
+
+    How many is learned: the variance within keys over the variance between them.
+    """
+    groups = checkpoint(
+        rows.groupBy(key).agg(
+            F.expr("count(*) AS n"), F.expr("sum(residual) AS total"), F.expr("sum(residual * residual) AS squares")
+        )
+    )
+    explained = "sum(total * total / n)"
+    within = f"try_divide(sum(squares) - {explained}, sum(n) - count(*))"
+    between = f"greatest(({explained} - count(*) * {within}) / sum(n), 0)"
+    ratio = groups.selectExpr(f"coalesce(try_divide({within}, {between}), {_MAX_DAMPING}D)").first()[0]
+    damping = min(max(ratio, _MIN_DAMPING), _MAX_DAMPING)
+    return groups.select(key, (F.col("total") / (F.col("n") + damping)).alias(f"{key}_bias"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.functions.algebra import sample_deviation
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -33,6 +35,6 @@ class Scaling:
 def feature_moments(features: Sequence[str]) -> list[Column]:
     """The aggregates ``means`` and ``deviations``, each an array in the order of the features."""
     return [
-        F.expr(f"array({', '.join(f'{aggregate}(`{name}`)' for name in features)}) AS {moments}")
-        for moments, aggregate in (("means", "avg"), ("deviations", "stddev_samp"))
+        F.array(*map(F.avg, features)).alias("means"),
+        F.array(*map(sample_deviation, features)).alias("deviations"),
     ]

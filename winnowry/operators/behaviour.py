@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.dates import utc_day
 from winnowry.functions.viewing import audience
-from winnowry.operators.facts import EVENT_ORDER, FACT_IDENTITY
+from winnowry.operators.facts import EVENT_ORDER, FACT_IDENTITY, kept_events
 from winnowry.operators.ordering import top_rows, with_previous
-from winnowry.operators.sessions import segment_items, session_segments
+from winnowry.operators.sessions import segment_items, segment_pieces
 from winnowry.operators.timeline import SEGMENT_KEY, build_timeline
 from winnowry.workspace import checkpoint, materialize
 
@@ -17,18 +17,19 @@ def daily_sessions(facts: DataFrame) -> DataFrame:
 
     The median is exact. It comes from a count per distinct length, so sessions are never gathered.
     """
-    segments = session_segments(facts, ["item"], items=segment_items(), playing=F.expr("bool_or(kind = 'played')"))
     group = ["day", "audience"]
-    sessions = checkpoint(
-        segments.select(
+    pieces = checkpoint(
+        segment_pieces(facts, ["item"], items=segment_items()).select(
             utc_day("start_ts").alias("day"),
             audience("kid").alias("audience"),
             F.expr("end_ts - start_ts AS seconds"),
             "user_id",
             "items",
             "playing",
+            "is_first",
         )
     )
+    sessions = pieces.where("is_first")
     lengths = sessions.groupBy(*group, "seconds").agg(F.count("*").alias("n"), F.count_if("playing").alias("playing"))
     totals = lengths.groupBy(*group).agg(
         F.expr("sum(n) AS n_sessions"),
@@ -37,7 +38,7 @@ def daily_sessions(facts: DataFrame) -> DataFrame:
         F.expr("percentile(seconds, 0.5, n) AS median_seconds"),
     )
     reach = (
-        sessions.select(*group, "user_id", F.explode_outer("items").alias("item"))
+        pieces.select(*group, "user_id", F.explode_outer("items").alias("item"))
         .groupBy(*group)
         .agg(F.count_distinct("user_id").alias("n_users"), F.count_distinct("item").alias("n_titles"))
     )
@@ -49,11 +50,14 @@ def daily_sessions(facts: DataFrame) -> DataFrame:
 def daily_top_titles(facts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` titles that most users played, per UTC day and audience; ties go to more sessions."""
     play = F.when(F.col("kind") == "played", F.struct(utc_day("ts").alias("day"), "item"))
-    segments = session_segments(facts, ["item"], plays=F.collect_set(play))
+    title = ["day", "audience", "item"]
     titles = (
-        segments.select("user_id", audience("kid").alias("audience"), F.inline("plays"))
-        .groupBy("day", "audience", "item")
-        .agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_sessions"))
+        segment_pieces(facts, ["item"], plays=F.collect_set(play))
+        .select(*SEGMENT_KEY, audience("kid").alias("audience"), F.inline("plays"))
+        .groupBy(*title, "user_id")
+        .agg(F.count_distinct("run", "segment").alias("n_sessions"))
+        .groupBy(*title)
+        .agg(F.count("*").alias("n_users"), F.sum("n_sessions").alias("n_sessions"))
     )
     best = top_rows(titles, ["day", "audience"], [F.desc("n_users"), F.desc("n_sessions"), "item"], n)
     return best.select("day", "audience", "rank", "item", "n_users", "n_sessions")
@@ -92,7 +96,7 @@ def slot_conversion(facts: DataFrame) -> DataFrame:
 
 def type_transitions(events: DataFrame) -> DataFrame:
     """How often, and how soon, each type of checked event follows each other type within a run."""
-    kept = materialize(events.selectExpr("inline(CASE WHEN kept THEN array(struct(user_id, ts, session_id, line_id, type)) END)"))
+    kept = materialize(kept_events(events, ["user_id", *EVENT_ORDER, "type"]))
     steps = with_previous(kept, ["user_id"], EVENT_ORDER, ["session_id", "type", "ts"])
     pairs = (
         steps.where("previous.session_id = session_id")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.dates import utc_day
-from winnowry.sources.events import parse_events
+from winnowry.sources.events import field_spellings, parse_events
 from winnowry.workspace import checkpoint
 
 FACT_SCHEMA = (
@@ -80,6 +80,15 @@ def check_events(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFram
     return events.selectExpr("*", f"{_KEPT} AS kept", f"{_REJECT_REASON} AS reason")
 
 
+def kept_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the checked events that give facts.
+
+    A generator stands in for a filter here and below, because Catalyst takes seconds to derive constraints
+    from a filter on all the rules at once.
+    """
+    return events.selectExpr(f"inline(CASE WHEN kept THEN array(struct({', '.join(columns)})) END)")
+
+
 def event_facts(events: DataFrame) -> DataFrame:
     """The facts of checked events. Payload columns that a kind does not use are null."""
 
@@ -136,3 +145,13 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         "n_kept - coalesce(n_firsts, 0) AS n_repeated",
         "n_late",
     )
+
+
+def spelling_shares(lines: DataFrame) -> DataFrame:
+    """Per UTC day of ``received_at`` and drifting field: the lines and servers that use each spelling."""
+    counts = (
+        field_spellings(lines)
+        .groupBy(utc_day(F.unix_seconds("received_at")).alias("day"), "field", "spelling")
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("server").alias("n_servers"))
+    )
+    return counts.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("day", "field")))

@@ -50,6 +50,17 @@ def confusion_counts_by_column(scored: DataFrame, columns: Mapping[str, str]) ->
     return scored.selectExpr(f"array({', '.join(models)}) AS models").selectExpr("inline(models)")
 
 
+def confusion_counts_by_threshold(scored: DataFrame, steps: int) -> DataFrame:
+    """The confusion counts of predicting 1 where ``probability`` exceeds each multiple of ``1 / steps``."""
+    bands = scored.groupBy(F.expr(f"ceil(probability * {steps}) AS band"), "label").agg(F.count("*").alias("n"))
+    counts = (
+        F.expr(f"sum(IF(int(band > step) = {prediction} AND label = {label}, n, 0)) AS {name}")
+        for name, (prediction, label) in _OUTCOMES.items()
+    )
+    at_each_step = bands.selectExpr("*", f"explode(sequence(1, {steps - 1})) AS step")
+    return at_each_step.groupBy(F.expr(f"step / {steps} AS threshold")).agg(*counts)
+
+
 def with_binary_metrics(counts: DataFrame) -> DataFrame:
     """Add precision, recall, F1, accuracy and a ``report`` line to confusion counts. Undefined ones are null."""
     return (

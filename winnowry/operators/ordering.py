@@ -26,12 +26,16 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """Rows with a ``slice`` number. ``cut_rows`` are those of the groups that were cut, if any was."""
+    """Rows with a ``slice`` number, partitioned by group and slice over ``n_tasks``.
+
+    ``cut_rows`` are the rows of the groups that were cut, or None if none was.
+    """
 
     rows: DataFrame
     cut_rows: DataFrame | None
     keys: list[str]
     order: list[str]
+    n_tasks: int
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -55,11 +59,16 @@ def running(window: WindowSpec) -> WindowSpec:
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
     """Cut the groups that would outweigh a task. ``rows`` is read several times, so store it first."""
-    keys, order = list(keys), list(order)
-    cuts = _sample_cuts(rows, keys, order)
+    spark, keys, order, n_rows = rows.sparkSession, list(keys), list(order), rows.count()
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(min_rows, math.ceil(n_rows / min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))))
+    # Set here, since adaptive execution goes by compressed bytes and would put slices of copies together again.
+    n_tasks = min(task_count(spark), 1 + 2 * n_rows // min_rows)
+
+    cuts = _sample_cuts(rows, keys, order, slice_rows) if n_rows > slice_rows else None
     most_cuts = None if cuts is None else cuts.agg(F.max(F.size("cuts"))).first()[0]
     if not most_cuts:
-        return SlicedGroups(rows.withColumn("slice", F.lit(0)), None, keys, order)
+        return SlicedGroups(rows.repartition(n_tasks, *keys).withColumn("slice", F.lit(0)), None, keys, order, n_tasks)
 
     def locate(join_type: str) -> DataFrame:
         """Count the cuts at or before each row, by binary search."""
@@ -67,18 +76,13 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         for bit in reversed(range(most_cuts.bit_length())):
             passed = f"get(cuts, slice + {2**bit - 1}) <= struct({', '.join(order)})"
             located = located.withColumn("slice", F.expr(f"slice + IF({passed}, {2**bit}, 0)"))
-        return located.select(*rows.columns, "slice")
+        return located.select(*rows.columns, "slice").repartition(n_tasks, *keys, "slice")
 
-    return SlicedGroups(locate("left"), locate("inner"), keys, order)
+    return SlicedGroups(locate("left"), locate("inner"), keys, order, n_tasks)
 
 
-def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
-    """Per large group, the ascending sort keys at which its slices begin; None if all rows fit in one."""
-    spark, n_rows = rows.sparkSession, rows.count()
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, math.ceil(n_rows / min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))))
-    if n_rows <= slice_rows:
-        return None
+def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str], slice_rows: int) -> DataFrame:
+    """Per group of more than about ``slice_rows`` rows, the ascending sort keys at which its slices begin."""
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("cut")).sample(step / slice_rows, seed=1)
     ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))

@@ -15,11 +15,13 @@ from winnowry.operators.ordering import latest_rows
 from winnowry.operators.sessions import SEGMENT_COLUMNS, segment_items, session_segments
 from winnowry.operators.timeline import SEGMENT_KEY
 from winnowry.sources.commit_table import NO_COMMIT, AppendTable, MergeTable
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, short_lived_results
 
 STORED_COLUMNS = [*SEGMENT_COLUMNS, "n_facts", "items"]
 
-_HISTORY_SCHEMA = "line_id BIGINT, kind STRING, user_id STRING, session_id STRING, ts BIGINT, item STRING, detail STRING"
+_HISTORY_SCHEMA = (
+    "line_id BIGINT, kind STRING, user_id STRING, session_id STRING, ts BIGINT, item STRING, detail STRING"
+)
 _SEGMENT_SCHEMA = (
     "user_id STRING, run BIGINT, segment BIGINT, session_id STRING, start_ts BIGINT, end_ts BIGINT, "
     "kid BOOLEAN, n_facts BIGINT, items ARRAY<STRING>, deleted BOOLEAN"
@@ -59,13 +61,14 @@ class SessionStore:
             raise ValueError(f"Delivery {delivery} is new, but a later one is already stored")
         self.history.commit(delivery, facts.select(*FACT_IDENTITY, "item", "detail"))
         merged, received = self.segments.last_commit(), self.history.last_commit()
-        if merged == NO_COMMIT:
-            segments = session_segments(self.history.read(), ["item"], items=segment_items())
-            self.segments.commit(received, segments.withColumn("deleted", F.lit(False)))
-        elif merged < received:
-            self.segments.commit(received, self._changes_for(self.history.changes(after=merged)))
+        if merged < received:
+            with short_lived_results(self.segments.spark):
+                self.segments.commit(received, self._changes_since(merged))
 
-    def _changes_for(self, new_facts: DataFrame) -> DataFrame:
+    def _changes_since(self, merged: int) -> DataFrame:
+        new_facts = self.history.changes(after=merged)
+        if merged == NO_COMMIT:
+            return session_segments(new_facts, ["item"], items=segment_items()).withColumn("deleted", F.lit(False))
         arrivals = checkpoint(new_facts.groupBy("user_id").agg(F.expr("min(struct(ts, session_id)) AS first_new")))
         stored = checkpoint(_live_segments(lookup(self.segments.changes(), arrivals, ["user_id"])))
         tails = checkpoint(_tails(arrivals, stored))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnowry.functions.algebra import sigmoid
 from winnowry.models.binary import PREDICTIONS, BinaryModels
 from winnowry.models.grouped_logistic import fit_by_group
 from winnowry.models.trees import MAX_DEPTH, compare_depths, grow_tree
 from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features, departures
-from winnowry.operators.metrics import confusion_counts_by_column, with_binary_metrics
+from winnowry.operators.metrics import confusion_counts_by_column, confusion_counts_by_threshold, with_binary_metrics
 from winnowry.operators.splits import split_at_random, train_and_test
 from winnowry.plans.flights import TRAIN_YEAR, all_flights, flight_features, two_years
 from winnowry.sources.sinks import output_path
@@ -17,6 +18,7 @@ __all__ = [
     "delay_logistic_model",
     "delay_models_by_origin",
     "delay_svm_model",
+    "delay_threshold_curve",
     "delay_tree_model",
     "predict_delays",
     "score_departures",
@@ -32,8 +34,9 @@ def _train_and_test(spark: SparkSession, source: str, origin: str, train_year: i
     return train_and_test(two_years(departure_features(departures(all_flights(spark, source), origin)), train_year))
 
 
-def _no_scores(test: DataFrame) -> DataFrame:
-    return test.limit(0).withColumns({name: F.lit(0.0) for name in _SCORES})
+def _scores(models: BinaryModels | None, test: DataFrame) -> DataFrame:
+    """The scored test rows; none if there was nothing to train on."""
+    return models.score(test) if models else test.limit(0).withColumns({name: F.lit(0.0) for name in _SCORES})
 
 
 def _linear_weights(name: str, train: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def predict_delays(
     """Train three classifiers of late departures on raw flight records, and print how each does a year later."""
     train, test = train_and_test(two_years(flight_features(spark, source, quarantine, origin, strict), train_year))
     models = BinaryModels.fit(train, FLIGHT_FEATURES)
-    counts = confusion_counts_by_column(models.score(test) if models else _no_scores(test), PREDICTIONS)
+    counts = confusion_counts_by_column(_scores(models, test), PREDICTIONS)
     sized = counts.selectExpr(
         "model",
         f"bigint({models.n_train if models else 0}) AS n_train",
@@ -78,6 +81,19 @@ def delay_svm_model(spark: SparkSession, source: str, origin: str = HUB, train_y
     return _linear_weights("svm", _train_and_test(spark, source, origin, train_year)[0])
 
 
+def delay_threshold_curve(
+    spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR, steps: int = 20
+) -> DataFrame:
+    """Show how the logistic model trades precision for recall on the held-out year as its threshold moves.
+
+    The model has no intercept, so at 0.5 it warns of about half of all departures, however few are late.
+    """
+    train, test = _train_and_test(spark, source, origin, train_year)
+    models = BinaryModels.fit(train, FLIGHT_FEATURES, ["logistic"])
+    scored = _scores(models, test).withColumn("probability", sigmoid(F.col("logistic_margin")))
+    return with_binary_metrics(confusion_counts_by_threshold(scored, steps))
+
+
 def delay_tree_model(
     spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
@@ -111,8 +127,8 @@ def score_departures(
     models = BinaryModels.fit(train, FLIGHT_FEATURES)
     if models:
         models.save(spark, output)
-    scored = BinaryModels.load(spark, output).score(test) if models else _no_scores(test)
-    return scored.select("line_id", "label", *_SCORES)
+        models = BinaryModels.load(spark, output)
+    return _scores(models, test).select("line_id", "label", *_SCORES)
 
 
 def delay_models_by_origin(

@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from winnowry.functions.text import event_key
-from winnowry.operators.facts import FACT_IDENTITY, FACT_ORDER, audit_lines, check_events, event_facts, log_facts
+from winnowry.operators.facts import (
+    FACT_IDENTITY,
+    FACT_ORDER,
+    audit_lines,
+    check_events,
+    event_facts,
+    log_facts,
+    spelling_shares,
+)
 from winnowry.operators.ordering import number_rows
 from winnowry.operators.sketches import active_users, heavy_users, title_reach
 from winnowry.sources.events import json_events
@@ -19,6 +27,7 @@ __all__ = [
     "approx_heavy_users",
     "approx_title_reach",
     "clean_events",
+    "event_field_drift",
     "event_log_audit",
     "event_rejects",
     "order_events",
@@ -59,6 +68,11 @@ def event_log_audit(spark: SparkSession, source: str) -> DataFrame:
     return audit_lines(read_table(spark, source, EVENT_LOG))
 
 
+def event_field_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Show day by day which spellings of each drifting field the servers use, to tell when one can be retired."""
+    return spelling_shares(read_table(spark, source, EVENT_LOG))
+
+
 def order_events(spark: SparkSession, source: str) -> DataFrame:
     """Number each user's facts by time, session, line and kind, and give each its sortable text key."""
     facts = materialize(log_facts(read_table(spark, source, EVENT_LOG)).select(*FACT_IDENTITY))

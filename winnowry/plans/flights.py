@@ -86,7 +86,8 @@ def standardize_flights(spark: SparkSession, source: str, origin: str = HUB, tra
     """Scale two years' features to z-scores, with the mean and deviation of the first year only."""
     examples = two_years(departure_features(departures(all_flights(spark, source), origin)), train_year)
     train, _ = train_and_test(examples)
-    return Scaling.fit(train, FLIGHT_FEATURES).standardize(examples.select("line_id", "split", "label", *FLIGHT_FEATURES))
+    scaling = Scaling.fit(train, FLIGHT_FEATURES)
+    return scaling.standardize(examples.select("line_id", "split", "label", *FLIGHT_FEATURES))
 
 
 def preview_departures(

@@ -1,7 +1,9 @@
 WITH counts AS (
     SELECT message_id,
-        count(*) FILTER (bucket = 'very_negative') AS n_very_negative, count(*) FILTER (bucket = 'negative') AS n_negative,
-        count(*) FILTER (bucket = 'positive') AS n_positive, count(*) FILTER (bucket = 'very_positive') AS n_very_positive
+        count(*) FILTER (bucket = 'very_negative') AS n_very_negative,
+        count(*) FILTER (bucket = 'negative') AS n_negative,
+        count(*) FILTER (bucket = 'positive') AS n_positive,
+        count(*) FILTER (bucket = 'very_positive') AS n_very_positive
     FROM messages LEFT JOIN {{term_matches}} USING (message_id)
     GROUP BY message_id
 )

@@ -15,7 +15,8 @@ WITH attempts AS (
             lambda v: CASE WHEN json_type(v) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(v, '$') END) AS texts,
         list_transform(
             json_extract(doc, [
-                '$.payload.popular', '$.payload.recommended', '$.payload.recent', '$.payload.recs', '$.payload.results']),
+                '$.payload.popular', '$.payload.recommended', '$.payload.recent',
+                '$.payload.recs', '$.payload.results']),
             lambda v: CASE WHEN json_type(v) = 'ARRAY' THEN json_extract_string(v, '$[*]') END) AS lists
     FROM objects
 ), timed AS (

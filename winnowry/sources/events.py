@@ -86,3 +86,16 @@ def parse_events(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFram
 def json_events(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """One row of event columns for each line that is a JSON object."""
     return parse_events(lines, time_formats).where("is_json").select(*EVENT_COLUMNS)
+
+
+def field_spellings(lines: DataFrame) -> DataFrame:
+    """Repeat each line for every ``spelling`` under which it gives a value to a ``field`` that has several."""
+    uses = [
+        f"nvl2({parent}.`{spelling}`, struct('{spellings[0]}' AS field, '{spelling}' AS spelling), NULL)"
+        for parent, fields in (("record", ENVELOPE_FIELDS), ("record.payload", PAYLOAD_FIELDS))
+        for spellings in fields.values()
+        for spelling in spellings
+        if len(spellings) > 1
+    ]
+    records = parse_objects(repair_quotes(lines), "json", EVENT_SCHEMA)
+    return records.selectExpr(*lines.columns, f"inline(array({', '.join(uses)}))").where("field IS NOT NULL")

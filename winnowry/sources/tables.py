@@ -4,9 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from winnowry import filesystem
-from winnowry.workspace import materialize
+from winnowry.workspace import materialize, task_count
+
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES_SETTING = "spark.winnowry.maxBatchBytes"
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+# By default the file source skips a file that is a week older than the newest.
+_NO_AGE_LIMIT = "36500d"
 
 # Inputs between these sizes come in too few splits to keep the cores busy with parsing.
 _SPREAD_MIN_BYTES = 256 * 1024
@@ -21,6 +28,10 @@ class Table:
     schema: str = "line_id BIGINT, line STRING"
     row_id: str | None = "line_id"
 
+    @property
+    def holds_lines(self) -> bool:
+        return self.row_id == "line_id"
+
 
 EVENT_LOG = Table("event_log", "line_id BIGINT, server STRING, received_at TIMESTAMP, line STRING")
 SESSION_LINES = Table("session_lines")
@@ -32,6 +43,18 @@ LEXICON_EXTRAS = Table("lexicon_extras", "bucket STRING, term STRING", None)
 MESSAGES = Table("messages", "message_id BIGINT, arrived_at TIMESTAMP, text STRING", "message_id")
 PREDICTION_LOG = Table("prediction_log", "case_id BIGINT, model STRING, prediction DOUBLE, label DOUBLE", None)
 
+TABLES = (
+    EVENT_LOG,
+    SESSION_LINES,
+    FLIGHT_LINES,
+    FLOWER_LINES,
+    PASSENGER_LINES,
+    LEXICON_LINES,
+    LEXICON_EXTRAS,
+    MESSAGES,
+    PREDICTION_LOG,
+)
+
 
 def find_table(spark: SparkSession, folder: str, table: Table) -> str | None:
     """The path of ``NAME.parquet`` or ``NAME`` in a data folder, if either is there."""
@@ -52,22 +75,21 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
     Besides Parquet, tables of raw lines may be plain text files and the others tab-separated files.
     """
-    path = find_table(spark, source, table) or source
-    if not _is_parquet(spark, path):
-        if table.row_id == "line_id":
-            return _spread(read_lines(spark, path), table, path)
-        return spark.read.csv(path, table.schema, sep="\t", quote="", mode="FAILFAST")
-    if path.rstrip("/").rpartition("/")[2].removesuffix(".parquet") != table.name:
-        _check_columns(spark, path, table)
-    return _spread(spark.read.schema(table.schema).parquet(path), table, path)
+    path = _locate(spark, source, table)
+    if _is_parquet(spark, path):
+        rows = spark.read.schema(table.schema).parquet(path)
+    elif table.holds_lines:
+        rows = read_lines(spark, path)
+    else:
+        rows = spark.read.csv(path, table.schema, sep="\t", quote="", mode="FAILFAST")
+    return _spread(rows, table, path)
 
 
-def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """Read a Parquet table as a stream; files added to its folder arrive in later batches."""
-    path = (find_table(spark, source, table) or source).rstrip("/")
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = _locate(spark, source, table)
+    batch_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark)
+    reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NO_AGE_LIMIT)
     # The file source refuses the path of a single file, but takes a glob that matches only that file.
     parent, slash, name = path.rpartition("/")
     is_file = filesystem.any_data_file(spark, path) == name
@@ -94,20 +116,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(F.broadcast(offsets), ["file", "block"]).selectExpr("counter + offset AS line_id", "line")
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".parquet") or (filesystem.any_data_file(spark, path) or "").endswith(".parquet")
-
-
-def _check_columns(spark: SparkSession, path: str, table: Table) -> None:
-    """Fail on the wrong table, whose missing columns a declared schema would fill with nulls."""
-    expected = {"line_id", "line"} if table.row_id == "line_id" else _column_names(table)
-    missing = expected - set(spark.read.parquet(path).columns)
-    if missing:
-        raise ValueError(f"{path} is no {table.name} table: it lacks {', '.join(sorted(missing))}")
+def _locate(spark: SparkSession, source: str, table: Table) -> str:
+    """The table's path. The wrong table is an error, since a declared schema would read it as nulls."""
+    path = source.rstrip("/")
+    if any(find_table(spark, path, each) for each in (table, *TABLES)):
+        return require_table(spark, path, table)
+    is_named = path.rpartition("/")[2].removesuffix(".parquet") == table.name
+    if not is_named and _is_parquet(spark, path):
+        needed = ["line_id", "line"] if table.holds_lines else StructType.fromDDL(table.schema).names
+        if missing := set(needed) - set(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} is no {table.name} table: it lacks {', '.join(sorted(missing))}")
+    return path
 
 
-def _column_names(table: Table) -> set[str]:
-    return {column.split()[0] for column in table.schema.split(",")}
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".parquet") or (filesystem.any_data_file(spark, path) or "").endswith(".parquet")
 
 
 def _spread(frame: DataFrame, table: Table, path: str) -> DataFrame:

@@ -27,8 +27,6 @@ __all__ = [
 
 SOCKET_INTERVAL = "1 second"
 
-_CONSOLE_ROWS = 100
-
 
 def _messages(spark: SparkSession, source: str) -> DataFrame:
     return stamp(stream_table(spark, source, MESSAGES))
@@ -108,19 +106,21 @@ def stream_preview(
     output: str | None = None,
     interval: str | None = None,
     n: int = 10,
-    console: bool = False,
+    quiet: bool = False,
 ) -> DataFrame:
     """Keep the first lines of each sliding window up to date, so that an operator can watch the stream.
 
-    With ``console``, the newest of the windows that a batch touches are also printed.
+    After every batch all previews are published as the table ``preview`` and, unless ``quiet``, that of the
+    current window is printed.
     """
     output = output_path(spark, source, output)
     previews = WindowPreviews(spark, f"{output}/previews", n)
 
     def emit(batch: DataFrame, number: int) -> None:
         previews.add(batch, number)
-        if console:
-            previews.touched_by(batch).orderBy(F.desc("window_start"), "position").show(_CONSOLE_ROWS, truncate=80)
+        previews.read().createOrReplaceTempView("preview")
+        if not quiet:
+            previews.current().orderBy("position").show(n, truncate=80)
 
     start_batches(_messages(spark, source), emit, output, interval).awaitTermination()
     return previews.read()

@@ -65,16 +65,20 @@ class WindowPreviews:
         self._table.commit(batch_number, self._first_per_second(messages))
 
     def read(self) -> DataFrame:
-        windows = in_windows(self._table.changes(), self._seconds)
+        return self._previews(in_windows(self._table.changes(), self._seconds))
+
+    def current(self) -> DataFrame:
+        """The preview of the window that ends with the latest message."""
+        messages = self._table.changes()
+        start = (messages.agg(F.max("created_at")).first()[0] or 0) - self._seconds + 1
+        recent = messages.where(F.col("created_at") >= start)
+        return self._previews(in_windows(recent, self._seconds).where(F.col("window_start") == start))
+
+    def _previews(self, windows: DataFrame) -> DataFrame:
         first = top_rows(windows, ["window_start"], ARRIVAL_ORDER, self._n + 1, "position")
         has_more = F.count("*").over(Window.partitionBy("window_start")) > self._n
         previews = first.select("window_start", "position", "message_id", "text", has_more.alias("has_more"))
         return previews.where(F.col("position") <= self._n)
 
-    def touched_by(self, messages: DataFrame) -> DataFrame:
-        """The previews of the windows that hold any of these messages."""
-        windows = in_windows(messages.select("created_at").distinct(), self._seconds)
-        return self.read().join(windows, "window_start", "left_semi")
-
     def _first_per_second(self, messages: DataFrame) -> DataFrame:
         return top_rows(messages, ["created_at"], ARRIVAL_ORDER, self._n + 1).drop("rank")

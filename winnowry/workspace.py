@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -21,6 +22,8 @@ from winnowry import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def _machine_folder(context: SparkContext) -> str:
     if not re.fullmatch(r"local(\[.*\])?", context.master):
@@ -44,7 +47,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in shared storage, whose contents last until the application ends."""
-    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -56,10 +59,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Cheaper than ``materialize`` when it is read whole."""
+    if _short_lived_folder.get():
+        return materialize(frame)
     _scratch_root(frame.sparkSession)
     return frame.checkpoint()
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results when it ends, so that a stream's batches do not pile them up."""
+    folder = scratch_path(spark)
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        filesystem.remove(spark, folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the actions of one block. Lost parts are recomputed."""
