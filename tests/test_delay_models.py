@@ -7,9 +7,11 @@ from tests.support import add_lines, defined_rows, flight, rows_of
 from winnowry.models.binary import BinaryModels
 from winnowry.models.grouped_logistic import fit_by_group
 from winnowry.models.scaling import Scaling
+from winnowry.models.svm import fit_svm
 from winnowry.operators.flights import FLIGHT_FEATURES
 from winnowry.plans import delays
 from winnowry.plans.flights import standardize_flights
+from winnowry.workspace import checkpoint
 
 LINEAR = {
     "logistic": (delays.delay_logistic_model, learners.logistic_objective, learners.best_logistic_weights),
@@ -45,6 +47,19 @@ def test_linear_models_reach_the_least_loss(spark, data, scaled, name):
     assert rows[0]["loss"] <= 1.0001 * objective(x, y, best_weights(x, y))
 
 
+@pytest.mark.parametrize(("n_copies", "label", "strength"), [(0, 0, 5), (300, 1, 1), (300, 0, 3), (600, 1, 1)])
+def test_the_svm_converges_in_few_passes_with_copies_on_the_margin(spark, n_copies, label, strength):
+    chance = np.random.default_rng(n_copies)
+    x = chance.normal(size=(900, 6))
+    y = (chance.logistic(size=900) < strength * x[:, 0] - 1).astype(float)
+    x[:n_copies], y[:n_copies] = 1.5 * x[0], label
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    train = spark.createDataFrame(np.column_stack([x, y]).tolist(), [*FLIGHT_FEATURES, "label"])
+    weights = np.array(fit_svm(checkpoint(train), FLIGHT_FEATURES, len(y), penalty=1.0, max_passes=25))
+    least = learners.svm_objective(x, y, learners.best_svm_weights(x, y))
+    assert learners.svm_objective(x, y, weights) <= 1.00001 * least
+
+
 def test_tree_rules_describe_the_training_rows(spark, data, years):
     def impurity(labels):
         return labels.sum() * (1 - labels.mean())

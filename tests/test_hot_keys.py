@@ -19,6 +19,8 @@ def skewed(spark, n_rows):
 def test_slices_balance_a_key_whose_rows_differ_only_in_id(spark):
     groups = slice_groups(skewed(spark, 1_000_000), ["key"], ["ts", "id"])
     assert groups.rows.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 60_000
+    per_task = [row["count"] for row in groups.cut_rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 2 * 500_000 / groups.n_tasks
     assert groups.cut_rows.select("key").distinct().collect() == [("hot",)]
 
 

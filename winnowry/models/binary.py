@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassificationModel, LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.algebra import hinge_loss, logistic_loss
 from winnowry.models.scaling import Scaling
-from winnowry.models.training import class_index, feature_vector, fit_all, without_tiny_partitions
-from winnowry.models.trees import Tree, tree_estimator
+from winnowry.models.svm import fit_svm
+from winnowry.models.training import labelled_vectors, side_by_side
+from winnowry.models.trees import Tree, grow_tree
 from winnowry.workspace import small_table
 
 MAX_ITERATIONS = 100
@@ -25,7 +25,6 @@ MAX_ITERATIONS = 100
 # The column into which each model predicts.
 PREDICTIONS = {"logistic": "logistic_prediction", "svm": "svm_prediction", "decision_tree": "tree_prediction"}
 
-_TRAINERS = {"logistic": LogisticRegression, "svm": LinearSVC}
 _ROW_LOSSES = {"logistic": logistic_loss, "svm": hinge_loss}
 _L2_PENALTIES = {"logistic": 0.0, "svm": 1.0}
 
@@ -35,17 +34,11 @@ _PARAMETER_SCHEMA = (
 )
 
 
-def _estimator(name: str) -> Estimator:
-    if name == "decision_tree":
-        return tree_estimator()
-    return _TRAINERS[name](
-        featuresCol="z_scores",
-        labelCol="class_index",
-        regParam=_L2_PENALTIES[name],
-        maxIter=MAX_ITERATIONS,
-        fitIntercept=False,
-        standardization=False,
+def _fit_logistic(train: DataFrame, features: Sequence[str], n_rows: int) -> list[float]:
+    learner = LogisticRegression(
+        regParam=_L2_PENALTIES["logistic"], maxIter=MAX_ITERATIONS, fitIntercept=False, standardization=False
     )
+    return learner.fit(labelled_vectors(train, features, "label", 2, n_rows)).coefficients.toArray().tolist()
 
 
 @dataclass(frozen=True)
@@ -66,15 +59,15 @@ class BinaryModels:
         if n_train == 0:
             return None
         scaling = Scaling.fit(train, features)
-        examples = without_tiny_partitions(train, n_train).select(
-            feature_vector(features).alias("features"),
-            feature_vector(list(scaling.z_scores().values())).alias("z_scores"),
-            class_index("label", 2),
-        )
-        models = dict(zip(names, fit_all([_estimator(name) for name in names], examples)))
-        tree = Tree(features, models.pop("decision_tree")) if "decision_tree" in models else None
-        weights = {name: model.coefficients.toArray().tolist() for name, model in models.items()}
-        return cls(n_train, scaling, weights, tree)
+        scaled = scaling.standardize(train)
+        trainings = {
+            "logistic": lambda: _fit_logistic(scaled, features, n_train),
+            "svm": lambda: fit_svm(scaled, features, n_train, _L2_PENALTIES["svm"], MAX_ITERATIONS),
+            "decision_tree": lambda: grow_tree(train, features, "label", 2, n_train),
+        }
+        models = dict(zip(names, side_by_side(train.sparkSession, [trainings[name] for name in names])))
+        tree = models.pop("decision_tree", None)
+        return cls(n_train, scaling, models, tree)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the models saved under ``path``. The parameters go last, since ``load`` starts from them."""

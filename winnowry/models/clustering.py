@@ -1,11 +1,13 @@
 """K-means for rows whose feature vectors repeat a lot, as counts of actions do."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.models.training import fit_all, without_tiny_partitions
+from winnowry.models.training import side_by_side, without_tiny_partitions
 from winnowry.operators.splits import SEED
 from winnowry.workspace import checkpoint
 
@@ -31,7 +33,8 @@ def cluster_rows(rows: DataFrame, k: int, dimensions: int) -> DataFrame:
             KMeans(k=min(k, n_points), initMode=mode, seed=SEED + index, tol=_CENTRE_TOLERANCE, **common)
             for index, mode in enumerate(_STARTS)
         ]
-        models = fit_all(starts, without_tiny_partitions(distinct, n_points))
+        points = without_tiny_partitions(distinct, n_points)
+        models = side_by_side(rows.sparkSession, [partial(start.fit, points) for start in starts])
         best = min(models, key=lambda model: model.summary.trainingCost)
         rows, distinct = best.transform(rows).drop("features"), best.transform(distinct)
 

@@ -1,17 +1,15 @@
-"""What the ``pyspark.ml`` trainers share."""
+"""What the trainers share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.functions.core import ColumnOrName
-
 # Trainers run a job per iteration and exchange statistics per partition, so tiny partitions only cost time.
 MIN_ROWS_PER_PARTITION = 25_000
 
@@ -20,19 +18,21 @@ def without_tiny_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.coalesce(max(1, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)))
 
 
-def feature_vector(features: Sequence[ColumnOrName]) -> Column:
+def feature_vector(features: Sequence[str]) -> Column:
     """Numeric columns as one dense vector, in which every feature counts as continuous."""
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
-def class_index(label: str, n_classes: int) -> Column:
-    """A label as ``class_index``, declaring its classes so that a trainer neither scans for them nor misses one."""
+def labelled_vectors(train: DataFrame, features: Sequence[str], label: str, n_classes: int, n_rows: int) -> DataFrame:
+    """``features, label`` for ``pyspark.ml``. The label declares its classes, so none is scanned for or missed."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    return F.col(label).cast("double").alias("class_index", metadata=classes)
+    return without_tiny_partitions(train, n_rows).select(
+        feature_vector(features).alias("features"), F.col(label).cast("double").alias("label", metadata=classes)
+    )
 
 
-def fit_all(estimators: Sequence[Estimator], train: DataFrame) -> list[Model]:
-    """Fit estimators side by side, so that one's tasks fill the gaps between another's iterations."""
-    with ThreadPoolExecutor(len(estimators)) as pool:
-        fits = [pool.submit(inheritable_thread_target(train.sparkSession)(each.fit), train) for each in estimators]
-        return [fit.result() for fit in fits]
+def side_by_side(spark: SparkSession, trainings: Sequence[Callable[[], Any]]) -> list:
+    """Run trainings at once, so that one's tasks fill the gaps between another's iterations."""
+    with ThreadPoolExecutor(len(trainings)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(training)) for training in trainings]
+        return [each.result() for each in running]

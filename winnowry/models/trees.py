@@ -7,7 +7,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.models.training import class_index, feature_vector, without_tiny_partitions
+from winnowry.models.training import feature_vector, labelled_vectors
 from winnowry.operators.splits import SEED
 from winnowry.workspace import scratch_path, small_table
 
@@ -37,22 +37,6 @@ class Node(NamedTuple):
         return float(self.class_counts.index(max(self.class_counts)))
 
 
-def tree_estimator(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DecisionTreeClassifier:
-    """Learns ``class_index`` from the vector ``features``, and predicts into ``tree_prediction``."""
-    return DecisionTreeClassifier(
-        labelCol="class_index",
-        predictionCol="tree_prediction",
-        leafCol="leaf",
-        rawPredictionCol="",
-        probabilityCol="",
-        impurity="gini",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        minInfoGain=_MIN_GAIN,
-        seed=SEED,
-    )
-
-
 class Tree(NamedTuple):
     """A grown tree with the names of its features."""
 
@@ -83,11 +67,27 @@ class Tree(NamedTuple):
 
 
 def grow_tree(
-    train: DataFrame, features: Sequence[str], label: str, n_classes: int, n_rows: int, max_depth: int = MAX_DEPTH
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    n_classes: int,
+    n_rows: int,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
 ) -> Tree:
     """Grow a tree on ``n_rows`` stored rows, at least one, whose ``label`` numbers the classes from 0."""
-    examples = train.select(feature_vector(features).alias("features"), class_index(label, n_classes))
-    return Tree(features, tree_estimator(max_depth).fit(without_tiny_partitions(examples, n_rows)))
+    learner = DecisionTreeClassifier(
+        predictionCol="tree_prediction",
+        leafCol="leaf",
+        rawPredictionCol="",
+        probabilityCol="",
+        impurity="gini",
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        minInfoGain=_MIN_GAIN,
+        seed=SEED,
+    )
+    return Tree(features, learner.fit(labelled_vectors(train, features, label, n_classes, n_rows)))
 
 
 def compare_depths(

@@ -62,7 +62,11 @@ class TermMatcher:
         self._longest = self._terms.agg(F.max(F.size("term_words"))).first()[0] or 1
 
     def score(self, messages: DataFrame) -> DataFrame:
-        """Per message, its words, matches in each bucket and balance. All columns but ``text`` identify it."""
+        """Per message, its number of words, its matches in each bucket and their balance.
+
+        The columns other than ``text`` identify a message; the matches of texts that they and the number of
+        words do not tell apart are summed.
+        """
         keys = [name for name in messages.columns if name != "text"]
         counts = (F.expr(f"count_if(matches AND bucket = '{bucket}') AS n_{bucket}") for bucket in BUCKETS)
         scores = self._candidates(messages, "left").groupBy(*keys, "n_words").agg(*counts)

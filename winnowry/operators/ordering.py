@@ -26,7 +26,7 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """Rows with a ``slice`` number, partitioned by group and slice over ``n_tasks``.
+    """Rows with a ``slice`` number that rises along their group, each slice in one of ``n_tasks`` partitions.
 
     ``cut_rows`` are the rows of the groups that were cut, or None if none was.
     """
@@ -76,7 +76,10 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         for bit in reversed(range(most_cuts.bit_length())):
             passed = f"get(cuts, slice + {2**bit - 1}) <= struct({', '.join(order)})"
             located = located.withColumn("slice", F.expr(f"slice + IF({passed}, {2**bit}, 0)"))
-        return located.select(*rows.columns, "slice").repartition(n_tasks, *keys, "slice")
+        # A group's slices are dealt to the tasks in turn, from one that its key picks. Hashes would collide.
+        first_task = F.pmod(F.hash(*keys), n_tasks)
+        dealt = located.select(*rows.columns, (F.col("slice") + first_task).alias("slice"))
+        return dealt.repartitionById(n_tasks, "slice")
 
     return SlicedGroups(locate("left"), locate("inner"), keys, order, n_tasks)
 

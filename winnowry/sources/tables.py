@@ -85,15 +85,19 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return _spread(rows, table, path)
 
 
-def stream_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """Read a Parquet table as a stream; files added to its folder arrive in later batches."""
+def stream_table(spark: SparkSession, source: str, table: Table, spread: bool = True) -> DataFrame:
+    """Read a Parquet table as a stream; files added to its folder arrive in later batches.
+
+    A small table is ``spread`` over the cores, which is not worth it for a job that does not parse the text.
+    """
     path = _locate(spark, source, table)
     batch_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark)
     reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NO_AGE_LIMIT)
     # The file source refuses the path of a single file, but takes a glob that matches only that file.
     parent, slash, name = path.rpartition("/")
     is_file = filesystem.any_data_file(spark, path) == name
-    return _spread(reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else path), table, path)
+    rows = reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else path)
+    return _spread(rows, table, path) if spread else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ SOCKET_INTERVAL = "1 second"
 
 
 def _messages(spark: SparkSession, source: str) -> DataFrame:
-    return stamp(stream_table(spark, source, MESSAGES))
+    return stamp(stream_table(spark, source, MESSAGES, spread=False))
 
 
 def _follow(spark: SparkSession, source: str, output: str | None, interval: str | None) -> LiveTable:
@@ -92,7 +92,7 @@ def stream_socket_messages(spark: SparkSession, source: str, listen_seconds: int
     if is_socket:
         query = table.start(stamp_on_arrival(socket_lines(spark, address.hostname, address.port)), SOCKET_INTERVAL)
     else:
-        query = table.start(stamp_on_arrival(stream_table(spark, source, MESSAGES)))
+        query = table.start(stamp_on_arrival(stream_table(spark, source, MESSAGES, spread=False)))
     try:
         query.awaitTermination(listen_seconds if is_socket else None)
     finally:
@@ -148,8 +148,9 @@ def stream_sentiment(
     totals = WindowTotals(spark, f"{output}/counts", ["n_messages", *BUCKET_COUNTS])
 
     def add_scores(batch: DataFrame, number: int) -> None:
-        totals.add(matcher.score(batch).withColumn("n_messages", F.lit(1)), number)
+        arrivals = batch.select("created_at", F.lit(1).alias("n_messages"))
+        totals.add(matcher.score(batch).unionByName(arrivals, allowMissingColumns=True), number)
 
-    messages = _messages(spark, require_table(spark, source, MESSAGES)).select(*LIVE_COLUMNS)
+    messages = stamp(stream_table(spark, require_table(spark, source, MESSAGES), MESSAGES)).select("created_at", "text")
     start_batches(messages, add_scores, output, interval).awaitTermination()
     return totals.read().withColumn("balance", F.expr(BALANCE))
