@@ -48,6 +48,12 @@ def test_every_line_is_kept_ignored_or_rejected(spark):
         assert not (kinds and event["reason"])
 
 
+def test_asking_for_some_kinds_loses_none_of_their_facts(spark):
+    payload = ',"payload":{"itemId":"Rate","rating":5}}'
+    lines = lines_frame(spark, [HEAD + f'"type":{name}' + payload for name in ('"Rate"', r'"R\u0061te"', '"Hover"')])
+    assert sorted(log_facts(lines, ["rated"]).select("line_id", "kind").collect()) == [(1, "rated"), (2, "rated")]
+
+
 def test_cleaning_needs_neither_shuffle_nor_python(spark, data):
     plan = executed_plan(log_facts(spark.read.parquet(f"{data}/event_log.parquet")))
     assert "Exchange" not in plan and "Python" not in plan

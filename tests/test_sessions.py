@@ -67,7 +67,7 @@ def test_cutting_a_user_changes_neither_records_nor_snapshots(spark, odd_log, ti
     timeline = timeline_of(spark, odd_log)
     records, snapshots = replay(defined_rows(odd_log, "clean_events"))
     assert timeline.is_cut
-    assert_same_rows(sessions.session_records(timeline), records)
+    assert_same_rows(sessions.session_records(timeline, block_facts=5), records)
     assert_same_rows(sessions.session_snapshots(timeline, block_facts=7), snapshots)
 
 

@@ -1,6 +1,6 @@
 """From log lines to facts: one typed row per thing that a viewer did or was shown."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -23,39 +23,49 @@ FACT_ORDER = [*EVENT_ORDER, "kind"]
 
 LATE_AFTER_SECONDS = 3600
 
-_IS_PLAYBACK = "type IN ('Play', 'Pause', 'Position', 'Stop', 'Advance', 'Resume')"
-
 
 class _Rule(NamedTuple):
-    """The facts that matching events give: per kind, the event field behind each payload column."""
+    """The facts that events of some types give: per kind, the event field behind each payload column."""
 
-    matches: str
+    types: list[str]
     facts: dict[str, dict[str, str]]
+    condition: str = "true"
+
+    @property
+    def matches(self) -> str:
+        return f"type IN ({_literals(self.types)}) AND {self.condition}"
 
     @property
     def kinds_if_complete(self) -> str:
         needed = [f"{field} IS NOT NULL" for payload in self.facts.values() for field in payload.values()]
-        kinds = ", ".join(f"'{kind}'" for kind in self.facts)
-        return f"IF({' AND '.join(needed) or 'true'}, array({kinds}), array())"
+        return f"IF({' AND '.join(needed) or 'true'}, array({_literals(self.facts)}), array())"
+
+
+def _literals(texts: Iterable[str]) -> str:
+    return ", ".join(f"'{text}'" for text in texts)
+
 
+_PLAYBACK = _Rule(
+    ["Play", "Pause", "Position", "Stop", "Advance", "Resume"], {"played": {"item": "item", "marker": "marker"}}
+)
 
 # The first rule that matches an event applies.
 _RULES = (
-    _Rule(_IS_PLAYBACK, {"played": {"item": "item", "marker": "marker"}}),
-    _Rule("type = 'Hover'", {"hover": {"item": "item"}}),
-    _Rule("type = 'ItemPage'", {"browsed": {"item": "item"}}),
-    _Rule("type = 'AddToQueue'", {"queued": {"item": "item"}}),
-    _Rule("type = 'Rate'", {"rated": {"item": "item", "rating": "rating"}}),
-    _Rule("type = 'WriteReview'", {"reviewed": {"item": "item", "rating": "rating", "length": "length"}}),
-    _Rule("type = 'Home'", {kind: {"items": kind} for kind in ("popular", "recommended", "recent")}),
-    _Rule("type = 'Recommendations'", {"recommendations": {"items": "recs"}}),
-    _Rule("type = 'Search'", {"searched": {"items": "results"}}),
-    _Rule("type = 'Login'", {"login": {}}),
-    _Rule("type = 'Logout'", {"logout": {}}),
-    _Rule("type = 'Queue'", {"queue_view": {}}),
-    _Rule("type = 'VerifyPassword'", {"verify": {}}),
-    _Rule("type = 'Account' AND sub_action = 'parentalControls'", {"parental": {"detail": "new_mode"}}),
-    _Rule("type = 'Account'", {"account": {"detail": "sub_action"}}),
+    _PLAYBACK,
+    _Rule(["Hover"], {"hover": {"item": "item"}}),
+    _Rule(["ItemPage"], {"browsed": {"item": "item"}}),
+    _Rule(["AddToQueue"], {"queued": {"item": "item"}}),
+    _Rule(["Rate"], {"rated": {"item": "item", "rating": "rating"}}),
+    _Rule(["WriteReview"], {"reviewed": {"item": "item", "rating": "rating", "length": "length"}}),
+    _Rule(["Home"], {kind: {"items": kind} for kind in ("popular", "recommended", "recent")}),
+    _Rule(["Recommendations"], {"recommendations": {"items": "recs"}}),
+    _Rule(["Search"], {"searched": {"items": "results"}}),
+    _Rule(["Login"], {"login": {}}),
+    _Rule(["Logout"], {"logout": {}}),
+    _Rule(["Queue"], {"queue_view": {}}),
+    _Rule(["VerifyPassword"], {"verify": {}}),
+    _Rule(["Account"], {"parental": {"detail": "new_mode"}}, "sub_action = 'parentalControls'"),
+    _Rule(["Account"], {"account": {"detail": "sub_action"}}),
 )
 
 _REJECT_REASON = f"""CASE
@@ -64,7 +74,7 @@ _REJECT_REASON = f"""CASE
     WHEN session_id IS NULL THEN 'no_session'
     WHEN ts IS NULL THEN 'bad_time'
     WHEN type IS NULL THEN 'no_type'
-    WHEN size(kinds) = 0 AND NOT ({_IS_PLAYBACK} AND empty_payload) THEN 'bad_payload'
+    WHEN size(kinds) = 0 AND NOT ({_PLAYBACK.matches} AND empty_payload) THEN 'bad_payload'
 END"""
 _KEPT = "user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND (size(kinds) > 0) IS TRUE"
 
@@ -91,8 +101,11 @@ def kept_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def event_facts(events: DataFrame) -> DataFrame:
     """The facts of checked events. Payload columns that a kind does not use are null."""
+    return _with_payload(events.selectExpr("*", "explode(CASE WHEN kept THEN kinds END) AS kind"))
+
 
-    def payload_column(name: str) -> str:
+def _with_payload(facts: DataFrame, *others: str) -> DataFrame:
+    def column(name: str) -> str:
         cases = (
             f"WHEN '{kind}' THEN {payload[name]}"
             for rule in _RULES
@@ -101,13 +114,25 @@ def event_facts(events: DataFrame) -> DataFrame:
         )
         return f"CASE kind {' '.join(cases)} END AS {name}"
 
-    facts = events.selectExpr("*", "explode(CASE WHEN kept THEN kinds END) AS kind")
-    return facts.selectExpr(*FACT_IDENTITY, *map(payload_column, FACT_PAYLOAD))
+    return facts.selectExpr(*FACT_IDENTITY, *map(column, FACT_PAYLOAD), *others)
+
+
+def log_facts(lines: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """The facts of a batch or stream of log lines, or only those of some ``kinds``. Needs no shuffle.
+
+    With ``kinds``, a line is not even parsed unless it spells out a fitting type or could hide one in an escape.
+    """
+    if kinds is None:
+        return event_facts(check_events(lines))
+    types = [name for rule in _RULES if rule.facts.keys() & set(kinds) for name in rule.types]
+    candidates = lines.where(" OR ".join(f"contains(line, r'{text}')" for text in (*types, "\\u")))
+    return event_facts(check_events(candidates)).where(F.col("kind").isin(*kinds))
 
 
-def log_facts(lines: DataFrame) -> DataFrame:
-    """The facts of a batch or stream of log lines. Needs no shuffle."""
-    return event_facts(check_events(lines))
+def checked_facts(events: DataFrame) -> DataFrame:
+    """The facts of checked events, together with one row of ``reason`` and ``line`` for each rejected line."""
+    kinds = "CASE WHEN kept THEN kinds WHEN reason IS NOT NULL THEN array(NULL) END"
+    return _with_payload(events.selectExpr("*", f"explode({kinds}) AS kind"), "reason", "line")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:

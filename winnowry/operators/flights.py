@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.dates import date_key, days_from_holiday, hour_of_hhmm
+from winnowry.sources.delimited import parse_flights
+from winnowry.sources.parsing import accepted
 
 HUB = "ORD"
 LATE_MINUTES = 15
@@ -32,6 +34,13 @@ def departures(flights: DataFrame, origin: str | None = HUB) -> DataFrame:
     return flights.where(_flew_from(origin)).where("dep_delay IS NOT NULL")
 
 
+def departures_in_lines(lines: DataFrame, origin: str | None = HUB) -> DataFrame:
+    """The ``departures`` among raw CSV lines. A line that does not name ``origin`` is not even split."""
+    if origin is not None:
+        lines = lines.where(F.replace("line", F.lit('"')).contains(origin.replace('"', "")))
+    return departures(accepted(parse_flights(lines)), origin)
+
+
 def refuse_missing_delays(checked: DataFrame, origin: str | None = HUB) -> DataFrame:
     """Also refuse the checked lines of flights that left ``origin`` without a delay: they have no label."""
     no_delay = F.when(_flew_from(origin) & F.col("dep_delay").isNull(), "no_delay")

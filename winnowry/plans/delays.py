@@ -7,10 +7,10 @@ from winnowry.functions.algebra import sigmoid
 from winnowry.models.binary import PREDICTIONS, BinaryModels
 from winnowry.models.grouped_logistic import fit_by_group
 from winnowry.models.trees import MAX_DEPTH, compare_depths, grow_tree
-from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features, departures
+from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features
 from winnowry.operators.metrics import confusion_counts_by_column, confusion_counts_by_threshold, with_binary_metrics
 from winnowry.operators.splits import split_at_random, train_and_test
-from winnowry.plans.flights import TRAIN_YEAR, all_flights, flight_features, two_years
+from winnowry.plans.flights import TRAIN_YEAR, flight_features, read_departures, two_years
 from winnowry.sources.sinks import output_path
 from winnowry.workspace import checkpoint, small_table
 
@@ -31,7 +31,7 @@ _SCORES = ["logistic_margin", "logistic_prediction", "svm_margin", "svm_predicti
 
 
 def _train_and_test(spark: SparkSession, source: str, origin: str, train_year: int) -> tuple[DataFrame, DataFrame]:
-    return train_and_test(two_years(departure_features(departures(all_flights(spark, source), origin)), train_year))
+    return train_and_test(two_years(departure_features(read_departures(spark, source, origin)), train_year))
 
 
 def _scores(models: BinaryModels | None, test: DataFrame) -> DataFrame:
@@ -135,5 +135,5 @@ def delay_models_by_origin(
     spark: SparkSession, source: str, train_year: int = TRAIN_YEAR, min_rows_per_label: int = 20
 ) -> DataFrame:
     """Train and test a separate logistic delay model for every airport with enough late and timely flights."""
-    features = departure_features(departures(all_flights(spark, source), origin=None), keep=["origin"])
+    features = departure_features(read_departures(spark, source, origin=None), keep=["origin"])
     return fit_by_group(two_years(features, train_year), "origin", FLIGHT_FEATURES, min_rows_per_label)

@@ -18,6 +18,7 @@ from winnowry.operators.ordering import number_rows
 from winnowry.operators.sketches import active_users, heavy_users, title_reach
 from winnowry.sources.events import json_events
 from winnowry.sources.parsing import refused
+from winnowry.sources.sessions import SHOWN_LISTS
 from winnowry.sources.sinks import output_path, quarantine_beside, quarantining, write_table
 from winnowry.sources.tables import EVENT_LOG, read_table
 from winnowry.workspace import materialize
@@ -83,7 +84,7 @@ def order_events(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_title_reach(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many different users were shown each title."""
-    return title_reach(log_facts(read_table(spark, source, EVENT_LOG)))
+    return title_reach(log_facts(read_table(spark, source, EVENT_LOG), SHOWN_LISTS))
 
 
 def approx_active_users(spark: SparkSession, source: str) -> DataFrame:

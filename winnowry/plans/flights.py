@@ -10,6 +10,7 @@ from winnowry.operators.flights import (
     delay_profile,
     departure_features,
     departures,
+    departures_in_lines,
     holiday_calendar,
     refuse_missing_delays,
 )
@@ -35,9 +36,9 @@ __all__ = [
 TRAIN_YEAR = 2007
 
 
-def all_flights(spark: SparkSession, source: str) -> DataFrame:
-    """The well-formed flight records, cancelled ones included."""
-    return accepted(parse_flights(read_table(spark, source, FLIGHT_LINES)))
+def read_departures(spark: SparkSession, source: str, origin: str | None) -> DataFrame:
+    """The flights with a known delay that left ``origin``, or with None any airport."""
+    return departures_in_lines(read_table(spark, source, FLIGHT_LINES), origin)
 
 
 def two_years(features: DataFrame, train_year: int) -> DataFrame:
@@ -66,7 +67,7 @@ def load_flights(
 
 def holiday_distance(spark: SparkSession, source: str) -> DataFrame:
     """Find each flight date's distance to the nearest holiday, as the models measure it and in true days."""
-    return holiday_calendar(all_flights(spark, source))
+    return holiday_calendar(accepted(parse_flights(read_table(spark, source, FLIGHT_LINES))))
 
 
 def flight_features(
@@ -84,7 +85,7 @@ def flight_features(
 
 def standardize_flights(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
     """Scale two years' features to z-scores, with the mean and deviation of the first year only."""
-    examples = two_years(departure_features(departures(all_flights(spark, source), origin)), train_year)
+    examples = two_years(departure_features(read_departures(spark, source, origin)), train_year)
     train, _ = train_and_test(examples)
     scaling = Scaling.fit(train, FLIGHT_FEATURES)
     return scaling.standardize(examples.select("line_id", "split", "label", *FLIGHT_FEATURES))
@@ -94,15 +95,15 @@ def preview_departures(
     spark: SparkSession, source: str, origin: str = HUB, year: int = TRAIN_YEAR, n: int = 5
 ) -> DataFrame:
     """Show a year's first feature rows, as a repeatable look at a large input before training."""
-    flights = departures(all_flights(spark, source), origin).where(F.col("year") == year)
+    flights = read_departures(spark, source, origin).where(F.col("year") == year)
     return departure_features(preview(flights, ["line_id"], n))
 
 
 def delay_rates(spark: SparkSession, source: str) -> DataFrame:
     """Show for every airport how late departures vary with month, weekday, hour and nearness of a holiday."""
-    return delay_profile(departures(all_flights(spark, source), origin=None))
+    return delay_profile(read_departures(spark, source, origin=None))
 
 
 def approx_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate typical and extreme departure delays per airport and year."""
-    return quantiles(departures(all_flights(spark, source), origin=None), ["origin", "year"], "dep_delay", "n_flights")
+    return quantiles(read_departures(spark, source, origin=None), ["origin", "year"], "dep_delay", "n_flights")

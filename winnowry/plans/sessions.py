@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.operators import behaviour, sessions
-from winnowry.operators.facts import check_events, event_facts, log_facts
+from winnowry.operators.facts import check_events, checked_facts, log_facts
 from winnowry.operators.session_store import SessionStore, compare_states
 from winnowry.operators.timeline import SEGMENT_KEY, build_timeline
 from winnowry.sources.parsing import accepted
 from winnowry.sources.sessions import parse_sessions, write_sessions
-from winnowry.sources.sinks import output_path, quarantine_beside, quarantining, write_lines
+from winnowry.sources.sinks import output_path, quarantine_beside, set_aside, write_lines
 from winnowry.sources.tables import EVENT_LOG, read_table
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, materialize
 
 __all__ = [
     "action_transitions",
@@ -36,8 +36,9 @@ def _facts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, source: str, quarantine: str, strict: bool) -> DataFrame:
-    with quarantining(check_events(read_table(spark, source, EVENT_LOG)), quarantine, strict) as events:
-        return sessions.session_records(build_timeline(event_facts(events)))
+    checked = checked_facts(check_events(read_table(spark, source, EVENT_LOG)))
+    facts = set_aside(checked, quarantine, strict, store=materialize)
+    return sessions.session_records(build_timeline(facts, stored=True))
 
 
 def sessionize(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:

@@ -34,21 +34,18 @@ def parse_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     ``record`` is null unless the text is a JSON object. Scalars read as they are spelled, and a value of
     the wrong shape reads as null. ``misshapen`` says whether the record has such a value.
     """
-    record = "get(frame.records, 0)"
-    marked_text = f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"{_MARK}$2$3"')"""
-    careful = f"""transform(array({_framed(marked_text, schema.simpleString())}), frame -> struct(
-        {_unmarked(record, schema)} AS record,
-        frame.error IS NOT NULL OR ({_lacks_mark(record, schema)}) IS TRUE AS misshapen))[0]"""
-    altered = f"""exists(array(concat_ws(chr(10), '', {_leaf_text(record, schema)}, '')), leaves ->
-        leaves RLIKE r'{_ALTERED_LEAF}'
-        OR (contains(leaves, concat(chr(10), '0', chr(10))) AND {text} RLIKE r'{_MINUS_ZERO}'))"""
-    return lines.selectExpr(
-        "*",
-        f"""inline(transform(array({_framed(text, schema.simpleString())}), frame -> CASE
-            WHEN {_holds_one_record("frame")} AND NOT {altered} THEN struct({record} AS record, false AS misshapen)
-            WHEN {_is_object(text)} THEN {careful}
-            ELSE struct(NULL AS record, false AS misshapen) END))""",
-    )
+    outcome = f"""CASE
+        WHEN {_holds_one_record("frame")} AND NOT {_may_be_altered("frame.records", schema, text)}
+            THEN struct(get(frame.records, 0) AS record, false AS misshapen)
+        WHEN {_is_object(text)} THEN {_parsed_with_marks(text, schema)}
+        ELSE struct(NULL AS record, false AS misshapen)
+    END"""
+    return lines.selectExpr("*", f"inline(array({_let('frame', _framed(text, schema.simpleString()), outcome)}))")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` computed once as ``name``. Unlike ``transform``, a fold copies nothing."""
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def _framed(text: str, record_type: str) -> str:
@@ -64,8 +61,22 @@ def _holds_one_record(frame: str) -> str:
 
 
 def _is_object(text: str) -> str:
-    unread = _framed(text, "struct<unused:string>")
-    return f"transform(array({unread}), probe -> {_holds_one_record('probe')} IS TRUE)[0]"
+    return _let("probe", _framed(text, "struct<unused:string>"), f"{_holds_one_record('probe')} IS TRUE")
+
+
+def _may_be_altered(records: str, schema: StructType, text: str) -> str:
+    leaves = f"concat_ws(chr(10), '', {_leaf_text('parsed', schema)}, '')"
+    has_zero = "contains(leaves, concat(chr(10), '0', chr(10)))"
+    signs = f"leaves RLIKE r'{_ALTERED_LEAF}' OR ({has_zero} AND {text} RLIKE r'{_MINUS_ZERO}')"
+    return f"exists({records}, parsed -> {_let('leaves', leaves, signs)})"
+
+
+def _parsed_with_marks(text: str, schema: StructType) -> str:
+    marked_text = f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"{_MARK}$2$3"')"""
+    record = "get(marked.records, 0)"
+    misshapen = f"marked.error IS NOT NULL OR ({_lacks_mark(record, schema)}) IS TRUE"
+    outcome = f"struct({_unmarked(record, schema)} AS record, {misshapen} AS misshapen)"
+    return _let("marked", _framed(marked_text, schema.simpleString()), outcome)
 
 
 def _leaf_text(value: str, shape: DataType) -> str:

@@ -1,7 +1,7 @@
 """Where batch jobs put their results and the lines they refuse."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +42,14 @@ def write_lines(rows: DataFrame, column: str, path: str) -> None:
     rows.select(column).write.mode("overwrite").text(path)
 
 
-def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+def set_aside(
+    checked: DataFrame, quarantine: str, strict: bool = False, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Quarantine and report the refused lines, and return the accepted rows, stored. Lines are parsed once.
 
     With ``strict``, any refused line raises ``RefusedLinesError`` instead.
     """
-    lines = checkpoint(without_accepted_text(checked))
+    lines = store(without_accepted_text(checked))
     _write_refused(lines, quarantine, strict)
     return accepted(lines)
 

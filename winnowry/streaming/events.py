@@ -74,7 +74,7 @@ def stream_playback_positions(
     positions = MergeTable(spark, f"{output}/positions", _POSITION_SCHEMA, _latest_positions)
 
     def upsert(lines: DataFrame, number: int) -> None:
-        plays = log_facts(lines).where("kind = 'played'").select("user_id", "item", "marker", *EVENT_ORDER)
+        plays = log_facts(lines, ["played"]).select("user_id", "item", "marker", *EVENT_ORDER)
         positions.commit(number, _latest_positions(plays))
 
     lines = stream_table(spark, source, EVENT_LOG).select("line_id", "line")

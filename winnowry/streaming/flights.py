@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from winnowry import filesystem
 from winnowry.functions.algebra import sigmoid
 from winnowry.models.binary import BinaryModels
-from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features, departures
-from winnowry.plans.flights import TRAIN_YEAR, all_flights
-from winnowry.sources.delimited import parse_flights
-from winnowry.sources.parsing import accepted
+from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features, departures_in_lines
+from winnowry.plans.flights import TRAIN_YEAR
 from winnowry.sources.sinks import output_path
-from winnowry.sources.tables import FLIGHT_LINES, stream_table
+from winnowry.sources.tables import FLIGHT_LINES, read_table, stream_table
 from winnowry.streaming.runner import append_to_table, checkpoint_path
 from winnowry.workspace import checkpoint, small_table
 
@@ -35,19 +33,19 @@ def stream_score_departures(
     output = output_path(spark, source, output)
     model_path = f"{output}/model"
 
-    def features(flights: DataFrame, year: int) -> DataFrame:
-        return departure_features(departures(flights, origin).where(F.col("year") == year))
+    def features(lines: DataFrame, year: int) -> DataFrame:
+        return departure_features(departures_in_lines(lines, origin).where(F.col("year") == year))
 
     if filesystem.exists(spark, checkpoint_path(output)):
         models = BinaryModels.load(spark, model_path)
     else:
-        train = checkpoint(features(all_flights(spark, source), train_year))
+        train = checkpoint(features(read_table(spark, source, FLIGHT_LINES), train_year))
         models = BinaryModels.fit(train, FLIGHT_FEATURES, ["logistic"])
         if models is None:
             return small_table(spark, [], _SCORE_SCHEMA)
         models.save(spark, model_path)
 
-    arriving = features(accepted(parse_flights(stream_table(spark, source, FLIGHT_LINES))), train_year + 1)
+    arriving = features(stream_table(spark, source, FLIGHT_LINES), train_year + 1)
     scores = arriving.select("line_id", "date_key", "label", sigmoid(models.margin("logistic")).alias("probability"))
     decided = scores.withColumn("prediction", F.expr("double(probability > 0.5)"))
     return append_to_table(decided, output, "scores", interval)
