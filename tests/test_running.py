@@ -31,10 +31,11 @@ def test_a_job_from_the_command_line(spark, data, tmp_path):
 
 
 def test_an_output_path_may_not_hold_the_input(spark, tmp_path):
-    log = tmp_path / "log.json"
+    log = tmp_path / "event_log"
     log.write_text("{}")
-    with pytest.raises(ValueError, match="holds the input"):
-        clean_events(spark, str(log), f"file://{tmp_path}/")
+    for source, output in ((str(log), f"file://{tmp_path}/"), (str(tmp_path), str(log))):
+        with pytest.raises(ValueError, match="holds the input"):
+            clean_events(spark, source, output)
     assert log.exists()
 
 

@@ -68,7 +68,8 @@ def test_cutting_a_user_changes_neither_records_nor_snapshots(spark, odd_log, ti
     records, snapshots = replay(defined_rows(odd_log, "clean_events"))
     assert timeline.is_cut
     assert_same_rows(sessions.session_records(timeline, block_facts=5), records)
-    assert_same_rows(sessions.session_snapshots(timeline, block_facts=7), snapshots)
+    for block_facts in (3, 16):
+        assert_same_rows(sessions.session_snapshots(timeline, block_facts), snapshots)
 
 
 @pytest.mark.parametrize(

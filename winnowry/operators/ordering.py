@@ -28,7 +28,8 @@ _SAMPLES_PER_SLICE = 32
 class SlicedGroups:
     """Rows with a ``slice`` number that rises along their group, each slice in one of ``n_tasks`` partitions.
 
-    ``cut_rows`` are the rows of the groups that were cut, or None if none was.
+    ``cut_rows`` are the rows of the groups that were cut, or None if none was. ``longest`` is a rough
+    upper bound on the rows of one group.
     """
 
     rows: DataFrame
@@ -36,6 +37,7 @@ class SlicedGroups:
     keys: list[str]
     order: list[str]
     n_tasks: int
+    longest: int
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -63,12 +65,13 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_rows, math.ceil(n_rows / min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))))
     # Set here, since adaptive execution goes by compressed bytes and would put slices of copies together again.
-    n_tasks = min(task_count(spark), 1 + 2 * n_rows // min_rows)
+    n_tasks = min(task_count(spark), 2 + 2 * n_rows // min_rows)
 
     cuts = _sample_cuts(rows, keys, order, slice_rows) if n_rows > slice_rows else None
     most_cuts = None if cuts is None else cuts.agg(F.max(F.size("cuts"))).first()[0]
     if not most_cuts:
-        return SlicedGroups(rows.repartition(n_tasks, *keys).withColumn("slice", F.lit(0)), None, keys, order, n_tasks)
+        whole = rows.repartition(n_tasks, *keys).withColumn("slice", F.lit(0))
+        return SlicedGroups(whole, None, keys, order, n_tasks, longest=min(n_rows, 2 * slice_rows))
 
     def locate(join_type: str) -> DataFrame:
         """Count the cuts at or before each row, by binary search."""
@@ -81,7 +84,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         dealt = located.select(*rows.columns, (F.col("slice") + first_task).alias("slice"))
         return dealt.repartitionById(n_tasks, "slice")
 
-    return SlicedGroups(locate("left"), locate("inner"), keys, order, n_tasks)
+    return SlicedGroups(locate("left"), locate("inner"), keys, order, n_tasks, longest=n_rows)
 
 
 def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str], slice_rows: int) -> DataFrame:

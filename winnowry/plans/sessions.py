@@ -94,7 +94,7 @@ def merge_late_sessions(
     """
     store = SessionStore(spark, output_path(spark, source, output))
     lines = read_table(spark, source, EVENT_LOG)
-    is_early = F.col("received_at") < F.lit(cutoff)
+    is_early = (F.col("received_at") < F.lit(cutoff)).eqNullSafe(True)
     store.merge(0, log_facts(lines.where(is_early)))
     before = store.read()
     store.merge(1, log_facts(lines.where(~is_early)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winnowry import filesystem
 from winnowry.sources.parsing import accepted, refused, without_accepted_text
+from winnowry.sources.tables import TABLES, find_table
 from winnowry.workspace import cached, checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -21,8 +22,12 @@ def output_path(spark: SparkSession, source: str, output: str | None) -> str:
     """The caller's output path, or a scratch path. It must not hold the input, which writing would replace."""
     if output is None:
         return scratch_path(spark)
-    if filesystem.is_within(spark, source, output):
-        raise ValueError(f"The output path {output} holds the input {source}")
+    inputs = [source]
+    if filesystem.is_within(spark, output, source):
+        inputs += filter(None, (find_table(spark, source, table) for table in TABLES))
+    for path in inputs:
+        if filesystem.is_within(spark, path, output):
+            raise ValueError(f"The output path {output} holds the input {path}")
     return output.rstrip("/")
 
 
@@ -33,7 +38,8 @@ def quarantine_beside(output: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``path`` with a Parquet table, and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

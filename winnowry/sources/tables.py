@@ -17,7 +17,7 @@ _NO_AGE_LIMIT = "36500d"
 
 # Inputs between these sizes come in too few splits to keep the cores busy with parsing.
 _SPREAD_MIN_BYTES = 256 * 1024
-_SPREAD_MAX_BYTES_PER_CORE = 4 * 1024 * 1024
+_SPREAD_MAX_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
