@@ -13,5 +13,13 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+    """``body(value)``, with ``value`` computed once per row however often the body uses it.
+
+    It is a fold over nothing, which unlike ``transform`` does not copy its result.
+    """
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
+def let_sql(name: str, value: str, body: str) -> str:
+    """``let`` in SQL, for expressions too large to build column by column. ``body`` sees ``value`` as ``name``."""
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"

@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from winnowry.functions.core import ColumnOrName, as_column
+from winnowry.functions.core import ColumnOrName, as_column, let_sql
 
 
 def last_per_item(entries: str) -> Column:
     """Each ``item``'s last entry, sorted by item. ``entries`` is SQL for an array of structs."""
-    numbered = f"sort_array(transform({entries}, (entry, i) -> struct(entry.item AS item, i AS i, entry AS entry)))"
+    numbered = "sort_array(transform(given, (entry, i) -> struct(entry.item AS item, i AS i, entry AS entry)))"
     last_of_each = "filter(sorted, (this, i) -> NOT this.item <=> get(sorted, i + 1).item).entry"
-    return F.expr(f"transform(array({numbered}), sorted -> {last_of_each})[0]")
+    unless_trivial = f"IF(size(given) < 2, given, {let_sql('sorted', numbered, last_of_each)})"
+    return F.expr(let_sql("given", entries, unless_trivial))
 
 
 def engaged_items() -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from winnowry.functions.core import let_sql
+
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 )
@@ -40,12 +42,7 @@ def parse_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
         WHEN {_is_object(text)} THEN {_parsed_with_marks(text, schema)}
         ELSE struct(NULL AS record, false AS misshapen)
     END"""
-    return lines.selectExpr("*", f"inline(array({_let('frame', _framed(text, schema.simpleString()), outcome)}))")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``value`` computed once as ``name``. Unlike ``transform``, a fold copies nothing."""
-    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
+    return lines.selectExpr("*", f"inline(array({let_sql('frame', _framed(text, schema.simpleString()), outcome)}))")
 
 
 def _framed(text: str, record_type: str) -> str:
@@ -61,14 +58,14 @@ def _holds_one_record(frame: str) -> str:
 
 
 def _is_object(text: str) -> str:
-    return _let("probe", _framed(text, "struct<unused:string>"), f"{_holds_one_record('probe')} IS TRUE")
+    return let_sql("probe", _framed(text, "struct<unused:string>"), f"{_holds_one_record('probe')} IS TRUE")
 
 
 def _may_be_altered(records: str, schema: StructType, text: str) -> str:
     leaves = f"concat_ws(chr(10), '', {_leaf_text('parsed', schema)}, '')"
     has_zero = "contains(leaves, concat(chr(10), '0', chr(10)))"
     signs = f"leaves RLIKE r'{_ALTERED_LEAF}' OR ({has_zero} AND {text} RLIKE r'{_MINUS_ZERO}')"
-    return f"exists({records}, parsed -> {_let('leaves', leaves, signs)})"
+    return f"exists({records}, parsed -> {let_sql('leaves', leaves, signs)})"
 
 
 def _parsed_with_marks(text: str, schema: StructType) -> str:
@@ -76,7 +73,7 @@ def _parsed_with_marks(text: str, schema: StructType) -> str:
     record = "get(marked.records, 0)"
     misshapen = f"marked.error IS NOT NULL OR ({_lacks_mark(record, schema)}) IS TRUE"
     outcome = f"struct({_unmarked(record, schema)} AS record, {misshapen} AS misshapen)"
-    return _let("marked", _framed(marked_text, schema.simpleString()), outcome)
+    return let_sql("marked", _framed(marked_text, schema.simpleString()), outcome)
 
 
 def _leaf_text(value: str, shape: DataType) -> str:
