@@ -1,8 +1,10 @@
 """Every job against its definition in SQL, and every job on tables without rows."""
 
+import re
+
 import pytest
 
-from tests.support import TABLES, add_rows, assert_same_rows, defined_table
+from tests.support import TABLES, add_rows, assert_same_rows, defined_table, executed_plan
 from winnowry import catalog, definitions
 
 JOBS = catalog.jobs()
@@ -12,6 +14,7 @@ JOBS = catalog.jobs()
 def test_job_equals_its_definition(spark, data, name):
     result, expected = JOBS[name](spark, data), defined_table(data, name)
     assert result.columns == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
     assert expected.num_rows > 0
     assert_same_rows(result, expected.to_pylist())
 

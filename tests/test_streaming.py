@@ -122,7 +122,7 @@ def test_sql_follows_the_live_table_while_the_stream_runs(spark, tmp_path):
         query.stop()
 
 
-def test_the_wall_clock_expires_messages_without_a_new_batch(spark, tmp_path):
+def test_the_wall_clock_expires_messages_that_the_latest_stamp_would_keep(spark, tmp_path):
     table, now = LiveTable(spark, str(tmp_path), "recent", seconds=600, wall_clock=True), int(time.time())
     table.add(spark.createDataFrame([(1, NOON, now - 700, "old"), (2, NOON, now - 200, "new")], MESSAGE_SCHEMA), 0)
     assert table.sql("SELECT text FROM recent").collect() == [("new",)]

@@ -68,7 +68,8 @@ class SessionStore:
     def _changes_since(self, merged: int) -> DataFrame:
         new_facts = self.history.changes(after=merged)
         if merged == NO_COMMIT:
-            return session_segments(new_facts, ["item"], items=segment_items()).withColumn("deleted", F.lit(False))
+            segments = session_segments(new_facts, ["item"], stored=True, items=segment_items())
+            return segments.withColumn("deleted", F.lit(False))
         arrivals = checkpoint(new_facts.groupBy("user_id").agg(F.expr("min(struct(ts, session_id)) AS first_new")))
         stored = checkpoint(_live_segments(lookup(self.segments.changes(), arrivals, ["user_id"])))
         tails = checkpoint(_tails(arrivals, stored))
