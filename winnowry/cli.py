@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -30,10 +30,10 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, catalog.Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="winnowry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         command = commands.add_parser(name, help=catalog.purpose(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("source", help="a folder of tables, or the one table or text input of the job")
@@ -44,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, catalog.Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, source, result, show = (options.pop(name) for name in ("job", "source", "result", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"winnowry {job.__name__}").getOrCreate()

@@ -36,6 +36,12 @@ def any_data_file(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path in full and escaped, with its scheme and without a closing slash."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
 
@@ -46,12 +52,17 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder. It must not exist yet."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder when the application ends. Only for folders that this application made itself."""
+    system, location = _resolve(spark, path)
     system.deleteOnExit(location)
 
 

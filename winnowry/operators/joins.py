@@ -34,25 +34,31 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join that broadcasts ``table`` if it is small, and else salts the hot keys of ``rows``.
 
     ``table`` should be stored, since it is measured first. A loop over tables of one size can measure once,
-    with ``fits_broadcast``, and pass the answer as ``small``.
+    with ``fits_broadcast``, and pass the answer as ``small``. The salt is a hash of the columns ``salt_by``,
+    by default of the whole row.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    return _salted_join(rows, table, list(on), how, salt_by or rows.columns)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, salt_by: Sequence[str]) -> DataFrame:
     counts = checkpoint(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     share = total // (_SALTS_PER_TASK * task_count(rows.sparkSession)) + 1
     # No more keys than there are shares can exceed one.
     hot = F.broadcast(counts.where(f"_rows > {share}").selectExpr(*on, f"ceil(_rows / {share}) AS _salts"))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_salts, 1)"))
+    salt = F.pmod(F.xxhash64(*salt_by), F.expr("coalesce(_salts, 1)"))
     salted = rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
     copies = table.join(hot, on, "left").select(*table.columns, every_salt)

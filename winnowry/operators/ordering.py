@@ -108,6 +108,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return numbered.select(*rows.columns, name)
 
 
+def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add, under each name in ``amounts``, the sum of that column over the group's earlier rows.
+
+    Without ``keys`` all rows form one group, which is sorted range by range. ``rows`` should be stored.
+    """
+    groups = slice_groups(rows.withColumn("_whole", F.lit(0)), keys or ["_whole"], order)
+    sums = {name: F.sum(amount).over(running(groups.within_slice)) - F.col(amount) for name, amount in amounts.items()}
+    summed = groups.rows.withColumns(sums)
+    if groups.cut_rows is not None:
+        slices = groups.cut_rows.groupBy(*groups.keys, "slice")
+        totals = slices.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        carried = ((F.sum(name).over(running(groups.across_slices)) - F.col(name)).alias(f"_{name}") for name in sums)
+        summed = groups.attach(summed, totals, *carried)
+        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"_{name}") for name in sums})
+    return summed.select(*rows.columns, *amounts)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, the ``columns`` of the group's row before, like ``lag``. ``rows`` should be stored."""
     groups, values = slice_groups(rows, keys, order), F.struct(*columns)

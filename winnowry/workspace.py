@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from winnowry import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -35,7 +36,8 @@ def _machine_folder(context: SparkContext) -> str:
 def _make_scratch_root(context: SparkContext, configured: str | None) -> str:
     shared = configured or context.getCheckpointDir() or _machine_folder(context)
     root = f"{shared.rstrip('/')}/winnowry-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(SparkSession.active(), root)
+    filesystem.make_folder(SparkSession.active(), root)
+    filesystem.remove_at_exit(SparkSession.active(), root)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -50,19 +52,42 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_short_lived_folder.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame and read it back. The shuffle files that led to it are dead then, and Spark may free them."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that later passes read only the columns they need."""
+    return _store(frame, scratch_path(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a result that only one block reads. It is removed when the block ends."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    try:
+        yield _store(frame, path)
+    finally:
+        filesystem.remove(frame.sparkSession, path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Cheaper than ``materialize`` when it is read whole."""
+    """Compute a frame once and cut its lineage. Cheaper than ``materialize`` when it is small and read whole."""
     if _short_lived_folder.get():
         return materialize(frame)
     _scratch_root(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    filesystem.remove_at_exit(frame.sparkSession, files)
+    return stored
 
 
 @contextmanager
