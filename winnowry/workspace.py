@@ -58,7 +58,7 @@ def _store(frame: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(path)
