@@ -1,6 +1,8 @@
 import math
 import os
+from itertools import product
 
+import numpy as np
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -10,29 +12,41 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from winnowry.llm.token_counts import length_histogram, length_quantiles, truncation_totals
 from winnowry.llm.tokenizer import Tokenizer
 
+PARTS = [" ", " ", "  ", "\n", "\u00a0", "é", "'s", "'LL", "the", "<|endoftext|>", "007", "< >", "<", ">"]
+
+
+def id_lists(encoder, texts):
+    ids, bounds = encoder([text.encode() for text in texts])
+    return [own.tolist() for own in np.split(ids, bounds[1:-1])]
+
 
 @pytest.fixture(scope="module")
-def encode(tokenizer):
+def fast_encoder(tokenizer):
     assert tokenizer.ranks is not None
     return tokenizer.encoder()
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.text(max_size=6) | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "the", "<|endoftext|>", "007"])))
-def test_the_fast_encoder_agrees_with_the_library(encode, true_ids, parts):
-    assert encode("".join(parts)).tolist() == true_ids("".join(parts))
+@given(st.lists(st.lists(st.text(max_size=6) | st.sampled_from(PARTS)).map("".join), min_size=1))
+def test_the_fast_encoder_agrees_with_the_library(fast_encoder, true_ids, texts):
+    assert id_lists(fast_encoder, texts) == list(map(true_ids, texts))
+
+
+def test_every_short_run_of_awkward_parts(fast_encoder, true_ids):
+    texts = list(map("".join, product(sorted({"", *PARTS}), repeat=4)))
+    assert id_lists(fast_encoder, texts) == list(map(true_ids, texts))
 
 
-def test_a_million_blanks(encode, true_ids):
-    text = " " * 1_100_000 + "end"
-    assert encode(text).tolist() == true_ids(text)
+def test_a_million_blanks(fast_encoder, true_ids):
+    texts = [" " * 1_100_000 + "end", ""]
+    assert id_lists(fast_encoder, texts) == list(map(true_ids, texts))
 
 
 def test_other_kinds_of_tokenizer_run_in_the_library():
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    loaded, text = Tokenizer.load(path), prose(1, 50).title()
+    loaded, library, text = Tokenizer.load(path), tokenizers.Tokenizer.from_file(path), prose(1, 50).title()
     assert loaded.ranks is None
-    assert loaded.encoder()(text).tolist() == tokenizers.Tokenizer.from_file(path).encode(text, None, False, False).ids
+    assert id_lists(loaded.encoder(), [text]) == [library.encode(text, add_special_tokens=False).ids]
 
 
 def test_histogram_quantiles_and_limits_equal_direct_counts(spark, tokenizer, true_ids, tiny_slices):

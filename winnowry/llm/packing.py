@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from winnowry.llm.batches import portions, ranges
 from winnowry.llm.hilbert import hilbert_index
-from winnowry.llm.tokenizer import Tokenizer
+from winnowry.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from winnowry.llm.words import Words, hashed_bags, text_bytes
 from winnowry.operators.ordering import number_rows, total_before
 from winnowry.workspace import materialize
@@ -100,16 +100,16 @@ def _encode(documents: DataFrame, tokenizer: Tokenizer, end_id: int, curve: Curv
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, directions = tokenizer.encoder(), curve.directions()
         ending = np.array([end_id], stored_type).tobytes()
-        for batch in portions(batches, "text"):
-            texts = batch["text"].to_pylist()
-            ids = [ids_of(text.decode(errors="replace")).astype(stored_type).tobytes() + ending for text in texts]
+        for batch in portions(batches, "text", ENCODE_BYTES):
+            ids, bounds = ids_of(batch["text"].to_pylist())
+            keys = [curve.keys(part["text"].to_pylist(), directions) for part in portions([batch], "text")]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "row_hash": batch["row_hash"],
-                    "curve_key": curve.keys(texts, directions),
-                    "doc_tokens": [len(each) // stored_type.itemsize for each in ids],
-                    "ids": ids,
+                    "curve_key": np.concatenate(keys),
+                    "doc_tokens": np.diff(bounds) + 1,
+                    "ids": [own.tobytes() + ending for own in np.split(ids.astype(stored_type), bounds[1:-1])],
                 }
             )
 

@@ -6,12 +6,13 @@ different lengths, and sums over the longer end of that small histogram answer e
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm.batches import portions
-from winnowry.llm.tokenizer import Tokenizer
+from winnowry.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from winnowry.llm.words import text_bytes
 from winnowry.operators.ordering import total_before
 from winnowry.workspace import materialize
@@ -22,8 +23,8 @@ def encoded_lengths(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = tokenizer.encoder()
-        for batch in portions(batches, "text"):
-            lengths = [len(ids_of(text.decode(errors="replace"))) for text in batch["text"].to_pylist()]
+        for batch in portions(batches, "text", ENCODE_BYTES):
+            lengths = np.diff(ids_of(batch["text"].to_pylist()).bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())

@@ -2,27 +2,41 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
+from winnowry.llm.batches import ranges
+
 DEFAULT_FILE = "byte_bpe_50k.json"
+# The more text is encoded at once, the more of its words are repeats that cost nothing.
+ENCODE_BYTES = 8 * 1024 * 1024
 
 # How the byte-level pre-tokenizer splits a text before merging.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No word can hold this text, since it would be cut at the space.
+_BETWEEN_WORDS = "< >"
+
 
-Encoder = Callable[[str], np.ndarray]
+class Encoded(NamedTuple):
+    """The ids of several texts, end to end. Those of text ``t`` lie from ``bounds[t]`` up to ``bounds[t + 1]``."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
 
 
 @dataclass(frozen=True)
 class Tokenizer:
     """Gives the ids that ``tokenizers`` gives, adding no special tokens and reading their names as plain text.
 
-    A plain byte-level BPE is run by ``tiktoken`` from ``ranks``, which is several times faster.
+    A plain byte-level BPE is run by ``tiktoken`` from ``ranks``, once per distinct word, which is much faster.
     """
 
     definition: str
@@ -39,25 +53,51 @@ class Tokenizer:
         definition = parsed.to_str()
         return cls(definition, max(parsed.get_vocab().values()) + 1, _byte_ranks(json.loads(definition)))
 
-    def encoder(self) -> Encoder:
-        """A function from a text to its ids. Building it takes a moment, so a task does that once."""
+    def encoder(self) -> Callable[[Sequence[bytes]], Encoded]:
+        """A function that encodes UTF-8 texts. Building it takes a moment, so a task does that once."""
         if self.ranks is None:
-            return self._general_encoder()
-        fast = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-
-        def encode(text: str) -> np.ndarray:
+            return self._encode_whole
+        fast = tiktoken.Encoding(
+            "bpe", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens={_BETWEEN_WORDS: self.n_ids}
+        )
+
+        def encode(texts: Sequence[bytes]) -> Encoded:
+            words, first_words = _cut_words(texts)
+            listed = pc.binary_join_element_wise(words.dictionary, *pa.array(["", _BETWEEN_WORDS], pa.large_binary()))
             try:
-                return fast.encode_to_numpy(text, disallowed_special=())
+                vocabulary = listed.buffers()[2].to_pybytes().decode(errors="replace")
+                ids = fast.encode_to_numpy(vocabulary, allowed_special="all")
             except ValueError:
                 # Its pattern matcher runs out of stack on about a million blanks in a row.
-                return self._general_encoder()(text)
+                return self._encode_whole(texts)
+            ends, kinds = np.flatnonzero(ids == self.n_ids), words.indices.to_numpy()
+            lengths = (np.diff(ends, prepend=-1) - 1)[kinds]
+            return Encoded(ids[ranges(ends[kinds] - lengths, lengths)], np.append(0, np.cumsum(lengths))[first_words])
 
         return encode
 
-    def _general_encoder(self) -> Encoder:
+    def _encode_whole(self, texts: Sequence[bytes]) -> Encoded:
         general = tokenizers.Tokenizer.from_str(self.definition)
         general.encode_special_tokens = True
-        return lambda text: np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+        ids = [np.uint32(general.encode(text.decode(errors="replace"), add_special_tokens=False).ids) for text in texts]
+        return Encoded(np.concatenate(ids), np.cumsum([0, *map(len, ids)]))
+
+
+def _cut_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts into words that encode independently of each other, and tell at which word each text begins.
+
+    The pre-tokenizer always cuts before a space that has a visible character on either side of it.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_starts = np.cumsum([0, *map(len, texts)])
+    visible = (data > 0x20) & (data < 0x7F)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[text_starts - 1] = False
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words.dictionary_encode(), cuts.searchsorted(text_starts)
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
