@@ -46,17 +46,14 @@ def test_a_text_of_half_a_million_words_is_read_to_its_end(spark):
     assert matcher(spark).score(messages).collect() == [(0, 500_001, 499_999, 1, 0, 0, -500_000)]
 
 
-def test_a_bare_word_list_gets_the_film_terms_unless_extras_are_given(spark, tmp_path):
+def test_a_word_list_gets_no_terms_but_the_extras_given(spark, tmp_path):
+    # The terms are made up for the test.
     words, extras = tmp_path / "words.txt", tmp_path / "extras.txt"
-    words.write_text("fascinating\t3\nboring\t-3\nawful\t-4\nplain\t0\nbeyond\t6")
-    lexicon = build_lexicon(spark, str(words))
-    assert lexicon.where("in_extras").count() == 46
-    assert sorted(lexicon.where("in_list OR term = 'fascinating'").collect()) == [
-        ("negative", "boring", True, True),
-        ("positive", "fascinating", True, False),
-        ("very_negative", "awful", True, False),
-        ("very_positive", "fascinating", False, True),
+    words.write_text("glimmy\t3\nflurb\t0\nzontic\t6")
+    assert build_lexicon(spark, str(words)).collect() == [("positive", "glimmy", True, False)]
+    extras.write_text("positive\tglimmy\nvery_positive\tglimmy\nnegative\tflurb\nneutral\tother\n")
+    assert sorted(build_lexicon(spark, str(words), str(extras)).collect()) == [
+        ("negative", "flurb", False, True),
+        ("positive", "glimmy", True, True),
+        ("very_positive", "glimmy", False, True),
     ]
-    extras.write_text("positive\tplain\nneutral\tother\n")
-    lexicon = build_lexicon(spark, str(words), str(extras))
-    assert lexicon.where("in_extras").collect() == [("positive", "plain", False, True)]

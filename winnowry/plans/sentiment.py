@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winnowry.operators.lexicon import TermMatcher, film_terms, polarity_buckets
+from winnowry.operators.lexicon import TermMatcher, polarity_buckets
 from winnowry.sources.delimited import parse_lexicon
 from winnowry.sources.parsing import accepted
 from winnowry.sources.sinks import output_path, set_aside
 from winnowry.sources.tables import LEXICON_EXTRAS, LEXICON_LINES, MESSAGES, find_table, read_table, require_table
+from winnowry.workspace import small_table
 
 __all__ = ["build_lexicon", "lexicon_term_usage", "load_lexicon", "message_sentiment"]
 
 
 def _extra_terms(spark: SparkSession, source: str, extras: str | None = None) -> DataFrame:
     path = extras or find_table(spark, source, LEXICON_EXTRAS)
-    return read_table(spark, path, LEXICON_EXTRAS) if path else film_terms(spark)
+    return read_table(spark, path, LEXICON_EXTRAS) if path else small_table(spark, [], LEXICON_EXTRAS.schema)
 
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:
@@ -37,8 +38,10 @@ def build_lexicon(
 ) -> DataFrame:
     """Sort a scored word list into four polarity buckets, and add hand-picked extra terms.
 
-    The extras are those at ``extras``, else those in the data folder, else the built-in film terms.
+    The extras are those at ``extras``, else those in the data folder. Without either there are none.
     """
+    if extras and quarantine:
+        output_path(spark, extras, quarantine)
     return polarity_buckets(load_lexicon(spark, source, quarantine, strict), _extra_terms(spark, source, extras))
 
 
