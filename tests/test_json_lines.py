@@ -29,6 +29,13 @@ def corrupted(chance, line):
     return chance.choice([line[:place], line[:place] + chance.choice("\"'{}[],:x ") + line[place:], line + line])
 
 
+def between_fragments(chance, line):
+    """A line with several tokens at either end, such as could close and reopen something around it."""
+    tokens = ["]", "[", "}", "{", ",", "1", "null", "{}", '],"x":[', '],"records":[', '],"error":null,"x":[', '"a":']
+    before, after = ("".join(chance.choices(tokens, k=chance.randrange(4))) for _ in range(2))
+    return before + line + after
+
+
 def conform(value, shape, faults):
     if value is None:
         return None
@@ -59,7 +66,8 @@ def expected_record(line, schema):
 def test_agrees_with_the_json_module(spark):
     chance, schema = random.Random(1), StructType.fromDDL(SCHEMA)
     lines = [random_value(chance, 0) for _ in range(4000)]
-    lines += [corrupted(chance, line) for line in lines]
+    lines += [spoil(chance, line) for line in lines for spoil in (corrupted, between_fragments)]
+    lines += ['{"a":1}],"x":[1', '],"records":[{"a":1}', '{"a":1},{}]}', '{"a":1},{"x":[1']
     lines += [None, "", " ", "null", "17", "[]", '[{"a":1}]', "{'a':1}", '{"a":NaN}', "{},{}", '{"a":1}] junk', " {} "]
     lines += ['{"a":1,"a":2}', '{"a":1.50,"pad":"' + 'x\\"' * 50_000 + '"}']
     for row in rows_of(parse_objects(lines_frame(spark, lines), "line", schema)):

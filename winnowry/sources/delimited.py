@@ -110,7 +110,8 @@ def parse_passengers(lines: DataFrame) -> DataFrame:
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Check wide CSV flight records and keep nine of their fields. Header lines are skipped anywhere."""
-    records = evaluate_once(lines, fields=csv_fields("line")).where(f"NOT get(fields, 0) <=> '{FLIGHT_HEADER}'")
+    first_field = F.get(F.coalesce("fields", csv_fields(F.substring_index("line", ",", 1))), 0)
+    records = evaluate_once(lines, fields=csv_fields("line")).where(~first_field.eqNullSafe(FLIGHT_HEADER))
     typed = typed_fields(records, FLIGHT_SCHEMA)
     return _checked(
         evaluate_once(typed, flight_date=calendar_date("year", "month", "day")),

@@ -1,20 +1,23 @@
 """Strict parsing of one JSON object per line, against a schema whose leaves are all text.
 
 Left alone, ``from_json`` ignores whatever follows the first value, respells numbers (the title id
-``11971e5`` becomes ``1.1971E9``) and reads an object in a text field as text. So each line is parsed
-inside a frame that only closes if the line holds exactly one value, and the rare line whose result may
-have been altered is parsed again with every scalar quoted and marked.
+``11971e5`` becomes ``1.1971E9``) and reads an object in a text field as text. So each line is parsed as
+the first element of an array whose second must be an end marker, under a key that no line can know. The rare
+line whose result may have been altered is parsed again with every scalar quoted and marked.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from winnowry.functions.core import let_sql
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 )
+_SECRET = f"k{secrets.token_hex(8)}"
 _MARK = "="
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_SCALAR = rf'(?:[\s{{}}\[\]:,]++|null|"{_STRING_BODY}"(?=\s*+:))*+'
@@ -36,44 +39,44 @@ def parse_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     ``record`` is null unless the text is a JSON object. Scalars read as they are spelled, and a value of
     the wrong shape reads as null. ``misshapen`` says whether the record has such a value.
     """
+    fields = ", ".join(f"get(frame.{_SECRET}, 0).`{name}` AS `{name}`" for name in schema.names)
     outcome = f"""CASE
-        WHEN {_holds_one_record("frame")} AND NOT {_may_be_altered("frame.records", schema, text)}
-            THEN struct(get(frame.records, 0) AS record, false AS misshapen)
+        WHEN {_holds_one_record("frame")} AND NOT {_may_be_altered(f"get(frame.{_SECRET}, 0)", schema, text)}
+            THEN struct(struct({fields}) AS record, false AS misshapen)
         WHEN {_is_object(text)} THEN {_parsed_with_marks(text, schema)}
         ELSE struct(NULL AS record, false AS misshapen)
     END"""
-    return lines.selectExpr("*", f"inline(array({let_sql('frame', _framed(text, schema.simpleString()), outcome)}))")
+    return lines.selectExpr("*", f"inline(array({let_sql('frame', _framed(text, schema), outcome)}))")
 
 
-def _framed(text: str, record_type: str) -> str:
-    frame_schema = f"records ARRAY<{record_type}>, closed BOOLEAN, error STRING"
-    return f"""from_json(concat('{{"records":[', {text}, '],"closed":true}}'), '{frame_schema}', {_OPTIONS})"""
+def _framed(text: str, schema: StructType) -> str:
+    record_type = StructType([*schema, StructField(_SECRET, StringType())]).simpleString()
+    frame = f"""concat('{{"{_SECRET}":[', {text}, ',{{"{_SECRET}":""}}]}}')"""
+    return f"from_json({frame}, '{_SECRET} ARRAY<{record_type}>, error STRING', {_OPTIONS})"
 
 
 def _holds_one_record(frame: str) -> str:
-    return (
-        f"({frame}.closed AND {frame}.error IS NULL AND size({frame}.records) = 1"
-        f" AND get({frame}.records, 0) IS NOT NULL)"
-    )
+    records = f"{frame}.{_SECRET}"
+    return f"({frame}.error IS NULL AND get({records}, 0) IS NOT NULL AND get({records}, 1).{_SECRET} IS NOT NULL)"
 
 
 def _is_object(text: str) -> str:
-    return let_sql("probe", _framed(text, "struct<unused:string>"), f"{_holds_one_record('probe')} IS TRUE")
+    return let_sql("probe", _framed(text, StructType()), _holds_one_record("probe"))
 
 
-def _may_be_altered(records: str, schema: StructType, text: str) -> str:
+def _may_be_altered(record: str, schema: StructType, text: str) -> str:
     leaves = f"concat_ws(chr(10), '', {_leaf_text('parsed', schema)}, '')"
     has_zero = "contains(leaves, concat(chr(10), '0', chr(10)))"
     signs = f"leaves RLIKE r'{_ALTERED_LEAF}' OR ({has_zero} AND {text} RLIKE r'{_MINUS_ZERO}')"
-    return f"exists({records}, parsed -> {let_sql('leaves', leaves, signs)})"
+    return let_sql("parsed", record, let_sql("leaves", leaves, signs))
 
 
 def _parsed_with_marks(text: str, schema: StructType) -> str:
     marked_text = f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"{_MARK}$2$3"')"""
-    record = "get(marked.records, 0)"
+    record = f"get(marked.{_SECRET}, 0)"
     misshapen = f"marked.error IS NOT NULL OR ({_lacks_mark(record, schema)}) IS TRUE"
     outcome = f"struct({_unmarked(record, schema)} AS record, {misshapen} AS misshapen)"
-    return let_sql("marked", _framed(marked_text, schema.simpleString()), outcome)
+    return let_sql("marked", _framed(marked_text, schema), outcome)
 
 
 def _leaf_text(value: str, shape: DataType) -> str:
