@@ -6,9 +6,10 @@ from tests import learners
 from tests.learners import column, is_train, matrix
 from tests.support import add_rows, assert_same_rows, defined_rows, rows_of
 from winnowry import catalog
+from winnowry.models.bayes import fit_naive_bayes
 from winnowry.operators.metrics import with_binary_metrics
 from winnowry.operators.passengers import PASSENGER_FEATURES
-from winnowry.plans.flowers import FLOWER_FEATURES, classify_species, species_predictions
+from winnowry.plans.flowers import FLOWER_FEATURES, classify_species, species_bayes_model, species_predictions
 from winnowry.plans.passengers import classify_survival, cross_validate_survival, survival_predictions
 
 TRAIN_IDS = [line_id for line_id in range(100) if is_train(line_id)]
@@ -86,3 +87,15 @@ def test_metrics_skip_nulls_and_nans(spark, tmp_path, name):
     rows = [(1, model, prediction, label) for model in ("a", "A", None) for prediction in values for label in values]
     folder = add_rows(tmp_path, "prediction_log", [*rows, (2, "unlabelled", 1.0, None)])
     assert_same_rows(catalog.jobs()[name](spark, folder), defined_rows(folder, name))
+
+
+def test_bayes_takes_any_number_of_classes(spark, tmp_path):
+    line_ids = [line_id for line_id in range(30_000) if is_train(line_id)][:12_000]
+    folder = add_rows(tmp_path, "flower_lines", [(line_id, f"1,2,3,{line_id},s{line_id}") for line_id in line_ids])
+    assert species_bayes_model(spark, folder).count() == 48_000
+
+
+def test_scoring_by_blocks_of_classes_changes_nothing(spark):
+    rows = spark.range(60).selectExpr("id", "string(id % 11) AS kind", "double(id % 11) AS x", "double(id % 7) AS y")
+    model = fit_naive_bayes(rows, ["x", "y"], "kind")
+    assert_same_rows(model.predict(rows, classes_per_block=3), rows_of(model.predict(rows)))

@@ -1,91 +1,97 @@
-"""Multinomial Naive Bayes on non-negative features.
+"""Multinomial Naive Bayes on non-negative features, for any number of classes.
 
-Training is one aggregation of counts and feature sums per class. Because sums add up, the models of all
-the folds of a cross-validation come from a single pass too.
+Training is one aggregation of counts and feature sums per class, and the model stays a table. Because sums add
+up, the models of all the folds of a cross-validation come from a single pass too.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
+from winnowry.operators.joins import lookup
+from winnowry.operators.ordering import number_rows
+from winnowry.workspace import checkpoint
 
-
-class ClassParameters(NamedTuple):
-    label: str | float
-    n_rows: int
-    log_prior: float
-    log_likelihoods: list[float]
+CLASSES_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A trained model. Its classes are sorted by label, and there are none if there was nothing to learn."""
+    """One model for each ``fold``; a plain model is fold 0.
+
+    ``classes`` holds each class's ``label``, its ``number`` in the order of labels, ``n_rows``, ``log_prior`` and
+    ``log_likelihoods``. ``n_rows`` counts the training rows by fold, and ``n_classes`` is the most of any fold.
+    """
 
     features: Sequence[str]
-    classes: list[ClassParameters]
+    classes: DataFrame
+    n_rows: dict[int, int]
+    n_classes: int
 
-    @property
-    def n_rows(self) -> int:
-        return sum(each.n_rows for each in self.classes)
+    def predict(self, rows: DataFrame, classes_per_block: int = CLASSES_PER_BLOCK) -> DataFrame:
+        """Add ``bayes_prediction``, the label with the best score; a tie goes to the smallest label.
 
-    def prediction(self) -> Column:
-        """The label with the best score; a tie goes to the smallest label."""
+        Rows that have a ``fold`` are scored by its model. Many classes are tried block by block.
+        """
+        rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+        blocks = self.classes.groupBy("fold", F.expr(f"number DIV {classes_per_block} AS block"))
+        blocks = checkpoint(blocks.agg(F.expr("collect_list(struct(label, log_prior, log_likelihoods)) AS classes")))
+        n_blocks = math.ceil(self.n_classes / classes_per_block)
+        terms = " + ".join(f"`{name}` * c.log_likelihoods[{place}]" for place, name in enumerate(self.features))
+        best = F.expr(f"array_min(transform(classes, c -> struct(-(c.log_prior + {terms}) AS cost, c.label AS label)))")
 
-        def cost(each: ClassParameters) -> Column:
-            terms = (f"`{name}` * {weight!r}D" for name, weight in zip(self.features, each.log_likelihoods))
-            return F.expr(f"-({each.log_prior!r}D + {' + '.join(terms)})")
+        def with_blocks(frame: DataFrame) -> DataFrame:
+            numbered = frame.selectExpr("*", f"explode(sequence(0L, {max(n_blocks, 1) - 1}L)) AS block")
+            return lookup(numbered, blocks, ["fold", "block"])
 
-        scored = (F.struct(cost(each).alias("cost"), F.lit(each.label).alias("label")) for each in self.classes)
-        return F.array_min(F.array(*scored))["label"]
+        if n_blocks <= 1:
+            return with_blocks(rows).select(*rows.columns, best["label"].alias("bayes_prediction"))
+        point = ["fold", *self.features]
+        points = with_blocks(rows.select(*point).distinct()).groupBy(*point)
+        return lookup(rows, checkpoint(points.agg(F.min(best)["label"].alias("bayes_prediction"))), point)
 
 
 def fit_naive_bayes(train: DataFrame, features: Sequence[str], label: str, smoothing: float = 1.0) -> NaiveBayes:
-    return _from_totals(_class_totals(train, features, label), features, smoothing)
+    rows = train.select(F.lit(0).alias("fold"), F.col(label).alias("label"), F.lit(1).alias("n_rows"), *features)
+    return _fit(rows, features, smoothing)
 
 
 def cross_validate(examples: DataFrame, features: Sequence[str], label: str, smoothing: float = 1.0) -> DataFrame:
     """For each ``fold`` of stored examples, the accuracy on it of the model learned from all the others."""
-    totals = _class_totals(examples, features, label, by=["fold"])
-    prediction, n_train = F.lit(None), F.lit(None)
-    for fold in sorted({row.fold for row in totals}):
-        model = _from_totals((row for row in totals if row.fold != fold), features, smoothing)
-        if model.classes:
-            held_out = F.col("fold") == fold
-            prediction = F.when(held_out, model.prediction()).otherwise(prediction)
-            n_train = F.when(held_out, model.n_rows).otherwise(n_train)
-    folds = examples.groupBy("fold").agg(
+    totals = _totals(examples.withColumns({"label": F.col(label), "n_rows": F.lit(1)}), features)
+    last_fold = totals.agg(F.max("fold")).first()[0] or 0
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {last_fold}), fold))")
+    models = _fit(totals.withColumn("fold", other_folds), features, smoothing)
+    n_train = F.get(F.lit([models.n_rows.get(fold, 0) for fold in range(last_fold + 1)]), "fold")
+    folds = models.predict(examples).groupBy("fold")
+    return folds.agg(
         n_train.cast("long").alias("n_train"),
         F.count("*").alias("n_test"),
-        F.count_if(prediction == F.col(label)).alias("n_correct"),
-    )
-    return folds.where("n_train IS NOT NULL").withColumn("accuracy", F.expr("n_correct / n_test"))
-
-
-def _class_totals(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> list[Row]:
-    totals = rows.groupBy(*by, F.col(label).alias("label")).agg(
-        F.count("*").alias("n_rows"), F.array(*(F.sum(name) for name in features)).alias("sums")
+        F.count_if(F.col("bayes_prediction") == F.col(label)).alias("n_correct"),
+    ).withColumn("accuracy", F.expr("n_correct / n_test"))
+
+
+def _totals(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return checkpoint(rows.groupBy("fold", "label").agg(*(F.sum(name).alias(name) for name in ("n_rows", *features))))
+
+
+def _fit(rows: DataFrame, features: Sequence[str], smoothing: float) -> NaiveBayes:
+    totals = _totals(rows, features)
+    # One row per fold.
+    folds = totals.groupBy("fold").agg(F.sum("n_rows").alias("all_rows"), F.count("*").alias("n_classes"))
+    sizes = folds.collect()
+    masses = [F.col(name) + smoothing for name in features]
+    numbered = number_rows(totals, ["fold"], ["label"], "place")
+    classes = numbered.join(F.broadcast(folds), "fold").select(
+        "fold",
+        "label",
+        (F.col("place") - 1).alias("number"),
+        "n_rows",
+        F.ln((F.col("n_rows") + smoothing) / (F.col("all_rows") + smoothing * F.col("n_classes"))).alias("log_prior"),
+        F.array(*(F.ln(mass / sum(masses)) for mass in masses)).alias("log_likelihoods"),
     )
-    collected = totals.take(MAX_CLASSES + 1)
-    if len(collected) > MAX_CLASSES:
-        raise ValueError(f"{label} has too many distinct values to be a class label")
-    return collected
-
-
-def _from_totals(totals: Iterable[Row], features: Sequence[str], smoothing: float) -> NaiveBayes:
-    parts_by_label = defaultdict(list)
-    for row in totals:
-        parts_by_label[row.label].append(row)
-    all_rows = sum(part.n_rows for parts in parts_by_label.values() for part in parts)
-    classes = []
-    for label, parts in sorted(parts_by_label.items()):
-        n_rows = sum(part.n_rows for part in parts)
-        masses = [sum(sums) + smoothing for sums in zip(*(part.sums for part in parts))]
-        prior = (n_rows + smoothing) / (all_rows + smoothing * len(parts_by_label))
-        classes.append(ClassParameters(label, n_rows, math.log(prior), [math.log(m / sum(masses)) for m in masses]))
-    return NaiveBayes(features, classes)
+    n_classes = max((size.n_classes for size in sizes), default=0)
+    return NaiveBayes(features, checkpoint(classes), {size.fold: size.all_rows for size in sizes}, n_classes)

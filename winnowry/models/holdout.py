@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from winnowry.models.bayes import fit_naive_bayes
 from winnowry.models.trees import grow_tree
+from winnowry.operators.joins import fits_broadcast, lookup
 from winnowry.operators.splits import train_and_test
 
 
@@ -17,14 +18,14 @@ def holdout_predictions(examples: DataFrame, features: Sequence[str], label: str
     """
     train, test = train_and_test(examples)
     bayes = fit_naive_bayes(train, features, label)
-    if not bayes.classes:
+    if not bayes.n_classes:
         return test.limit(0).withColumns({"bayes_prediction": F.col(label), "tree_prediction": F.col(label)}), 0
-    classes = F.lit([each.label for each in bayes.classes])
-    encoded = train.withColumn("class_number", F.array_position(classes, F.col(label)) - 1)
-    tree = grow_tree(encoded, features, "class_number", len(bayes.classes), bayes.n_rows)
-    decoded = F.get(classes, F.col("tree_prediction").cast("int"))
-    scored = tree.predict(test).withColumns({"bayes_prediction": bayes.prediction(), "tree_prediction": decoded})
-    return scored, bayes.n_rows
+    numbers = bayes.classes.select("label", F.col("number").cast("double"))
+    small, (n_train,) = fits_broadcast(numbers), bayes.n_rows.values()
+    encoded = lookup(train, numbers.toDF(label, "class_number"), [label], small=small)
+    tree = grow_tree(encoded, features, "class_number", bayes.n_classes, n_train)
+    scored = tree.predict(bayes.predict(test)).withColumnRenamed("tree_prediction", "class_number")
+    return lookup(scored, numbers.toDF("tree_prediction", "class_number"), ["class_number"], small=small), n_train
 
 
 def holdout_accuracy(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -11,7 +11,7 @@ from winnowry.sources.delimited import parse_flowers
 from winnowry.sources.parsing import accepted
 from winnowry.sources.sinks import output_path, set_aside
 from winnowry.sources.tables import FLOWER_LINES, read_table
-from winnowry.workspace import checkpoint, small_table
+from winnowry.workspace import checkpoint
 
 __all__ = [
     "classify_species",
@@ -56,13 +56,13 @@ def random_split(spark: SparkSession, source: str, train_percent: int = 60, seed
 def species_bayes_model(spark: SparkSession, source: str, smoothing: float = 1.0) -> DataFrame:
     """Train multinomial Naive Bayes on the training flowers, and return its parameters."""
     train, _ = train_and_test(split_at_random(_flowers(spark, source)))
-    parameters = [
-        (each.label, feature, each.n_rows, each.log_prior, log_likelihood)
-        for each in fit_naive_bayes(train, FLOWER_FEATURES, "species", smoothing).classes
-        for feature, log_likelihood in zip(FLOWER_FEATURES, each.log_likelihoods)
-    ]
-    return small_table(
-        spark, parameters, "species STRING, feature STRING, n_rows BIGINT, log_prior DOUBLE, log_likelihood DOUBLE"
+    classes = fit_naive_bayes(train, FLOWER_FEATURES, "species", smoothing).classes
+    return classes.select("*", F.posexplode("log_likelihoods").alias("place", "log_likelihood")).select(
+        F.col("label").alias("species"),
+        F.get(F.lit(FLOWER_FEATURES), "place").alias("feature"),
+        "n_rows",
+        "log_prior",
+        "log_likelihood",
     )
 
 
