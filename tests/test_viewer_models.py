@@ -135,3 +135,4 @@ def test_recommendations_from_the_archive_beat_chance_on_the_log(spark, data):
     chance = len(later) / len({user for user, _ in later}) / len({item for _, item in later})
     rates = recommendation_hit_rate(spark, data).toPandas()
     assert rates.n_hits.sum() / rates.n_recommended.sum() > 3 * chance
+    assert (rates.precision > 0.8 * rates.popularity_precision).any()
