@@ -8,10 +8,10 @@ from winnowry.operators.components import connected_components
 from winnowry.operators.overlap import nearest_titles, overlap_groups
 
 
-def random_baskets(seed):
+def random_baskets(seed, n_long=3):
     chance, titles = random.Random(seed), [f"t{number}" for number in range(120)]
     short = [chance.sample(titles[:70], chance.randrange(4)) for _ in range(150)]
-    long = [chance.sample(titles, chance.randint(20, 90)) for _ in range(3)]
+    long = [chance.sample(titles, chance.randint(20, 90)) for _ in range(n_long)]
     return [sorted(basket) for basket in (*short, *short[:30], *long, long[0], ["alone"])]
 
 
@@ -50,9 +50,13 @@ def test_nearest_titles_without_broadcasts(spark, no_broadcast):
     assert_nearest(spark, random_baskets(2), 10, 8)
 
 
-@pytest.mark.parametrize("min_similarity", [0.2, 0.6])
-def test_groups_equal_those_from_all_pairs(spark, min_similarity):
-    baskets = random_baskets(3)
+def test_nearest_titles_in_many_different_long_baskets(spark):
+    assert_nearest(spark, random_baskets(4, n_long=20), 2, 8)
+
+
+@pytest.mark.parametrize("min_similarity, n_long", [(0.2, 3), (0.6, 3), (0.6, 20)])
+def test_groups_equal_those_from_all_pairs(spark, min_similarity, n_long):
+    baskets = random_baskets(3, n_long)
     links = [(a, b) for a, b, shared, similarity in all_pairs(baskets) if shared >= 2 and similarity >= min_similarity]
     groups = components({item for basket in baskets for item in basket}, links)
     result = overlap_groups(frame(spark, baskets), 2, min_similarity, short_basket=8)

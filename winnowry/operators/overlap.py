@@ -7,6 +7,9 @@ Longer baskets are not expanded by title. Titles that occur in exactly the same
 and what long baskets add to a pair depends only on the two classes of twins. Among the twins of one class,
 a title's most similar partners are the least popular ones, unless a short basket says more. So each class
 offers only its few least popular titles, and no title's best partners are missed.
+
+Two classes meet only if their session counts allow a similarity that can still matter: the threshold of a link,
+or what a title's best partners already reach in short baskets. Their overlaps are reduced without being stored.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from winnowry.operators.components import connected_components
 from winnowry.operators.joins import fits_broadcast, lookup
 from winnowry.operators.ordering import top_rows
-from winnowry.workspace import checkpoint
+from winnowry.workspace import checkpoint, materialize, task_count
 
 SHORT_BASKET = 128
 
@@ -36,7 +39,7 @@ def overlap_groups(
     If two titles are linked by long baskets alone, each is also linked to the least popular twin of the
     other, and those two to each other. One partner per class therefore keeps every group whole.
     """
-    titles, pairs = _titles_and_pairs(baskets, 1, short_basket)
+    titles, pairs = _titles_and_pairs(baskets, 1, short_basket, min_shared, min_similarity)
     links = pairs.where((F.col("n_shared") >= min_shared) & (F.expr("n_shared / n_either") >= min_similarity))
     members = connected_components(links, "item", "other_item").toDF("item", "group_id")
     sizes = checkpoint(members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size")))
@@ -50,8 +53,13 @@ def _as_other(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"other_{name}" for name in frame.columns))
 
 
-def _titles_and_pairs(baskets: DataFrame, partners: int, short_basket: int) -> tuple[DataFrame, DataFrame]:
-    """All titles, and exact ``n_shared`` and ``n_either`` for pairs that include each one's best ``partners``."""
+def _titles_and_pairs(
+    baskets: DataFrame, partners: int, short_basket: int, min_shared: int = 1, min_similarity: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All titles, and exact ``n_shared`` and ``n_either`` for pairs that include each one's best ``partners``.
+
+    With ``min_similarity``, they include the best from every class of twins that reaches it.
+    """
     weighted = baskets.where("size(items) > 0").groupBy("items").agg(F.count("*").alias("weight"))
     long_basket = f"CASE WHEN size(items) > {short_basket} THEN sha2(to_json(items), 256) END AS long_basket"
     distinct = checkpoint(weighted.selectExpr("*", long_basket))
@@ -64,7 +72,19 @@ def _titles_and_pairs(baskets: DataFrame, partners: int, short_basket: int) -> t
     pairs = with_profiles(_short_basket_pairs(distinct.where("long_basket IS NULL")))
     long_baskets = distinct.where("long_basket IS NOT NULL")
     if not long_baskets.isEmpty():
-        pairs = _add_long_baskets(pairs, titles, _class_overlaps(long_baskets, titles, short_basket), partners)
+        pairs = materialize(pairs)
+        members = _class_members(long_baskets, titles, short_basket)
+        seekers = _with_floors(titles.where(F.col("n_long") >= max(min_shared, 1)), pairs, partners, min_similarity)
+        offers = _long_basket_offers(seekers, members, partners, min_shared)
+        if min_similarity is None:
+            order = [F.expr(_similarity("n_shared")).desc(), F.desc("n_shared"), "other_item"]
+            offers = top_rows(offers, ["item"], order, partners)
+        pairs = (
+            _with_long_baskets(pairs, members)
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("item", "other_item", "n_sessions", "other_n_sessions")
+            .agg(F.max("n_shared").alias("n_shared"))
+        )
     return titles, pairs.selectExpr(
         "item", "other_item", "n_shared", "n_sessions + other_n_sessions - n_shared AS n_either"
     )
@@ -77,7 +97,11 @@ def _title_profiles(baskets: DataFrame) -> DataFrame:
     return (
         baskets.selectExpr("weight", "long_basket", "explode(items) AS item")
         .groupBy("item")
-        .agg(F.expr("sum(weight) AS n_sessions"), F.expr(f"{fingerprint} AS twins"))
+        .agg(
+            F.expr("sum(weight) AS n_sessions"),
+            F.expr("sum(weight) FILTER (WHERE long_basket IS NOT NULL) AS n_long"),
+            F.expr(f"{fingerprint} AS twins"),
+        )
     )
 
 
@@ -91,35 +115,60 @@ def _short_basket_pairs(baskets: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(2, low, high, high, low) AS (item, other_item)", "n_shared")
 
 
-def _class_overlaps(long_baskets: DataFrame, titles: DataFrame, tile_size: int) -> DataFrame:
-    """The long sessions that two classes of twins share. A basket's classes meet tile by tile, across tasks."""
-    members = long_baskets.selectExpr(
+def _similarity(shared: str) -> str:
+    return f"({shared}) / (n_sessions + other_n_sessions - ({shared}))"
+
+
+def _class_members(long_baskets: DataFrame, titles: DataFrame, tile_size: int) -> DataFrame:
+    """One row for each long basket and class of twins in it."""
+    items = long_baskets.selectExpr(
         "long_basket", "weight", f"ceil(size(items) / {tile_size}) AS n_tiles", "explode(items) AS item"
     )
+    return checkpoint(lookup(items, titles.select("item", "twins"), ["item"]).drop("item").distinct())
+
+
+def _with_floors(titles: DataFrame, short_pairs: DataFrame, partners: int, min_similarity: float | None) -> DataFrame:
+    """Add the ``floor`` below which a partner is of no use. Long baskets can only raise a short pair's similarity."""
+    if min_similarity is not None:
+        return titles.withColumn("floor", F.lit(float(min_similarity)))
+    scores = short_pairs.selectExpr("item", f"{_similarity('n_shared')} AS floor")
+    last_of_best = top_rows(scores, ["item"], [F.desc("floor")], partners).where(F.col("rank") == partners)
+    return checkpoint(titles.join(last_of_best.drop("rank"), "item", "left").fillna({"floor": 0.0}))
+
+
+def _with_long_baskets(short_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Complete the counts of the pairs from short baskets, going through the long baskets of the rarer class."""
+    sides = "sort_array(array(struct(n_long, twins), struct(other_n_long AS n_long, other_twins AS twins)))"
+    keyed = short_pairs.selectExpr("*", f"{sides}[0].twins AS rarer", f"{sides}[1].twins AS commoner")
+    wanted = keyed.select("rarer", "commoner").dropna().distinct()
+    visits = wanted.join(members.withColumnRenamed("twins", "rarer"), "rarer")
+    shared = visits.join(members.selectExpr("twins AS commoner", "long_basket"), ["commoner", "long_basket"])
+    added = shared.groupBy("rarer", "commoner").agg(F.sum("weight").alias("added"))
+    completed = lookup(keyed, checkpoint(added), ["rarer", "commoner"], "left")
+    return completed.withColumn("n_shared", F.expr("n_shared + coalesce(added, 0)"))
+
+
+def _long_basket_offers(titles: DataFrame, members: DataFrame, partners: int, min_shared: int) -> DataFrame:
+    """The partners that long baskets alone could lift to a title's floor. A basket's classes meet tile by tile."""
+    classes = titles.groupBy("twins", "n_long").agg(*(F.min(name).alias(name) for name in ("n_sessions", "floor")))
     tiles = checkpoint(
-        lookup(members, titles, ["item"])
+        lookup(members, checkpoint(classes), ["twins"])
         .groupBy("long_basket", "weight", "n_tiles", F.expr("pmod(hash(twins), n_tiles) AS tile"))
-        .agg(F.collect_set("twins").alias("classes"))
+        .agg(F.expr("collect_list(struct(twins, n_long, n_sessions, floor)) AS classes"))
     )
-    visitors = tiles.selectExpr("long_basket", "classes AS other_classes", "explode(sequence(0, n_tiles - 1)) AS tile")
-    return checkpoint(
-        tiles.join(visitors.hint("merge"), ["long_basket", "tile"])
-        .selectExpr("weight", "other_classes", "explode(classes) AS twins")
-        .selectExpr("weight", "twins", "explode(other_classes) AS other_twins")
+    visitors = tiles.selectExpr("long_basket", "classes AS others", "explode(sequence(0, n_tiles - 1)) AS tile")
+    overlaps = (
+        tiles.repartition(task_count(tiles.sparkSession), "long_basket", "tile")
+        .join(visitors.hint("merge"), ["long_basket", "tile"])
+        .selectExpr("weight", "others", "inline(classes)")
+        .selectExpr("*", "inline(others) AS (other_twins, other_n_long, other_n_sessions, other_floor)")
+        .where(f"{_similarity('least(n_long, other_n_long)')} >= floor")
         .groupBy("twins", "other_twins")
-        .agg(F.expr("sum(weight) AS n_long"))
+        .agg(F.sum("weight").alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
     )
-
-
-def _add_long_baskets(pairs: DataFrame, titles: DataFrame, class_overlaps: DataFrame, partners: int) -> DataFrame:
-    """Complete the counts of the pairs from short baskets, and add each title's best partners from long ones."""
-    completed = lookup(pairs, class_overlaps, ["twins", "other_twins"], "left")
     # One more than is wanted, because a title may find itself among the least popular of its own class.
-    least_popular = top_rows(titles.where("twins IS NOT NULL"), ["twins"], ["n_sessions", "item"], partners + 1)
-    offers = checkpoint(class_overlaps.join(_as_other(least_popular.drop("rank")), "other_twins"))
-    offered = lookup(titles, offers, ["twins"]).where("item <> other_item")
-    return (
-        completed.unionByName(offered, allowMissingColumns=True)
-        .groupBy("item", "other_item", "n_sessions", "other_n_sessions")
-        .agg(F.expr("max(coalesce(n_shared, 0) + coalesce(n_long, 0)) AS n_shared"))
-    )
+    least_popular = top_rows(titles, ["twins"], ["n_sessions", "item"], partners + 1)
+    offered = checkpoint(_as_other(least_popular.select("twins", "item", "n_sessions")))
+    offers = overlaps.join(offered, "other_twins").join(titles, "twins")
+    return offers.where(f"item <> other_item AND {_similarity('n_shared')} >= floor")
