@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from winnowry.sources.commit_table import NO_COMMIT, AppendTable, MergeTable
+from winnowry.sources.commit_table import FOLDERS_PER_JOIN, NO_COMMIT, AppendTable, MergeTable
 
 
 def one_row(spark, value):
@@ -14,7 +14,7 @@ def totals_table(spark, path):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("n").alias("n"))
 
-    return MergeTable(spark, str(path), "name STRING, n BIGINT", add_up, commits_per_snapshot=2)
+    return MergeTable(spark, str(path), "name STRING, n BIGINT", add_up, folders_per_join=2)
 
 
 def test_a_failed_commit_is_unseen_and_a_repeated_one_is_skipped(spark, tmp_path):
@@ -41,3 +41,14 @@ def test_snapshots_replace_commits_but_spare_the_folders_of_earlier_runs(spark,
     assert table.changes().count() <= 2
     assert len(list(tmp_path.iterdir())) <= 7
     assert earlier.name in [Path(path).name for path in table.superseded()]
+
+
+def test_small_commits_are_joined_without_rewriting_a_large_table(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "name STRING, n BIGINT")
+    table.commit(0, spark.range(50_000).selectExpr("sha1(string(id)) AS name", "id AS n"))
+    large = set(table.read().inputFiles())
+    for number in range(1, 51):
+        table.commit(number, one_row(spark, number))
+    files = set(table.read().inputFiles())
+    assert large <= files and len(files - large) <= FOLDERS_PER_JOIN
+    assert sorted(row.n for row in table.changes(after=3).collect()) == list(range(4, 51))

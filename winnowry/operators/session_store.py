@@ -2,6 +2,7 @@
 
 A late fact can extend, split or renumber its user's runs, but only from the run it falls into onwards. So
 a merge folds just that tail of each affected user's history again and stores just the rows that differ.
+Facts and segments lie in buckets by user, and only the buckets of those users are read.
 """
 
 from collections.abc import Sequence
@@ -46,12 +47,16 @@ class SessionStore:
     """The segments of all facts merged so far, kept under ``path`` beside the facts themselves."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.history = AppendTable(spark, f"{path}/facts", _HISTORY_SCHEMA)
-        self.segments = MergeTable(spark, f"{path}/segments", _SEGMENT_SCHEMA, _live_segments)
+        self.history = AppendTable(spark, f"{path}/facts", _HISTORY_SCHEMA, bucket_by="user_id")
+        self.segments = MergeTable(spark, f"{path}/segments", _SEGMENT_SCHEMA, _live_segments, bucket_by="user_id")
 
     def read(self) -> DataFrame:
         return self.segments.read().select(*STORED_COLUMNS)
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The log lines of which no fact is stored yet, going by ``line_id``."""
+        return lines.join(self.history.read().select("line_id"), "line_id", "anti")
+
     def merge(self, delivery: int, facts: DataFrame) -> None:
         """Merge a delivery of facts. Deliveries are numbered upwards, and repeating one changes nothing.
 
@@ -71,12 +76,13 @@ class SessionStore:
             segments = session_segments(new_facts, ["item"], stored=True, items=segment_items())
             return segments.withColumn("deleted", F.lit(False))
         arrivals = checkpoint(new_facts.groupBy("user_id").agg(F.expr("min(struct(ts, session_id)) AS first_new")))
-        stored = checkpoint(_live_segments(lookup(self.segments.changes(), arrivals, ["user_id"])))
+        buckets = self.history.buckets_of(arrivals)
+        stored = checkpoint(_live_segments(lookup(self.segments.changes(buckets=buckets), arrivals, ["user_id"])))
         tails = checkpoint(_tails(arrivals, stored))
         small, earliest = fits_broadcast(tails), tails.agg(F.min("tail_start.ts")).first()[0]
 
         # The bound on ts reaches the scan, which skips older deliveries by their Parquet statistics.
-        recent = self.history.read().where(F.col("ts") >= F.lit(earliest))
+        recent = self.history.changes(buckets=buckets).where(F.col("ts") >= F.lit(earliest))
         tail_facts = lookup(recent, tails, ["user_id"], small=small).where("struct(ts, session_id) >= tail_start")
         refolded = session_segments(
             tail_facts, ["item", "runs_kept"], items=segment_items(), runs_kept=F.max("runs_kept")

@@ -3,118 +3,159 @@
 Each commit is a folder of its own, which counts once Spark has put ``_SUCCESS`` in it. A stopped write is
 never seen, and a replayed commit is skipped, so a stream that commits under its batch number stores every
 row exactly once. A table has one writer at a time.
+
+When enough small folders have gathered they are joined into one, together with older ones only if those are no
+larger. So small commits never cause a large table to be rewritten, and the folders stay few.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry import filesystem
 from winnowry.workspace import small_table
 
 NO_COMMIT = -1
-COMMITS_PER_SNAPSHOT = 16
+FOLDERS_PER_JOIN = 16
+N_BUCKETS = 32
+
+_PART_NAME = re.compile(r"(.*/commits-(\d+)-(\d+)-\w+)/_SUCCESS")
 
 
 class _Part(NamedTuple):
-    number: int
-    is_snapshot: bool
+    """A folder that stands for the commits from ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 class AppendTable:
-    """A table whose rows are those of all its commits."""
+    """A table whose rows are those of all its commits. With ``bucket_by``, a hash of that column partitions them.
+
+    Joined folders that this object wrote are removed one join later, so that readers can finish. Those of earlier
+    runs are only listed, by ``superseded``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        bucket_by: str | None = None,
+        folders_per_join: int = FOLDERS_PER_JOIN,
+    ):
         self.spark = spark
         self.path = path
         self._stored_schema = f"{schema}, commit BIGINT"
+        self._bucket_by, self._folders_per_join = bucket_by, folders_per_join
+        self._own: set[str] = set()
+        self._own_superseded: set[str] = set()
 
     def last_commit(self) -> int:
-        return max((part.number for part in self._parts()), default=NO_COMMIT)
+        return max((part.last for part in self._parts()), default=NO_COMMIT)
 
     def holds(self, number: int) -> bool:
-        return bool(self._parts(f"changes-{number}-*"))
+        return any(part.first <= number <= part.last for part in self._parts())
 
     def commit(self, number: int, rows: DataFrame) -> None:
         """Store ``rows``, unless the table holds this commit already."""
         if not self.holds(number):
-            self._write("changes", number, rows)
+            self._write(number, number, _as_commit(rows, number))
+            self._join_small_parts()
 
-    def changes(self, after: int = NO_COMMIT) -> DataFrame:
-        """The stored rows with the number of their ``commit``."""
-        paths = [part.path for part in self._live_parts() if part.number > after]
-        if not paths:
-            return small_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+    def changes(self, after: int = NO_COMMIT, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows with the number of their ``commit``; only files of the given ``buckets`` are opened."""
+        rows = self._read([part for part in self._live_parts() if part.last > after], buckets)
+        return rows if after == NO_COMMIT else rows.where(F.col("commit") > after)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned frame."""
         return self.changes().drop("commit")
 
-    def _parts(self, pattern: str = "*") -> list[_Part]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{pattern}/_SUCCESS")
-        names = (re.fullmatch(r"(.*/(changes|snapshot)-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-        return sorted(_Part(int(name[3]), name[2] == "snapshot", name[1]) for name in names if name)
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def superseded(self) -> list[str]:
+        """The folders that joining has made needless."""
+        return sorted(part.path for part in set(self._parts()) - set(self._live_parts()))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), N_BUCKETS)
+
+    def _parts(self) -> list[_Part]:
+        names = map(_PART_NAME.fullmatch, filesystem.glob(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [_Part(int(name[2]), int(name[3]), name[1]) for name in names if name]
 
     def _live_parts(self) -> list[_Part]:
-        return self._parts()
+        live: list[_Part] = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.last > live[-1].last:
+                live.append(part)
+        return live
+
+    def _read(self, parts: list[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [part.path for part in parts]
+        if buckets is not None:
+            folders = (folder for path in paths for folder in filesystem.glob(self.spark, f"{path}/bucket=*"))
+            paths = [folder for folder in folders if int(folder.rpartition("=")[2]) in buckets]
+        if not paths:
+            return small_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> str:
-        path = f"{self.path}/{kind}-{number}-{uuid.uuid4().hex[:12]}"
-        writer = rows.withColumn("commit", F.lit(number).cast("long")).write
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        path = f"{self.path}/commits-{first}-{last}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if self._bucket_by:
+            writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return path
+        self._own.update(filesystem.glob(self.spark, path))
+
+    def _join_small_parts(self) -> None:
+        older, joined, n_bytes = self._live_parts(), [], 0
+        if len(older) <= self._folders_per_join:
+            return
+        while older:
+            size = filesystem.size_in_bytes(self.spark, older[-1].path)
+            if len(joined) >= 2 and size > n_bytes:
+                break
+            joined.insert(0, older.pop())
+            n_bytes += size
+        rows = self._read(joined) if older else self._whole(joined[-1].last)
+        self._write(joined[0].first, joined[-1].last, rows.hint("rebalance"))
+        for path in self._own_superseded:
+            filesystem.remove(self.spark, path)
+        self._own_superseded = self._own & {part.path for part in joined}
+        self._own -= self._own_superseded
+
+    def _whole(self, last_commit: int) -> DataFrame:
+        """What stands for all commits when every folder is joined."""
+        return self.changes()
 
 
 class MergeTable(AppendTable):
     """A table whose commits are upserts, increments or deletes; ``resolve`` turns them into its rows.
 
-    A commit costs only its own size. Every so often the resolved table is stored as a snapshot, which
-    stands for all commits up to it. Superseded folders that this object wrote are removed one snapshot
-    later, so that readers can finish; those of earlier runs are only listed, by ``superseded``.
+    Once the changes have grown as large as what they change, the resolved table takes the place of both.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame], **layout):
+        super().__init__(spark, path, schema, **layout)
         self._resolve = resolve
-        self._commits_per_snapshot = commits_per_snapshot
-        self._own_live: list[str] = []
-        self._own_superseded: list[str] = []
 
     def holds(self, number: int) -> bool:
         return number <= self.last_commit()
 
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Store ``rows``, unless the table has reached this number already."""
-        if self.holds(number):
-            return
-        self._own_live.append(self._write("changes", number, rows))
-        if len(self._live_parts()) > self._commits_per_snapshot:
-            snapshot = self._write("snapshot", number, self.read())
-            for path in self._own_superseded:
-                filesystem.remove(self.spark, path)
-            self._own_superseded, self._own_live = self._own_live, [snapshot]
-
     def read(self) -> DataFrame:
         return self._resolve(self.changes()).drop("commit")
 
-    def superseded(self) -> list[str]:
-        """The folders that a snapshot has made needless."""
-        live = self._live_parts()
-        return [part.path for part in self._parts() if part < live[0]]
+    def _whole(self, last_commit: int) -> DataFrame:
+        return _as_commit(self.read(), last_commit)
 
-    def _live_parts(self) -> list[_Part]:
-        parts = self._parts()
-        return parts[max((index for index, part in enumerate(parts) if part.is_snapshot), default=0) :]
+
+def _as_commit(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("commit", F.lit(number).cast("long"))
