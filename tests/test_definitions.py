@@ -27,6 +27,10 @@ def empty_data(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"delay_feature_drift"}))
 def test_empty_tables_give_no_rows(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
+
+
+def test_drift_lists_every_feature_even_without_flights(spark, empty_data):
+    assert [row[1:] for row in JOBS["delay_feature_drift"](spark, empty_data).collect()] == [(0, 0, *[None] * 6)] * 7

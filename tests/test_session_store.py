@@ -73,3 +73,25 @@ def test_the_report_compares_both_states(spark, data, tmp_path):
         change = "inserted" if key not in old else "unchanged" if old[key] == row else "updated"
         expected.append(row | {"change": change})
     assert_same_rows(merge_late_sessions(spark, data), expected)
+
+
+def test_each_run_merges_the_lines_added_since(spark, tmp_path):
+    log, output = random_log(8, n_lines=90), f"{tmp_path}/out"
+    newcomer = as_log([event_line("new", "A", START, "Login")], first_id=-5)
+    for rows in (log[30:], log[:30], newcomer, []):
+        folder = add_rows(tmp_path / "in", "event_log", rows)
+        report = merge_late_sessions(spark, folder, output, cutoff=log[0][2])
+        assert_same_rows(report.where("change <> 'deleted'").drop("change"), defined_rows(folder, "session_segments"))
+        assert report.where("change <> 'unchanged'").isEmpty() == (not rows)
+
+
+def test_a_delivery_opens_only_the_files_of_its_users(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    store.merge(0, facts_of(spark, as_log([event_line(user, "A", START, "Login") for user in range(20)])))
+    late = facts_of(spark, as_log([event_line(3, "A", START - 5, "Login")], first_id=100))
+    (bucket,) = store.history.buckets_of(late)
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != f"bucket={bucket}"]
+    for file in others:
+        file.write_text("spoiled for the test")
+    store.merge(1, late)
+    assert others and [(row.user_id, row.n_facts) for row in store.segments.changes(after=0).collect()] == [("3", 2)]

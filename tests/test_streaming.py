@@ -4,6 +4,7 @@ import os
 import random
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -13,7 +14,7 @@ from tests import learners
 from tests.conftest import setting
 from tests.learners import column, matrix
 from tests.support import add_rows, assert_same_rows, defined_rows, rows_of, table_rows
-from tests.viewers import random_log
+from tests.viewers import START, event_line, random_log
 from winnowry import catalog
 from winnowry.operators.flights import FLIGHT_FEATURES
 from winnowry.sources.tables import MAX_BATCH_BYTES_SETTING, MESSAGES, stream_table
@@ -157,3 +158,41 @@ def test_a_file_from_long_ago_is_still_read(spark, tmp_path):
     add_rows(folder, "messages", [(2, NOON, "restored")])
     os.utime(f"{folder}/messages.parquet/part-1.parquet", (1e9, 1e9))
     assert messages.stream_ingest_messages(spark, folder, output).count() == 2
+
+
+@pytest.mark.parametrize(
+    "name, options, reported, expired",
+    [
+        ("monitor_errors", {"seconds": 8}, "disk error", "(no rows)"),
+        ("stream_error_alerts", {}, "alert raised at", ", cleared at"),
+    ],
+)
+def test_an_error_is_reported_while_the_job_runs_and_expires(spark, tmp_path, capsys, name, options, reported, expired):
+    printed = ""
+
+    def wait_for(text):
+        nonlocal printed
+        while text not in (printed := printed + capsys.readouterr().out):
+            assert not job.done(), job.exception()
+            time.sleep(0.1)
+
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(catalog.jobs()[name], spark, f"{tmp_path}/in", listen_seconds=90, **options)
+        (tmp_path / "lines.txt").write_text("all well\n" + "disk error\n" * 3)
+        (tmp_path / "lines.txt").rename(tmp_path / "in/lines.txt")
+        wait_for(reported)
+        wait_for(expired)
+        spark.streams.active[0].stop()
+    assert "all well" not in printed and job.result().count() == (name == "stream_error_alerts")
+
+
+def test_event_streams_number_the_lines_of_text_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number, markers in enumerate(([3, 2], [9, 1])):
+        lines = (event_line("7", "s", START, "Play", itemId="x", marker=marker) for marker in markers)
+        (tmp_path / f"in/{number}.json").write_text("\n".join(lines))
+        positions = events.stream_playback_positions(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        assert positions.collect() == [("7", "x", str(markers[-1]), START, "s")]
+    facts = events.stream_clean_events(spark, f"{tmp_path}/in").orderBy("line_id")
+    assert [row.marker for row in facts.collect()] == ["3", "2", "9", "1"]

@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +23,10 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     value_type, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
     return {
-        "type": _instant if value_type is datetime else value_type,
+        "type": {datetime: _instant, date: date.fromisoformat}.get(value_type, value_type),
         "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
         "default": parameter.default,
-        "help": "default: %(default)s" if parameter.default else None,
+        "help": "default: %(default)s" if parameter.default and value_type is not date else None,
     }
 
 

@@ -117,16 +117,16 @@ def _with_payload(facts: DataFrame, *others: str) -> DataFrame:
     return facts.selectExpr(*FACT_IDENTITY, *map(column, FACT_PAYLOAD), *others)
 
 
-def log_facts(lines: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+def log_facts(lines: DataFrame, kinds: Sequence[str] | None = None, time_formats: Sequence[str] = ()) -> DataFrame:
     """The facts of a batch or stream of log lines, or only those of some ``kinds``. Needs no shuffle.
 
     With ``kinds``, a line is not even parsed unless it spells out a fitting type or could hide one in an escape.
     """
     if kinds is None:
-        return event_facts(check_events(lines))
+        return event_facts(check_events(lines, time_formats))
     types = [name for rule in _RULES if rule.facts.keys() & set(kinds) for name in rule.types]
     candidates = lines.where(" OR ".join(f"contains(line, r'{text}')" for text in (*types, "\\u")))
-    return event_facts(check_events(candidates)).where(F.col("kind").isin(*kinds))
+    return event_facts(check_events(candidates, time_formats)).where(F.col("kind").isin(*kinds))
 
 
 def checked_facts(events: DataFrame) -> DataFrame:
@@ -135,14 +135,14 @@ def checked_facts(events: DataFrame) -> DataFrame:
     return _with_payload(events.selectExpr("*", f"explode({kinds}) AS kind"), "reason", "line")
 
 
-def audit_lines(lines: DataFrame) -> DataFrame:
+def audit_lines(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Count what became of the log's lines, per ``server`` and UTC day of ``received_at``.
 
     A kept line is a repeat unless it is the first with its text. Texts are compared by SHA-256 digest, and
     only the first of each is sought, so neither the lines nor their copies are ever brought together.
     """
     outcomes = checkpoint(
-        check_events(lines).select(
+        check_events(lines, time_formats).select(
             "line_id",
             "server",
             utc_day(F.unix_seconds("received_at")).alias("day"),

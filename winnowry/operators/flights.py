@@ -47,6 +47,18 @@ def refuse_missing_delays(checked: DataFrame, origin: str | None = HUB) -> DataF
     return checked.withColumn("reason", F.coalesce("reason", no_delay))
 
 
+def with_holiday_distance(flights: DataFrame, name: str, holidays: Sequence[date], mode: str) -> DataFrame:
+    """Add ``days_from_holiday`` as ``name``, looked up in a calendar of the holidays' years. Other dates compute it."""
+    years = sorted({holiday.year for holiday in holidays})
+    days = flights.sparkSession.range(366, numPartitions=1).select(
+        F.explode(F.lit(years).cast("array<int>")).alias("year"), F.col("id").cast("int").alias("day")
+    )
+    dates = days.selectExpr("year", "make_date(year, 1, 1) + day AS flight_date").where("year(flight_date) = year")
+    calendar = dates.select("flight_date", days_from_holiday("flight_date", holidays, mode).alias(name))
+    known = flights.join(F.broadcast(calendar), "flight_date", "left")
+    return known.withColumn(name, F.coalesce(name, days_from_holiday("flight_date", holidays, mode)))
+
+
 def departure_features(
     flights: DataFrame,
     keep: Sequence[str] = (),
@@ -54,7 +66,7 @@ def departure_features(
     late_minutes: float = LATE_MINUTES,
 ) -> DataFrame:
     """The late-departure ``label`` and the six features of departures, after the columns in ``keep``."""
-    return flights.select(
+    return with_holiday_distance(flights, "holiday_days", holidays, "period").select(
         *keep,
         "line_id",
         date_key("year", "month", "day").alias("date_key"),
@@ -66,7 +78,7 @@ def departure_features(
         "weekday",
         hour_of_hhmm("dep_time").alias("hour"),
         "distance",
-        days_from_holiday("flight_date", holidays).alias("holiday_days"),
+        "holiday_days",
     )
 
 
@@ -82,9 +94,8 @@ def holiday_calendar(flights: DataFrame, holidays: Sequence[date] = HOLIDAYS) ->
 
 def delay_profile(flights: DataFrame, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
     """Per origin, the delays of departures by month, weekday, hour and calendar days from a holiday."""
-    factors = flights.withColumns(
-        {"hour": hour_of_hhmm("dep_time"), "true_days": days_from_holiday("flight_date", holidays, "days")}
-    ).unpivot(["origin", "dep_delay"], ["month", "weekday", "hour", "true_days"], "factor", "value")
+    dated = with_holiday_distance(flights, "true_days", holidays, "days").withColumn("hour", hour_of_hhmm("dep_time"))
+    factors = dated.unpivot(["origin", "dep_delay"], ["month", "weekday", "hour", "true_days"], "factor", "value")
     n_delayed = F.count_if(F.col("dep_delay") >= LATE_MINUTES)
     return factors.groupBy("origin", "factor", "value").agg(
         F.count("*").alias("n_flights"),

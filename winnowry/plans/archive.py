@@ -44,8 +44,9 @@ def summarize_sessions(spark: SparkSession, source: str, output: str | None = No
     Bad lines are reported, and go to a quarantine beside ``output``.
     """
     output = output_path(spark, source, output)
+    quarantine = quarantine_beside(spark, source, output)
     checked = with_summary(parse_sessions(read_table(spark, source, SESSION_LINES)))
-    summaries = set_aside(checked.drop("session_id", *COLLECTIONS), quarantine_beside(output), strict)
+    summaries = set_aside(checked.drop("session_id", *COLLECTIONS), quarantine, strict)
     write_lines(summaries, "summary", output)
     return summaries
 

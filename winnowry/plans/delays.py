@@ -1,5 +1,8 @@
 """Jobs that learn which departures will be late from one year's flights, and test on the next year's."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from winnowry.functions.algebra import sigmoid
 from winnowry.models.binary import PREDICTIONS, BinaryModels
 from winnowry.models.grouped_logistic import fit_by_group
 from winnowry.models.trees import MAX_DEPTH, compare_depths, grow_tree
-from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features
+from winnowry.operators.flights import FLIGHT_FEATURES, HOLIDAYS, HUB, departure_features
 from winnowry.operators.metrics import confusion_counts_by_column, confusion_counts_by_threshold, with_binary_metrics
 from winnowry.operators.splits import split_at_random, train_and_test
 from winnowry.plans.flights import TRAIN_YEAR, flight_features, read_departures, two_years
@@ -30,8 +33,12 @@ _NODE_SCHEMA = "node_id BIGINT, feature STRING, threshold DOUBLE, n_rows BIGINT,
 _SCORES = ["logistic_margin", "logistic_prediction", "svm_margin", "svm_prediction", "tree_prediction"]
 
 
-def _train_and_test(spark: SparkSession, source: str, origin: str, train_year: int) -> tuple[DataFrame, DataFrame]:
-    return train_and_test(two_years(departure_features(read_departures(spark, source, origin)), train_year))
+def _features(spark: SparkSession, source: str, origin: str, holidays: Sequence[date]) -> DataFrame:
+    return departure_features(read_departures(spark, source, origin), holidays=holidays)
+
+
+def _one_year(features: DataFrame, year: int) -> DataFrame:
+    return checkpoint(features.where(F.col("year") == year))
 
 
 def _scores(models: BinaryModels | None, test: DataFrame) -> DataFrame:
@@ -51,9 +58,11 @@ def predict_delays(
     origin: str = HUB,
     train_year: int = TRAIN_YEAR,
     strict: bool = False,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Train three classifiers of late departures on raw flight records, and print how each does a year later."""
-    train, test = train_and_test(two_years(flight_features(spark, source, quarantine, origin, strict), train_year))
+    features = flight_features(spark, source, quarantine, origin, strict, holidays)
+    train, test = train_and_test(two_years(features, train_year))
     models = BinaryModels.fit(train, FLIGHT_FEATURES)
     counts = confusion_counts_by_column(_scores(models, test), PREDICTIONS)
     sized = counts.selectExpr(
@@ -70,38 +79,58 @@ def predict_delays(
 
 
 def delay_logistic_model(
-    spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Train logistic regression on scaled features, without intercept or penalty, and return its weights."""
-    return _linear_weights("logistic", _train_and_test(spark, source, origin, train_year)[0])
+    return _linear_weights("logistic", _one_year(_features(spark, source, origin, holidays), train_year))
 
 
-def delay_svm_model(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
+def delay_svm_model(
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
     """Train a linear support vector classifier on scaled features, and return its weights."""
-    return _linear_weights("svm", _train_and_test(spark, source, origin, train_year)[0])
+    return _linear_weights("svm", _one_year(_features(spark, source, origin, holidays), train_year))
 
 
 def delay_threshold_curve(
-    spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR, steps: int = 20
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    steps: int = 20,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Show how the logistic model trades precision for recall on the held-out year as its threshold moves.
 
     The model has no intercept, so at 0.5 it warns of about half of all departures, however few are late.
     """
-    train, test = _train_and_test(spark, source, origin, train_year)
+    train, test = train_and_test(two_years(_features(spark, source, origin, holidays), train_year))
     models = BinaryModels.fit(train, FLIGHT_FEATURES, ["logistic"])
     scored = _scores(models, test).withColumn("probability", sigmoid(F.col("logistic_margin")))
     return with_binary_metrics(confusion_counts_by_threshold(scored, steps))
 
 
 def delay_tree_model(
-    spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR, max_depth: int = MAX_DEPTH
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    max_depth: int = MAX_DEPTH,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Train a decision tree and return its nodes as rules.
 
     Node ``i`` sends departures whose ``feature`` is at most ``threshold`` to node ``2i``, the rest to ``2i + 1``.
     """
-    train, _ = _train_and_test(spark, source, origin, train_year)
+    train = _one_year(_features(spark, source, origin, holidays), train_year)
     n_rows = train.count()
     nodes = grow_tree(train, FLIGHT_FEATURES, "label", 2, n_rows, max_depth).nodes(spark) if n_rows else []
     rules = [
@@ -111,19 +140,30 @@ def delay_tree_model(
     return small_table(spark, rules, _NODE_SCHEMA)
 
 
-def tune_delay_tree(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
+def tune_delay_tree(
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
     """Choose the delay tree's depth on validation data, and compare each depth with the majority class."""
-    train, test = _train_and_test(spark, source, origin, train_year)
+    train, test = train_and_test(two_years(_features(spark, source, origin, holidays), train_year))
     fit, valid = train_and_test(split_at_random(train))
     return compare_depths(fit, valid, test, FLIGHT_FEATURES, range(2, MAX_DEPTH + 1, 2))
 
 
 def score_departures(
-    spark: SparkSession, source: str, output: str | None = None, origin: str = HUB, train_year: int = TRAIN_YEAR
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Save the scaling and the three models to ``output``, load them again and score the held-out year."""
     output = output_path(spark, source, output)
-    train, test = _train_and_test(spark, source, origin, train_year)
+    train, test = train_and_test(two_years(_features(spark, source, origin, holidays), train_year))
     models = BinaryModels.fit(train, FLIGHT_FEATURES)
     if models:
         models.save(spark, output)
@@ -132,8 +172,12 @@ def score_departures(
 
 
 def delay_models_by_origin(
-    spark: SparkSession, source: str, train_year: int = TRAIN_YEAR, min_rows_per_label: int = 20
+    spark: SparkSession,
+    source: str,
+    train_year: int = TRAIN_YEAR,
+    min_rows_per_label: int = 20,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Train and test a separate logistic delay model for every airport with enough late and timely flights."""
-    features = departure_features(read_departures(spark, source, origin=None), keep=["origin"])
+    features = departure_features(read_departures(spark, source, origin=None), keep=["origin"], holidays=holidays)
     return fit_by_group(two_years(features, train_year), "origin", FLIGHT_FEATURES, min_rows_per_label)

@@ -54,19 +54,21 @@ def clean_events(
     """
     output = output_path(spark, source, output)
     checked = check_events(read_table(spark, source, EVENT_LOG), time_formats)
-    with quarantining(checked, quarantine_beside(output), strict) as events:
+    with quarantining(checked, quarantine_beside(spark, source, output), strict) as events:
         return write_table(event_facts(events), output)
 
 
-def event_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def event_rejects(
+    spark: SparkSession, source: str, output: str | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Store the log lines that cannot be used, each with its raw text and the first thing wrong with it."""
-    rejects = refused(check_events(read_table(spark, source, EVENT_LOG)))
+    rejects = refused(check_events(read_table(spark, source, EVENT_LOG), time_formats))
     return write_table(rejects, output_path(spark, source, output))
 
 
-def event_log_audit(spark: SparkSession, source: str) -> DataFrame:
+def event_log_audit(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Account for every log line by server and day: kept, ignored or rejected; repaired, repeated or late."""
-    return audit_lines(read_table(spark, source, EVENT_LOG))
+    return audit_lines(read_table(spark, source, EVENT_LOG), time_formats)
 
 
 def event_field_drift(spark: SparkSession, source: str) -> DataFrame:
@@ -74,24 +76,24 @@ def event_field_drift(spark: SparkSession, source: str) -> DataFrame:
     return spelling_shares(read_table(spark, source, EVENT_LOG))
 
 
-def order_events(spark: SparkSession, source: str) -> DataFrame:
+def order_events(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Number each user's facts by time, session, line and kind, and give each its sortable text key."""
-    facts = materialize(log_facts(read_table(spark, source, EVENT_LOG)).select(*FACT_IDENTITY))
-    return number_rows(facts, ["user_id"], FACT_ORDER, "position").select(
+    facts = log_facts(read_table(spark, source, EVENT_LOG), time_formats=time_formats)
+    return number_rows(materialize(facts.select(*FACT_IDENTITY)), ["user_id"], FACT_ORDER, "position").select(
         "line_id", "kind", "user_id", "position", event_key("user_id", "ts", "session_id").alias("event_key")
     )
 
 
-def approx_title_reach(spark: SparkSession, source: str) -> DataFrame:
+def approx_title_reach(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Estimate how many different users were shown each title."""
-    return title_reach(log_facts(read_table(spark, source, EVENT_LOG), SHOWN_LISTS))
+    return title_reach(log_facts(read_table(spark, source, EVENT_LOG, numbered=False), SHOWN_LISTS, time_formats))
 
 
-def approx_active_users(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Estimate daily and rolling seven-day active users, and daily sessions."""
-    return active_users(log_facts(read_table(spark, source, EVENT_LOG)))
+    return active_users(log_facts(read_table(spark, source, EVENT_LOG, numbered=False), time_formats=time_formats))
 
 
 def approx_heavy_users(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
     """Find the bots and shared accounts that each produce at least one in ``one_in`` events."""
-    return heavy_users(json_events(read_table(spark, source, EVENT_LOG)), one_in)
+    return heavy_users(json_events(read_table(spark, source, EVENT_LOG, numbered=False)), one_in)

@@ -1,11 +1,16 @@
 """Jobs that load flight records, build their features and describe their delays."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.models.scaling import Scaling
+from winnowry.operators.drift import feature_drift
 from winnowry.operators.flights import (
     FLIGHT_FEATURES,
+    HOLIDAYS,
     HUB,
     delay_profile,
     departure_features,
@@ -25,6 +30,7 @@ from winnowry.workspace import checkpoint
 
 __all__ = [
     "approx_delay_quantiles",
+    "delay_feature_drift",
     "delay_rates",
     "flight_features",
     "holiday_distance",
@@ -36,9 +42,9 @@ __all__ = [
 TRAIN_YEAR = 2007
 
 
-def read_departures(spark: SparkSession, source: str, origin: str | None) -> DataFrame:
+def read_departures(spark: SparkSession, source: str, origin: str | None, numbered: bool = True) -> DataFrame:
     """The flights with a known delay that left ``origin``, or with None any airport."""
-    return departures_in_lines(read_table(spark, source, FLIGHT_LINES), origin)
+    return departures_in_lines(read_table(spark, source, FLIGHT_LINES, numbered), origin)
 
 
 def two_years(features: DataFrame, train_year: int) -> DataFrame:
@@ -55,23 +61,29 @@ def load_flights(
     to a quarantine beside ``output``.
     """
     output = output_path(spark, source, output)
+    quarantine = quarantine_beside(spark, source, output)
     checked = parse_flights(read_table(spark, source, FLIGHT_LINES))
     if year is None:
-        with quarantining(checked, f"{quarantine_beside(output)}/load=all", strict) as flights:
+        with quarantining(checked, f"{quarantine}/load=all", strict) as flights:
             return write_table(flights, output, partition_by=["year"])
     checked = checked.withColumn("reason", F.coalesce("reason", F.when(F.col("year") != year, "other_year")))
-    with quarantining(checked, f"{quarantine_beside(output)}/load={year}", strict) as flights:
+    with quarantining(checked, f"{quarantine}/load={year}", strict) as flights:
         stored = write_table(flights.drop("year"), f"{output}/year={year}")
         return stored.withColumn("year", F.lit(year)).select(*flights.columns)
 
 
-def holiday_distance(spark: SparkSession, source: str) -> DataFrame:
+def holiday_distance(spark: SparkSession, source: str, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
     """Find each flight date's distance to the nearest holiday, as the models measure it and in true days."""
-    return holiday_calendar(accepted(parse_flights(read_table(spark, source, FLIGHT_LINES))))
+    return holiday_calendar(accepted(parse_flights(read_table(spark, source, FLIGHT_LINES, numbered=False))), holidays)
 
 
 def flight_features(
-    spark: SparkSession, source: str, quarantine: str | None = None, origin: str = HUB, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    quarantine: str | None = None,
+    origin: str = HUB,
+    strict: bool = False,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Build the late-departure label and six features of every flight that left ``origin``.
 
@@ -80,30 +92,59 @@ def flight_features(
     checked = refuse_missing_delays(parse_flights(read_table(spark, source, FLIGHT_LINES)), origin)
     relevant = checked.where(F.col("reason").isNotNull() | (F.col("origin") == origin))
     flights = set_aside(relevant, output_path(spark, source, quarantine), strict)
-    return departure_features(departures(flights, origin))
+    return departure_features(departures(flights, origin), holidays=holidays)
 
 
-def standardize_flights(spark: SparkSession, source: str, origin: str = HUB, train_year: int = TRAIN_YEAR) -> DataFrame:
+def standardize_flights(
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
     """Scale two years' features to z-scores, with the mean and deviation of the first year only."""
-    examples = two_years(departure_features(read_departures(spark, source, origin)), train_year)
+    examples = two_years(departure_features(read_departures(spark, source, origin), holidays=holidays), train_year)
     train, _ = train_and_test(examples)
     scaling = Scaling.fit(train, FLIGHT_FEATURES)
     return scaling.standardize(examples.select("line_id", "split", "label", *FLIGHT_FEATURES))
 
 
+def delay_feature_drift(
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    train_year: int = TRAIN_YEAR,
+    test_year: int | None = None,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
+    """Measure how far each feature and the share of late departures move from the training year to another.
+
+    That is ``test_year``, by default the next.
+    """
+    features = departure_features(read_departures(spark, source, origin, numbered=False), holidays=holidays)
+    examples = checkpoint(split_by_period(features, "year", train_year, test_year or train_year + 1))
+    return feature_drift(examples, [*FLIGHT_FEATURES, "label"])
+
+
 def preview_departures(
-    spark: SparkSession, source: str, origin: str = HUB, year: int = TRAIN_YEAR, n: int = 5
+    spark: SparkSession,
+    source: str,
+    origin: str = HUB,
+    year: int = TRAIN_YEAR,
+    n: int = 5,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Show a year's first feature rows, as a repeatable look at a large input before training."""
     flights = read_departures(spark, source, origin).where(F.col("year") == year)
-    return departure_features(preview(flights, ["line_id"], n))
+    return departure_features(preview(flights, ["line_id"], n), holidays=holidays)
 
 
-def delay_rates(spark: SparkSession, source: str) -> DataFrame:
+def delay_rates(spark: SparkSession, source: str, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
     """Show for every airport how late departures vary with month, weekday, hour and nearness of a holiday."""
-    return delay_profile(read_departures(spark, source, origin=None))
+    return delay_profile(read_departures(spark, source, origin=None, numbered=False), holidays)
 
 
 def approx_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate typical and extreme departure delays per airport and year."""
-    return quantiles(read_departures(spark, source, origin=None), ["origin", "year"], "dep_delay", "n_flights")
+    flights = read_departures(spark, source, origin=None, numbered=False)
+    return quantiles(flights, ["origin", "year"], "dep_delay", "n_flights")

@@ -1,16 +1,21 @@
-"""One quarantine for the lines that the record loads refuse."""
+"""One quarantine for the lines that the record loads refuse, and loading them again after repair."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from winnowry.operators.facts import check_events, checked_facts
+from winnowry.operators.ordering import latest_rows
 from winnowry.sources import tables
 from winnowry.sources.delimited import parse_flights, parse_flowers, parse_lexicon, parse_passengers
-from winnowry.sources.parsing import refused
+from winnowry.sources.parsing import accepted, refused
 from winnowry.sources.sessions import parse_sessions
 from winnowry.sources.sinks import output_path, write_table
+from winnowry.workspace import materialize
 
-__all__ = ["quarantine_lines"]
+__all__ = ["quarantine_lines", "replay_quarantine"]
 
 _PARSERS = {
     tables.SESSION_LINES: parse_sessions,
@@ -21,12 +26,52 @@ _PARSERS = {
 }
 
 
+def _read(spark: SparkSession, source: str, table: tables.Table) -> DataFrame:
+    return tables.read_table(spark, tables.require_table(spark, source, table), table)
+
+
 def quarantine_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the refused session, flight, flower, passenger and word-list lines, partitioned by their table."""
 
     def refused_lines(table: tables.Table) -> DataFrame:
-        lines = tables.read_table(spark, tables.require_table(spark, source, table), table)
-        return refused(_PARSERS[table](lines)).selectExpr(f"'{table.name}' AS source", "line_id", "line", "reason")
+        lines = refused(_PARSERS[table](_read(spark, source, table)))
+        return lines.selectExpr(f"'{table.name}' AS source", "line_id", "line", "reason")
 
     lines = reduce(DataFrame.unionByName, map(refused_lines, _PARSERS))
     return write_table(lines, output_path(spark, source, output), partition_by=["source"])
+
+
+def replay_quarantine(
+    spark: SparkSession, source: str, output: str | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Load every refused line again as its latest repair has it, and show which are now accepted.
+
+    ``output`` gets each table's recovered rows under ``recovered``, and the lines that are still bad or have no
+    repair under ``quarantine``. Both are replaced whole, so replaying again doubles nothing.
+    """
+    output = output_path(spark, source, output)
+    parsers = {tables.EVENT_LOG: lambda lines: checked_facts(check_events(lines, time_formats)), **_PARSERS}
+
+    def replay(table: tables.Table) -> DataFrame:
+        bad = refused(parsers[table](_read(spark, source, table))).toDF("line_id", "old_reason", "old_line")
+        repairs = latest_rows(_read(spark, source, tables.REPAIRS[table]), ["line_id"], ["repair_id"])
+        lines = materialize(bad.join(repairs, "line_id", "left"))
+        checked = materialize(parsers[table](lines.where("repair_id IS NOT NULL").select("line_id", "line")))
+        write_table(accepted(checked), f"{output}/recovered/{table.name}")
+        outcomes = checked.groupBy("line_id").agg(F.expr("count_if(reason IS NULL) AS n"), F.expr("max(reason) AS reason"))
+        return lines.join(outcomes, "line_id", "left").selectExpr(
+            f"'{table.name}' AS source",
+            "line_id",
+            "repair_id",
+            """CASE
+                WHEN repair_id IS NULL THEN 'unrepaired' WHEN n > 0 THEN 'accepted' WHEN n = 0 THEN 'refused' ELSE 'skipped'
+            END AS status""",
+            "coalesce(n, 0) AS n_loaded",
+            "nvl2(repair_id, line, old_line) AS line",
+            "nvl2(repair_id, reason, old_reason) AS reason",
+        )
+
+    report = materialize(reduce(DataFrame.unionByName, map(replay, parsers)))
+    remaining = report.where("reason IS NOT NULL").select("source", "line_id", "line", "reason")
+    write_table(remaining, f"{output}/quarantine", partition_by=["source"])
+    return report

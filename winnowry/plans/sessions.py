@@ -1,5 +1,6 @@
 """Jobs that fold the event log into viewing sessions, and report on what happens in them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from winnowry.operators import behaviour, sessions
 from winnowry.operators.facts import check_events, checked_facts, log_facts
 from winnowry.operators.session_store import SessionStore, compare_states
 from winnowry.operators.timeline import SEGMENT_KEY, build_timeline
-from winnowry.sources.parsing import accepted
-from winnowry.sources.sessions import parse_sessions, write_sessions
+from winnowry.sources.commit_table import NO_COMMIT
+from winnowry.sources.sessions import write_sessions
 from winnowry.sources.sinks import output_path, quarantine_beside, set_aside, write_lines
 from winnowry.sources.tables import EVENT_LOG, read_table
-from winnowry.workspace import checkpoint, materialize
+from winnowry.workspace import materialize
 
 __all__ = [
     "action_transitions",
@@ -31,91 +32,107 @@ __all__ = [
 SECOND_DELIVERY_FROM = datetime(2021, 3, 8, tzinfo=UTC)
 
 
-def _facts(spark: SparkSession, source: str) -> DataFrame:
-    return log_facts(read_table(spark, source, EVENT_LOG))
+def _facts(spark: SparkSession, source: str, time_formats: Sequence[str]) -> DataFrame:
+    return log_facts(read_table(spark, source, EVENT_LOG), time_formats=time_formats)
 
 
-def _records(spark: SparkSession, source: str, quarantine: str, strict: bool) -> DataFrame:
-    checked = checked_facts(check_events(read_table(spark, source, EVENT_LOG)))
+def _records(spark: SparkSession, source: str, quarantine: str, strict: bool, time_formats: Sequence[str]) -> DataFrame:
+    checked = checked_facts(check_events(read_table(spark, source, EVENT_LOG), time_formats))
     facts = set_aside(checked, quarantine, strict, store=materialize)
     return sessions.session_records(build_timeline(facts, stored=True))
 
 
-def sessionize(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def sessionize(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Fold the event log into one full record per viewing session, and store the records as JSON lines.
 
     Rejected lines go to a quarantine beside ``output``.
     """
     output = output_path(spark, source, output)
-    records = checkpoint(_records(spark, source, quarantine_beside(output), strict))
+    records = _records(spark, source, quarantine_beside(spark, source, output), strict, time_formats)
     write_sessions(records, output)
     return records
 
 
-def log_to_summaries(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the whole chain from the event log, through stored session JSON, to one summary line per session.
+def log_to_summaries(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Run the whole chain from the event log to stored session JSON and one summary line per session.
 
     ``output`` gets the folders ``sessions``, ``summaries`` and ``quarantine``. Each is replaced whole, so a
     stopped run is completed by running it again.
     """
     output = output_path(spark, source, output)
-    write_sessions(_records(spark, source, f"{output}/quarantine", strict), f"{output}/sessions")
-    stored = accepted(parse_sessions(spark.read.text(f"{output}/sessions").toDF("line")))
+    records = _records(spark, source, f"{output}/quarantine", strict, time_formats)
+    write_sessions(records, f"{output}/sessions")
     columns = ["user_id", "session_id", "start_ts", "end_ts", "kid", "items", "summary"]
-    summaries = checkpoint(sessions.with_summary(stored).select(*columns))
+    summaries = sessions.with_summary(records).select(*columns)
     write_lines(summaries, "summary", f"{output}/summaries")
     return summaries
 
 
-def session_runs(spark: SparkSession, source: str) -> DataFrame:
+def session_runs(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Cut each user's facts into runs, starting a new one whenever the session id changes."""
-    return sessions.session_runs(_facts(spark, source))
+    return sessions.session_runs(_facts(spark, source, time_formats))
 
 
-def session_segments(spark: SparkSession, source: str) -> DataFrame:
+def session_segments(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Split runs at parental-control changes, and decide whether a child or an adult watched each piece."""
-    return sessions.session_segments(_facts(spark, source))
+    return sessions.session_segments(_facts(spark, source, time_formats))
 
 
-def session_snapshots(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def session_snapshots(
+    spark: SparkSession, source: str, output: str | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Store a session's state after every fact as JSON lines, for replay and point-in-time features."""
     output = output_path(spark, source, output)
-    snapshots = checkpoint(sessions.session_snapshots(build_timeline(_facts(spark, source))))
+    snapshots = materialize(sessions.session_snapshots(build_timeline(_facts(spark, source, time_formats))))
     write_sessions(snapshots, output)
     return snapshots
 
 
 def merge_late_sessions(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: datetime = SECOND_DELIVERY_FROM
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: datetime = SECOND_DELIVERY_FROM,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Store the sessions of the lines received before ``cutoff``, merge in the rest, and show what changed.
 
-    Running it again on the same ``output`` completes a stopped merge, or else reports no change.
+    Running it again on the same ``output`` merges the lines added since, and completes a stopped merge.
     """
     store = SessionStore(spark, output_path(spark, source, output))
     lines = read_table(spark, source, EVENT_LOG)
     is_early = (F.col("received_at") < F.lit(cutoff)).eqNullSafe(True)
-    store.merge(0, log_facts(lines.where(is_early)))
+
+    def deliver(delivery: DataFrame) -> None:
+        store.merge(store.history.last_commit() + 1, log_facts(store.unseen(delivery), time_formats=time_formats))
+
+    if store.history.last_commit() == NO_COMMIT:
+        deliver(lines.where(is_early))
+        lines = lines.where(~is_early)
     before = store.read()
-    store.merge(1, log_facts(lines.where(~is_early)))
+    deliver(lines)
     return compare_states(before.drop("items"), store.read().drop("items"), SEGMENT_KEY)
 
 
-def daily_session_report(spark: SparkSession, source: str) -> DataFrame:
+def daily_session_report(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Report sessions, viewers, time spent and titles engaged with, per day and audience."""
-    return behaviour.daily_sessions(_facts(spark, source))
+    return behaviour.daily_sessions(_facts(spark, source, time_formats))
 
 
-def top_titles_daily(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
+def top_titles_daily(spark: SparkSession, source: str, n: int = 10, time_formats: Sequence[str] = ()) -> DataFrame:
     """Rank each day's most watched titles for child, adult and unknown audiences."""
-    return behaviour.daily_top_titles(_facts(spark, source), n)
+    return behaviour.daily_top_titles(_facts(spark, source, time_formats), n)
 
 
-def impression_conversion(spark: SparkSession, source: str) -> DataFrame:
+def impression_conversion(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Measure how often a title shown in each list and place is played later in the same session."""
-    return behaviour.slot_conversion(_facts(spark, source))
+    return behaviour.slot_conversion(_facts(spark, source, time_formats))
 
 
-def action_transitions(spark: SparkSession, source: str) -> DataFrame:
+def action_transitions(spark: SparkSession, source: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Show what viewers do next after each type of event, how often and how soon."""
-    return behaviour.type_transitions(check_events(read_table(spark, source, EVENT_LOG)))
+    return behaviour.type_transitions(check_events(read_table(spark, source, EVENT_LOG), time_formats))

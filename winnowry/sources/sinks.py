@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winnowry import filesystem
 from winnowry.sources.parsing import accepted, refused, without_accepted_text
-from winnowry.sources.tables import TABLES, find_table
+from winnowry.sources.tables import TABLES, find_table, is_socket
 from winnowry.workspace import cached, checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -19,21 +19,22 @@ class RefusedLinesError(ValueError):
 
 
 def output_path(spark: SparkSession, source: str, output: str | None) -> str:
-    """The caller's output path, or a scratch path. It must not hold the input, which writing would replace."""
+    """The caller's output path, or a scratch path. It must neither hold an input nor lie inside one."""
     if output is None:
         return scratch_path(spark)
-    inputs = [source]
-    if filesystem.is_within(spark, output, source):
-        inputs += filter(None, (find_table(spark, source, table) for table in TABLES))
-    for path in inputs:
-        if filesystem.is_within(spark, path, output):
-            raise ValueError(f"The output path {output} holds the input {path}")
+    if not is_socket(source):
+        tables = [path for table in TABLES if (path := find_table(spark, source, table))]
+        for path in tables or [source, *filesystem.glob(spark, source)]:
+            if filesystem.is_within(spark, path, output):
+                raise ValueError(f"The output path {output} holds the input {path}")
+            if filesystem.is_within(spark, output, path):
+                raise ValueError(f"The output path {output} lies inside the input {path}")
     return output.rstrip("/")
 
 
-def quarantine_beside(output: str) -> str:
-    """The folder for the lines that were refused on the way to ``output``."""
-    return f"{output}-quarantine"
+def quarantine_beside(spark: SparkSession, source: str, output: str) -> str:
+    """The folder for the lines that were refused on the way to ``output``, checked like any output path."""
+    return output_path(spark, source, f"{output}-quarantine")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

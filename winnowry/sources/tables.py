@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winnowry import filesystem
-from winnowry.workspace import materialize, task_count
+from winnowry.operators.joins import lookup
+from winnowry.operators.ordering import total_before
+from winnowry.workspace import checkpoint, materialize, task_count
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 MAX_BATCH_BYTES_SETTING = "spark.winnowry.maxBatchBytes"
@@ -43,6 +45,12 @@ LEXICON_EXTRAS = Table("lexicon_extras", "bucket STRING, term STRING", None)
 MESSAGES = Table("messages", "message_id BIGINT, arrived_at TIMESTAMP, text STRING", "message_id")
 PREDICTION_LOG = Table("prediction_log", "case_id BIGINT, model STRING, prediction DOUBLE, label DOUBLE", None)
 
+# For each table of lines, that of the corrections handed in for single lines of it.
+REPAIRS = {
+    table: Table(f"{table.name.partition('_')[0]}_repairs", "repair_id BIGINT, line_id BIGINT, line STRING", None)
+    for table in (EVENT_LOG, SESSION_LINES, FLIGHT_LINES, FLOWER_LINES, PASSENGER_LINES, LEXICON_LINES)
+}
+
 TABLES = (
     EVENT_LOG,
     SESSION_LINES,
@@ -53,9 +61,14 @@ TABLES = (
     LEXICON_EXTRAS,
     MESSAGES,
     PREDICTION_LOG,
+    *REPAIRS.values(),
 )
 
 
+def is_socket(source: str) -> bool:
+    return source.startswith("tcp://")
+
+
 def find_table(spark: SparkSession, folder: str, table: Table) -> str | None:
     """The path of ``NAME.parquet`` or ``NAME`` in a data folder, if either is there."""
     candidates = (f"{folder.rstrip('/')}/{table.name}{suffix}" for suffix in (".parquet", ""))
@@ -70,54 +83,65 @@ def require_table(spark: SparkSession, folder: str, table: Table) -> str:
     return path
 
 
-def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, source: str, table: Table, numbered: bool = True) -> DataFrame:
     """Read a table from a data folder, or from ``source`` itself: a file, a folder or a glob.
 
-    Besides Parquet, tables of raw lines may be plain text files and the others tab-separated files.
+    Besides Parquet, tables of raw lines may be plain text files and the others tab-separated files. A job that
+    does not use ``line_id`` passes ``numbered=False``, which spares text the copy that numbering takes.
     """
     path = _locate(spark, source, table)
     if _is_parquet(spark, path):
         rows = spark.read.schema(table.schema).parquet(path)
-    elif table.holds_lines:
+    elif table.holds_lines and numbered:
         rows = read_lines(spark, path)
+    elif table.holds_lines:
+        return spark.read.text(path, recursiveFileLookup=True).selectExpr("bigint(NULL) AS line_id", "value AS line")
     else:
         rows = spark.read.csv(path, table.schema, sep="\t", quote="", mode="FAILFAST")
     return _spread(rows, table, path)
 
 
 def stream_table(spark: SparkSession, source: str, table: Table, spread: bool = True) -> DataFrame:
-    """Read a Parquet table as a stream; files added to its folder arrive in later batches.
+    """Read a table as a stream; files added to its folder arrive in later batches.
+
+    Text files give ``file, block, line``, for ``number_lines``. A folder that is still empty counts as text
+    unless its name ends in ``.parquet``.
 
     A small table is ``spread`` over the cores, which is not worth it for a job that does not parse the text.
     """
     path = _locate(spark, source, table)
     batch_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark)
-    reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NO_AGE_LIMIT)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NO_AGE_LIMIT)
     # The file source refuses the path of a single file, but takes a glob that matches only that file.
     parent, slash, name = path.rpartition("/")
     is_file = filesystem.any_data_file(spark, path) == name
-    rows = reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else path)
+    pattern = f"{parent}{slash}{{{name}}}" if is_file else path
+    if not _is_parquet(spark, path):
+        return _placed_lines(reader.text(pattern))
+    rows = reader.schema(table.schema).parquet(pattern)
     return _spread(rows, table, path) if spread else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_id, line``, numbered from 1 through the files in the order of their paths.
+    """Read text files as ``line_id, line``, numbered from 1 through the files in the order of their paths."""
+    return number_lines(_placed_lines(spark.read.text(path, recursiveFileLookup=True)))
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Number ``file, block, line`` rows as they come from a scan.
 
     The numbers do not depend on how Spark splits the files, so they can break ties and seed random splits.
     """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS counter",
-            "value AS line",
-        )
-    )
-    # One row per input split. Spark already holds the list of splits in one process to schedule the scan.
-    splits = lines.groupBy("file", "block").agg(F.count("*").alias("n_lines"), F.max("counter").alias("last"))
-    lines_so_far = F.sum("n_lines").over(Window.orderBy("file", "block"))
-    offsets = splits.select("file", "block", (lines_so_far - F.col("last")).alias("offset"))
-    return lines.join(F.broadcast(offsets), ["file", "block"]).selectExpr("counter + offset AS line_id", "line")
+    lines = materialize(placed.withColumn("counter", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file", "block").agg(F.count("*").alias("n_lines"), F.min("counter").alias("first"))
+    splits = total_before(checkpoint(splits), [], ["file", "block"], lines_before="n_lines")
+    offsets = checkpoint(splits.selectExpr("file", "block", "lines_before + 1 - first AS offset"))
+    numbered = lookup(lines, offsets, ["file", "block"], salt_by=["counter"])
+    return numbered.selectExpr("counter + offset AS line_id", "line")
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line")
 
 
 def _locate(spark: SparkSession, source: str, table: Table) -> str:

@@ -3,7 +3,10 @@
 No line is dropped for being late, and batch boundaries have no bearing on the stored tables.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from winnowry.operators.facts import EVENT_ORDER, FACT_SCHEMA, check_events, event_facts, log_facts
 from winnowry.operators.ordering import latest_rows
@@ -11,13 +14,27 @@ from winnowry.operators.session_store import SessionStore
 from winnowry.sources.commit_table import AppendTable, MergeTable
 from winnowry.sources.parsing import REFUSED_SCHEMA, refused, without_accepted_text
 from winnowry.sources.sinks import output_path
-from winnowry.sources.tables import EVENT_LOG, stream_table
+from winnowry.sources.tables import EVENT_LOG, number_lines, stream_table
 from winnowry.streaming.runner import start_batches
-from winnowry.workspace import cached
+from winnowry.workspace import cached, short_lived_results
 
 __all__ = ["stream_clean_events", "stream_playback_positions", "stream_sessionize"]
 
 _POSITION_SCHEMA = "user_id STRING, item STRING, marker STRING, ts BIGINT, session_id STRING, line_id BIGINT"
+_LINE_IDS_PER_BATCH = 1 << 36
+
+
+def _follow_log(
+    spark: SparkSession, source: str, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
+) -> None:
+    """Hand each batch of ``line_id, line`` on. Lines of text files are numbered in the order of their arrival."""
+
+    def handle_text(placed: DataFrame, number: int) -> None:
+        with short_lived_results(spark):
+            handle(number_lines(placed).withColumn("line_id", F.col("line_id") + number * _LINE_IDS_PER_BATCH), number)
+
+    lines = stream_table(spark, source, EVENT_LOG).drop("server", "received_at")
+    start_batches(lines, handle if "line_id" in lines.columns else handle_text, output, interval).awaitTermination()
 
 
 def fact_table(spark: SparkSession, output: str) -> AppendTable:
@@ -31,34 +48,40 @@ def quarantine_table(spark: SparkSession, output: str) -> AppendTable:
 
 
 def stream_clean_events(
-    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the log continuously, appending facts and rejected lines to two tables, each exactly once."""
     output = output_path(spark, source, output)
     facts, quarantine = fact_table(spark, output), quarantine_table(spark, output)
 
     def append(lines: DataFrame, number: int) -> None:
-        with cached(without_accepted_text(check_events(lines))) as events:
+        with cached(without_accepted_text(check_events(lines, time_formats))) as events:
             quarantine.commit(number, refused(events))
             facts.commit(number, event_facts(events))
 
-    lines = stream_table(spark, source, EVENT_LOG).select("line_id", "line")
-    start_batches(lines, append, output, interval).awaitTermination()
+    _follow_log(spark, source, append, output, interval)
     return facts.read()
 
 
 def stream_sessionize(
-    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Keep every session's time span, child flag and engaged titles current as events arrive in any order."""
     output = output_path(spark, source, output)
     store = SessionStore(spark, output)
 
     def merge(lines: DataFrame, number: int) -> None:
-        store.merge(number, log_facts(lines))
+        store.merge(number, log_facts(lines, time_formats=time_formats))
 
-    lines = stream_table(spark, source, EVENT_LOG).select("line_id", "line")
-    start_batches(lines, merge, output, interval).awaitTermination()
+    _follow_log(spark, source, merge, output, interval)
     return store.read()
 
 
@@ -67,16 +90,19 @@ def _latest_positions(plays: DataFrame) -> DataFrame:
 
 
 def stream_playback_positions(
-    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert each viewer's latest playback position per title, so that viewing can resume."""
     output = output_path(spark, source, output)
     positions = MergeTable(spark, f"{output}/positions", _POSITION_SCHEMA, _latest_positions)
 
     def upsert(lines: DataFrame, number: int) -> None:
-        plays = log_facts(lines, ["played"]).select("user_id", "item", "marker", *EVENT_ORDER)
+        plays = log_facts(lines, ["played"], time_formats).select("user_id", "item", "marker", *EVENT_ORDER)
         positions.commit(number, _latest_positions(plays))
 
-    lines = stream_table(spark, source, EVENT_LOG).select("line_id", "line")
-    start_batches(lines, upsert, output, interval).awaitTermination()
+    _follow_log(spark, source, upsert, output, interval)
     return positions.read().drop("line_id")

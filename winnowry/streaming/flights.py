@@ -1,12 +1,15 @@
 """Scoring flight records as they stream in."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry import filesystem
 from winnowry.functions.algebra import sigmoid
 from winnowry.models.binary import BinaryModels
-from winnowry.operators.flights import FLIGHT_FEATURES, HUB, departure_features, departures_in_lines
+from winnowry.operators.flights import FLIGHT_FEATURES, HOLIDAYS, HUB, departure_features, departures_in_lines
 from winnowry.plans.flights import TRAIN_YEAR
 from winnowry.sources.sinks import output_path
 from winnowry.sources.tables import FLIGHT_LINES, read_table, stream_table
@@ -25,6 +28,7 @@ def stream_score_departures(
     interval: str | None = None,
     origin: str = HUB,
     train_year: int = TRAIN_YEAR,
+    holidays: Sequence[date] = HOLIDAYS,
 ) -> DataFrame:
     """Train a logistic delay model on one year, then store a score for each departure of the next as it arrives.
 
@@ -34,7 +38,7 @@ def stream_score_departures(
     model_path = f"{output}/model"
 
     def features(lines: DataFrame, year: int) -> DataFrame:
-        return departure_features(departures_in_lines(lines, origin).where(F.col("year") == year))
+        return departure_features(departures_in_lines(lines, origin).where(F.col("year") == year), holidays=holidays)
 
     if filesystem.exists(spark, checkpoint_path(output)):
         models = BinaryModels.load(spark, model_path)

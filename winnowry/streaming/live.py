@@ -1,15 +1,23 @@
 """A named table that holds the last few seconds of a stream, for ad hoc SQL while the stream runs."""
 
+import threading
+import time
+from collections.abc import Callable
+from typing import NamedTuple
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from winnowry.operators.ordering import preview
 from winnowry.sources.commit_table import MergeTable
+from winnowry.sources.tables import MESSAGES, is_socket, stream_table
 from winnowry.streaming.runner import start_batches
 from winnowry.streaming.windows import ARRIVAL_ORDER, MESSAGE_SCHEMA, WINDOW_SECONDS, stamp
 
 LIVE_COLUMNS = ["message_id", "created_at", "text"]
+LIVE_INTERVAL = "1 second"
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -22,6 +30,78 @@ def stamp_on_arrival(lines: DataFrame) -> DataFrame:
     return stamp(lines.selectExpr("bigint(NULL) AS message_id", "current_timestamp() AS arrived_at", "text"))
 
 
+class Feed(NamedTuple):
+    """A stream of stamped messages. With ``wall_clock`` they are stamped on arrival, and age as real time passes."""
+
+    messages: DataFrame
+    wall_clock: bool
+    endless: bool = False
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: str, restamp: bool = False) -> "Feed":
+        """Read ``tcp://host:port``, a folder of text files, or a Parquet capture.
+
+        A capture keeps its own times unless ``restamp`` is set.
+        """
+        if is_socket(source):
+            address = urlsplit(source)
+            return cls(stamp_on_arrival(socket_lines(spark, address.hostname, address.port)), True, endless=True)
+        rows = stream_table(spark, source, MESSAGES, spread=False)
+        if restamp or "line" in rows.columns:
+            return cls(stamp_on_arrival(rows.withColumnRenamed("line", "text")), True)
+        return cls(stamp(rows), False)
+
+    def follow(
+        self,
+        store: Callable[[DataFrame, int], None],
+        output: str,
+        interval: str | None = None,
+        listen_seconds: float | None = None,
+        report: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Pass every batch to ``store``, for ``listen_seconds`` or until stopped.
+
+        ``report`` is called after each batch, and under the wall clock also each second. Given neither an interval
+        nor a time to listen, files are read as far as they go, without reports.
+        """
+        if not (interval or listen_seconds or self.endless):
+            start_batches(self.messages, store, output).awaitTermination()
+            return
+        one_at_a_time = threading.Lock()
+
+        def store_and_report(batch: DataFrame, number: int) -> None:
+            with one_at_a_time:
+                store(batch, number)
+                report()
+
+        query = start_batches(self.messages, store_and_report, output, interval or LIVE_INTERVAL)
+        deadline = time.monotonic() + (listen_seconds or float("inf"))
+        try:
+            while not query.awaitTermination(1) and time.monotonic() < deadline:
+                if self.wall_clock:
+                    with one_at_a_time:
+                        report()
+        finally:
+            query.stop()
+            # A batch that had begun goes on in its own thread.
+            with one_at_a_time:
+                pass
+
+
+def printing_changes(answer: Callable[[], DataFrame], n_rows: int = 20) -> Callable[[], None]:
+    """A report that prints the first rows of an answer whenever they differ from those printed last."""
+    shown = []
+
+    def report() -> None:
+        rows = answer().take(n_rows)
+        if rows != shown:
+            shown[:] = rows
+            lines = ["\t".join(map(str, row)) for row in rows] or ["(no rows)"]
+            print(f"-- {time.strftime('%H:%M:%S')}", *lines, sep="\n", flush=True)
+
+    return report
+
+
 class LiveTable:
     """Publishes the newest ``seconds`` of stamped messages as the temporary view ``name`` after every batch.
 
@@ -56,7 +136,7 @@ class LiveTable:
 
     def search(self, pattern: str = "%error%", n: int = 10) -> DataFrame:
         """The first ``n`` live messages whose text is ``LIKE`` the pattern. Case matters."""
-        return preview(self._live.where(F.col("text").like(pattern)), ARRIVAL_ORDER, n).select(*LIVE_COLUMNS)
+        return preview(self._live.where(F.col("text").like(pattern)), [*ARRIVAL_ORDER, "text"], n).select(*LIVE_COLUMNS)
 
     def _newest(self, messages: DataFrame) -> DataFrame:
         now = messages.agg(F.max("created_at")).first()[0]

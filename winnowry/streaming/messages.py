@@ -1,6 +1,8 @@
-"""Jobs on a stream of text messages."""
+"""Jobs on a stream of text messages: a Parquet capture, a growing folder of text files, or ``tcp://host:port``.
 
-from urllib.parse import urlsplit
+Bare lines are stamped on arrival and age by the wall clock. A job that is given an ``interval`` or
+``listen_seconds``, or reads a socket, runs live and prints its answer whenever that changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,15 @@ from winnowry.operators.lexicon import BALANCE, BUCKET_COUNTS
 from winnowry.plans.sentiment import lexicon_matcher
 from winnowry.sources.sinks import output_path
 from winnowry.sources.tables import MESSAGES, require_table, stream_table
-from winnowry.streaming.live import LIVE_COLUMNS, LiveTable, socket_lines, stamp_on_arrival
+from winnowry.streaming.alerts import ErrorAlerts
+from winnowry.streaming.live import LIVE_COLUMNS, LIVE_INTERVAL, Feed, LiveTable, printing_changes
 from winnowry.streaming.runner import append_to_table, start_batches
-from winnowry.streaming.windows import WINDOW_SECONDS, WindowPreviews, WindowTotals, in_windows, stamp
+from winnowry.streaming.windows import IS_ERROR, WINDOW_SECONDS, WindowPreviews, WindowTotals, in_windows, stamp
 from winnowry.workspace import checkpoint, scratch_path
 
 __all__ = [
     "monitor_errors",
+    "stream_error_alerts",
     "stream_error_counts",
     "stream_ingest_messages",
     "stream_latest_view",
@@ -25,24 +29,13 @@ __all__ = [
     "stream_socket_messages",
 ]
 
-SOCKET_INTERVAL = "1 second"
-
-
-def _messages(spark: SparkSession, source: str) -> DataFrame:
-    return stamp(stream_table(spark, source, MESSAGES, spread=False))
-
-
-def _follow(spark: SparkSession, source: str, output: str | None, interval: str | None) -> LiveTable:
-    table = LiveTable(spark, output_path(spark, source, output))
-    table.start(_messages(spark, source), interval).awaitTermination()
-    return table
-
 
 def stream_ingest_messages(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Stamp each message with its arrival second and append it to a lasting table, exactly once."""
-    stamped = _messages(spark, source).select(*LIVE_COLUMNS)
+    feed = Feed.open(spark, source)
+    stamped, interval = feed.messages.select(*LIVE_COLUMNS), interval or (LIVE_INTERVAL if feed.endless else None)
     return append_to_table(stamped, output_path(spark, source, output), "messages", interval)
 
 
@@ -63,9 +56,14 @@ def stream_latest_view(
     output: str | None = None,
     interval: str | None = None,
     sql: str = "SELECT * FROM message",
+    listen_seconds: float | None = None,
+    seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Keep the last ten seconds of the stream as the table ``message``, and answer ``sql`` on it."""
-    return _follow(spark, source, output, interval).sql(sql)
+    feed, output = Feed.open(spark, source), output_path(spark, source, output)
+    table = LiveTable(spark, output, seconds=seconds, wall_clock=feed.wall_clock)
+    feed.follow(table.add, output, interval, listen_seconds, printing_changes(lambda: table.sql(sql)))
+    return table.sql(sql)
 
 
 def monitor_errors(
@@ -75,28 +73,33 @@ def monitor_errors(
     interval: str | None = None,
     pattern: str = "%error%",
     n: int = 10,
+    listen_seconds: float | None = None,
+    seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Keep the last ten seconds of the stream as the table ``message``, and show its first errors."""
-    return _follow(spark, source, output, interval).search(pattern, n)
+    feed, output = Feed.open(spark, source), output_path(spark, source, output)
+    table = LiveTable(spark, output, seconds=seconds, wall_clock=feed.wall_clock)
+    feed.follow(table.add, output, interval, listen_seconds, printing_changes(lambda: table.search(pattern, n), n))
+    return table.search(pattern, n)
 
 
-def stream_socket_messages(spark: SparkSession, source: str, listen_seconds: int = 60) -> DataFrame:
-    """Stamp bare text lines with the wall clock as they arrive, and feed the live table ``message``.
+def stream_socket_messages(spark: SparkSession, source: str, listen_seconds: float | None = None) -> DataFrame:
+    """Stamp bare text lines with the wall clock in one-second batches, and feed the live table ``message``.
 
-    A ``source`` of ``tcp://host:port`` is read in one-second batches for ``listen_seconds``. Any other is a
-    capture of messages, whose texts are replayed down the same path. Returns the table as it is at the end.
+    A socket is read for ``listen_seconds`` or until stopped. The texts of a capture take the same path, and
+    without ``listen_seconds`` the job ends when they are read. Returns the last ten seconds as they are then.
     """
-    address = urlsplit(source)
-    is_socket = address.scheme == "tcp"
-    table = LiveTable(spark, scratch_path(spark), wall_clock=is_socket)
-    if is_socket:
-        query = table.start(stamp_on_arrival(socket_lines(spark, address.hostname, address.port)), SOCKET_INTERVAL)
+    feed, output = Feed.open(spark, source, restamp=True), scratch_path(spark)
+    table = LiveTable(spark, output, wall_clock=True)
+    if feed.endless or listen_seconds:
+        count = printing_changes(lambda: table.sql("SELECT count(*) || ' live messages' FROM message"))
+        feed.follow(table.add, output, LIVE_INTERVAL, listen_seconds, count)
     else:
-        query = table.start(stamp_on_arrival(stream_table(spark, source, MESSAGES, spread=False)))
-    try:
-        query.awaitTermination(listen_seconds if is_socket else None)
-    finally:
-        query.stop()
+        query = table.start(feed.messages, LIVE_INTERVAL)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return checkpoint(table.sql("SELECT created_at, text FROM message"))
 
 
@@ -107,6 +110,7 @@ def stream_preview(
     interval: str | None = None,
     n: int = 10,
     quiet: bool = False,
+    listen_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the first lines of each sliding window up to date, so that an operator can watch the stream.
 
@@ -122,23 +126,51 @@ def stream_preview(
         if not quiet:
             previews.current().orderBy("position").show(n, truncate=80)
 
-    start_batches(_messages(spark, source), emit, output, interval).awaitTermination()
+    Feed.open(spark, source).follow(emit, output, interval, listen_seconds)
     return previews.read()
 
 
 def stream_error_counts(
-    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    listen_seconds: float | None = None,
 ) -> DataFrame:
     """Track the number and share of messages that hold ``error``, in every sliding ten-second window."""
     output = output_path(spark, source, output)
     totals = WindowTotals(spark, f"{output}/counts", ["n_messages", "n_errors"])
-    counted = _messages(spark, source).selectExpr(
-        "created_at", "1 AS n_messages", "int(contains(text, 'error') IS TRUE) AS n_errors"
-    )
-    start_batches(counted, totals.add, output, interval).awaitTermination()
+
+    def count(batch: DataFrame, number: int) -> None:
+        totals.add(batch.selectExpr("created_at", "1 AS n_messages", f"int({IS_ERROR}) AS n_errors"), number)
+
+    Feed.open(spark, source).follow(count, output, interval, listen_seconds)
     return totals.read().withColumn("error_share", F.expr("n_errors / n_messages"))
 
 
+def stream_error_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    listen_seconds: float | None = None,
+    min_errors: int = 3,
+    one_in: int = 5,
+) -> DataFrame:
+    """Raise an alert while errors surge in the last ten seconds of the stream, and clear it when they subside."""
+    feed, output = Feed.open(spark, source), output_path(spark, source, output)
+    alerts = ErrorAlerts(spark, output, min_errors, one_in, feed.wall_clock)
+
+    def latest_alerts() -> DataFrame:
+        if feed.wall_clock:
+            alerts.refresh()
+        line = "concat('alert raised at ', raised_at, coalesce(', cleared at ' || cleared_at, ''))"
+        return alerts.read().orderBy(F.desc("raised_at")).selectExpr(line)
+
+    feed.follow(alerts.add, output, interval, listen_seconds, printing_changes(latest_alerts))
+    return alerts.read()
+
+
 def stream_sentiment(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:

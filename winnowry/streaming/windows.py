@@ -15,6 +15,7 @@ from winnowry.sources.commit_table import MergeTable
 
 WINDOW_SECONDS = 10
 MESSAGE_SCHEMA = "message_id BIGINT, arrived_at TIMESTAMP, created_at BIGINT, text STRING"
+IS_ERROR = "contains(text, 'error') IS TRUE"
 ARRIVAL_ORDER = ["arrived_at", "message_id"]
 
 
