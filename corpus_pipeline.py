@@ -14,7 +14,7 @@ from winnowry.llm.passages import drop_repeated_passages
 from winnowry.llm.quality_rules import drop_low_quality
 from winnowry.llm.simhash import SimHash, drop_near_duplicates
 from winnowry.llm.tokenizer import Tokenizer
-from winnowry.workspace import materialize
+from winnowry.workspace import scratch_path, short_lived_results
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, storing each result as Parquet in the shared scratch folder."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = scratch_path(spark)
+        with short_lived_results(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
