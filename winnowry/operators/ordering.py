@@ -17,6 +17,8 @@ from winnowry.workspace import checkpoint, task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.winnowry.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
+# A running total hands only a sum from slice to slice, so much smaller slices pay off.
+_MIN_SLICE_ROWS_FOR_TOTALS = 1_000
 
 # Bounds the sample, the cuts and the slice summaries, which is why the last two can be broadcast.
 MAX_SLICES = 65_536
@@ -59,10 +61,12 @@ def running(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], default_min_rows: int = DEFAULT_MIN_SLICE_ROWS
+) -> SlicedGroups:
     """Cut the groups that would outweigh a task. ``rows`` is read several times, so store it first."""
     spark, keys, order, n_rows = rows.sparkSession, list(keys), list(order), rows.count()
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(default_min_rows)))
     slice_rows = max(min_rows, math.ceil(n_rows / min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))))
     # Set here, since adaptive execution goes by compressed bytes and would put slices of copies together again.
     n_tasks = min(task_count(spark), 2 + 2 * n_rows // min_rows)
@@ -113,7 +117,7 @@ def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **a
 
     Without ``keys`` all rows form one group, which is sorted range by range. ``rows`` should be stored.
     """
-    groups = slice_groups(rows.withColumn("_whole", F.lit(0)), keys or ["_whole"], order)
+    groups = slice_groups(rows.withColumn("_whole", F.lit(0)), keys or ["_whole"], order, _MIN_SLICE_ROWS_FOR_TOTALS)
     sums = {name: F.sum(amount).over(running(groups.within_slice)) - F.col(amount) for name, amount in amounts.items()}
     summed = groups.rows.withColumns(sums)
     if groups.cut_rows is not None:
