@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
 from winnowry.operators.joins import fits_broadcast, lookup
-from winnowry.operators.ordering import latest_rows, number_rows, slice_groups, top_rows, with_previous
+from winnowry.operators.ordering import latest_rows, number_rows, slice_groups, top_rows, total_before, with_previous
 
 
 def skewed(spark, n_rows):
@@ -54,3 +54,10 @@ def test_a_salted_lookup_equals_the_plain_join(spark, no_broadcast, how):
     salted = lookup(rows, table, ["key"], how)
     assert "_salt" in executed_plan(salted)
     assert_same_rows(salted, rows_of(rows.join(table, "key", how)))
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_totals_before_equal_a_window(spark, tiny_slices, keys):
+    rows = spark.range(400).selectExpr("id", "IF(id % 3 = 0, 0, id % 7) AS key", "id % 11 AS amount")
+    expected = rows.withColumn("total", F.sum("amount").over(Window.partitionBy(*keys).orderBy("id")) - rows.amount)
+    assert sorted(total_before(rows, keys, ["id"], total="amount").collect()) == sorted(expected.collect())

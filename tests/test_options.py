@@ -24,7 +24,8 @@ def test_delays_are_learned_on_another_year_with_its_own_holidays(spark, tmp_pat
     holiday = {2015: 8, 2016: 20}
     lines = [flight(f"{year},3,{day}", delay=60 if abs(day - holiday[year]) < 4 else 0) for year, day in days]
     folder = add_lines(tmp_path, "flight_lines", [*lines, flight("2018,3,9")])
-    holidays = cli.build_parser().parse_args(["predict_delays", "in", "--holidays", "2015-03-08", "2016-03-20"]).holidays
+    command = ["predict_delays", "in", "--holidays", "2015-03-08", "2016-03-20"]
+    holidays = cli.build_parser().parse_args(command).holidays
     assert holidays == [date(2015, 3, 8), date(2016, 3, 20)]
 
     distances = dict(flight_features(spark, folder, holidays=holidays).select("date_key", "holiday_days").collect())
@@ -34,7 +35,7 @@ def test_delays_are_learned_on_another_year_with_its_own_holidays(spark, tmp_pat
 
 
 def test_a_record_with_a_very_long_title_id_is_summarized(spark, tmp_path):
-    lines = [event_line(user, "s", START, "Play", itemId="x" * size, marker=1) for user, size in (("a", 1), ("b", 60_000))]
+    lines = [event_line(size, "s", START, "Play", itemId="x" * size, marker=1) for size in (1, 60_000)]
     summaries = log_to_summaries(spark, add_rows(tmp_path / "in", "event_log", as_log(lines)), f"{tmp_path}/out")
     assert sorted(len(row["items"][0]) for row in summaries.collect()) == [1, 60_000]
     assert len(written_lines(tmp_path / "out/summaries")) == len(written_lines(tmp_path / "out/sessions")) == 2

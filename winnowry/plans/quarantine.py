@@ -58,13 +58,18 @@ def replay_quarantine(
         lines = materialize(bad.join(repairs, "line_id", "left"))
         checked = materialize(parsers[table](lines.where("repair_id IS NOT NULL").select("line_id", "line")))
         write_table(accepted(checked), f"{output}/recovered/{table.name}")
-        outcomes = checked.groupBy("line_id").agg(F.expr("count_if(reason IS NULL) AS n"), F.expr("max(reason) AS reason"))
+        outcomes = checked.groupBy("line_id").agg(
+            F.expr("count_if(reason IS NULL) AS n"), F.expr("max(reason) AS reason")
+        )
         return lines.join(outcomes, "line_id", "left").selectExpr(
             f"'{table.name}' AS source",
             "line_id",
             "repair_id",
             """CASE
-                WHEN repair_id IS NULL THEN 'unrepaired' WHEN n > 0 THEN 'accepted' WHEN n = 0 THEN 'refused' ELSE 'skipped'
+                WHEN repair_id IS NULL THEN 'unrepaired'
+                WHEN n > 0 THEN 'accepted'
+                WHEN n = 0 THEN 'refused'
+                ELSE 'skipped'
             END AS status""",
             "coalesce(n, 0) AS n_loaded",
             "nvl2(repair_id, line, old_line) AS line",

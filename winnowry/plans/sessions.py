@@ -39,7 +39,9 @@ def _facts(spark: SparkSession, source: str, time_formats: Sequence[str]) -> Dat
 def _records(spark: SparkSession, source: str, quarantine: str, strict: bool, time_formats: Sequence[str]) -> DataFrame:
     checked = checked_facts(check_events(read_table(spark, source, EVENT_LOG), time_formats))
     facts = set_aside(checked, quarantine, strict, store=materialize)
-    return sessions.session_records(build_timeline(facts, stored=True))
+    timeline = build_timeline(facts, stored=True)
+    records = sessions.session_records(timeline)
+    return records if timeline.is_cut else materialize(records)
 
 
 def sessionize(

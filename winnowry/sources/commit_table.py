@@ -143,7 +143,9 @@ class MergeTable(AppendTable):
     Once the changes have grown as large as what they change, the resolved table takes the place of both.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame], **layout):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame], **layout
+    ):
         super().__init__(spark, path, schema, **layout)
         self._resolve = resolve
 
