@@ -34,7 +34,8 @@ def test_planted_passages_and_odd_rows(spark):
     shared = words(prose("shared", 200))
     rows = [(n, f"{prose(n, 50)} {' '.join(shared[4 * n : 4 * n + 30 + n])} {prose(-n, n)}") for n in range(1, 20)]
     rows += [(40, "\t".join(shared[150:185])), (41, "  ".join(shared[150:185])), (42, " ".join(shared[151:185]))]
-    rows += [(50, "la " * 35), (51, "li " * 36), (52, "one two three " * 500), (53, f"{prose(0, 40)} and {prose(0, 40)}")]
+    rows += [(50, "la " * 35), (51, "li " * 36), (52, "one two three " * 500)]
+    rows += [(53, f"{prose(0, 40)} and {prose(0, 40)}")]
     # Long words that differ only in their middle get the same anchors, so only the comparison tells them apart.
     rows += [(60 + n, " ".join(f"beginning{n}the-end-{place}" for place in range(50))) for n in range(2)]
     assert_exact(spark, rows + odd_rows(), 35, shard_bytes=2000)

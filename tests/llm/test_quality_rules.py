@@ -61,7 +61,8 @@ def test_a_clean_corpus_loses_nothing(spark):
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, data):
-    judged = vote_on_quality(spark, data).where("NOT base_failed").join(read_corpus_table(spark, data, "labels"), "doc_id")
+    labels = read_corpus_table(spark, data, "labels")
+    judged = vote_on_quality(spark, data).where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05
 

@@ -93,7 +93,8 @@ def mix_sources(
 def label_grades(labels: DataFrame) -> DataFrame:
     """Read the two judgements of ``labels`` as one scale: junk, then sound but toxic prose, then clean prose."""
     prose = F.when(F.col("toxic") == 1, TOXIC_PROSE).when(F.col("toxic") == 0, CLEAN_PROSE)
-    return labels.select("doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose).alias("grade"))
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def grade_documents(

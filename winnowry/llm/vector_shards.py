@@ -141,9 +141,8 @@ class Shard:
 
 def candidate_nodes(asking: Shard, asked: Shard, beam: int) -> np.ndarray:
     """The distinct pairs of a node of each shard that come up when all vectors of one query the other's graph."""
-    found = [
-        np.unique(asking.node_of[queries] << 32 | nodes) for queries, nodes in asked.nodes_in_reach(asking.vectors, beam)
-    ]
+    hits = asked.nodes_in_reach(asking.vectors, beam)
+    found = [np.unique(asking.node_of[queries] << 32 | nodes) for queries, nodes in hits]
     return np.column_stack(np.divmod(np.unique(np.concatenate(found)), 1 << 32))
 
 

@@ -58,11 +58,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, dat
     """
     spark = pages.sparkSession
     filesystem.make_folder(spark, folder)
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("id"), F.coalesce("url", F.lit(_NO_URL)).alias("url")).alias("page"),
-        text_bytes("html"),
-        F.sha1(text_bytes("html")).alias("digest"),
-    )
+    page = F.struct(F.col("page_id").cast("long").alias("id"), F.coalesce("url", F.lit(_NO_URL)).alias("url"))
+    rows = pages.select(page.alias("page"), text_bytes("html"), F.sha1(text_bytes("html")).alias("digest"))
     large = rows.where(F.length("html") >= min_revisit_bytes)
     payloads = large.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

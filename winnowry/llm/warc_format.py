@@ -36,7 +36,7 @@ class Member(NamedTuple):
 
 def encode_record(headers: Mapping[str, object], block: bytes, level: int = 6) -> bytes:
     """A record as one gzip member. Headers that are None are left out, and line ends in values are escaped."""
-    fields = {name: str(value) for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None}
+    fields = {name: value for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None}
     lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items())
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP_WINDOW)
