@@ -51,20 +51,25 @@ def fit_ordinal(
     if not n_thresholds:
         return OrdinalModel(scale, np.zeros(0), np.zeros(n_columns))
 
+    # Centred features keep the weights from pulling against the thresholds, which would slow the descent.
+    means = np.bincount(features.columns, features.values, n_columns) / features.n_rows
+
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.cumsum([point[0], *np.exp(point[1:n_thresholds])]), point[n_thresholds:]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
-        loss, by_score, by_threshold = _likelihood(features.times(weights), thresholds, levels)
+        loss, by_score, by_threshold = _likelihood(features.times(weights) - means @ weights, thresholds, levels)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         by_weight = np.bincount(features.columns, features.values * by_score[features.rows], n_columns)
-        return loss + penalty * weights @ weights / 2, np.concatenate([by_gap, by_weight + penalty * weights])
+        by_weight = by_weight - means * by_score.sum() + penalty * weights
+        return loss + penalty * weights @ weights / 2, np.concatenate([by_gap, by_weight])
 
     shares_below = np.cumsum(counts)[:-1] / len(levels)
     start = np.log(shares_below / (1 - shares_below))
     best = _minimize(objective, np.concatenate([start[:1], np.log(np.diff(start)), np.zeros(n_columns)]), max_steps)
-    return OrdinalModel(scale, *unpack(best))
+    thresholds, weights = unpack(best)
+    return OrdinalModel(scale, thresholds + means @ weights, weights)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

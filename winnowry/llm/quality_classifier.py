@@ -22,7 +22,9 @@ from winnowry.llm.words import WITHOUT_PUNCTUATION, Words, hashed_bags, scramble
 from winnowry.workspace import materialized
 
 _STEM_BYTES = (5, 7)
-# Shape values lie below 1, and this puts them on a par with the many words that count 1 each.
+# A word used once in a text of typical length has the value 1.
+_TYPICAL_WORDS, _LENGTH_DAMPING, _MAX_TERM_VALUE = 300, 0.4, 3
+# Shape values lie below 1, and this puts them on a par with the many words.
 _SHAPE_SCALE = 10
 # A word's shape keeps its punctuation, and of its other bytes only whether they are capitals or digits.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
@@ -52,12 +54,14 @@ class Training:
 def text_features(texts: Sequence[bytes], hash_bits: int) -> SparseRows:
     """Cells in the order of their rows.
 
-    A word or stem counts 1 however long the text is, since a few words can spoil it. A shape counts the root of
-    its share of the words, and so does a word that repeats the one before.
+    A word or stem counts about the root of its rate, up to a limit that keeps function words from drowning the
+    few words that can spoil a text. A shape counts the root of its share, as do words that repeat the one before.
     """
     words = Words([text.translate(WITHOUT_PUNCTUATION) for text in texts])
     terms = [words.hashes(), *map(words.hashes, _STEM_BYTES)]
-    term_rows, term_buckets, _ = hashed_bags(np.tile(words.owner, len(terms)), np.concatenate(terms), hash_bits)
+    term_rows, term_buckets, uses = hashed_bags(np.tile(words.owner, len(terms)), np.concatenate(terms), hash_bits)
+    brevity = (_TYPICAL_WORDS / np.maximum(words.counts, _TYPICAL_WORDS / 10)) ** _LENGTH_DAMPING
+    term_values = np.minimum(np.sqrt(uses) * brevity[term_rows], _MAX_TERM_VALUE)
 
     shapes, pairs = Words([text.translate(_SHAPES) for text in texts]), words.window_starts(2)
     stutters = words.owner[pairs[terms[0][pairs] == terms[0][pairs + 1]]]
@@ -65,7 +69,7 @@ def text_features(texts: Sequence[bytes], hash_bits: int) -> SparseRows:
     form_rows, form_buckets, counts = hashed_bags(np.concatenate([shapes.owner, stutters]), forms, hash_bits)
 
     rows, buckets = np.concatenate([term_rows, form_rows]), np.concatenate([term_buckets, form_buckets])
-    values = np.concatenate([np.ones(len(term_rows)), _SHAPE_SCALE * np.sqrt(counts / shapes.counts[form_rows])])
+    values = np.concatenate([term_values, _SHAPE_SCALE * np.sqrt(counts / shapes.counts[form_rows])])
     order = np.argsort(rows, kind="stable")
     return SparseRows(rows[order], buckets[order], values[order], len(texts))
 
@@ -106,12 +110,16 @@ def fit_grader(documents: DataFrame, ratings: DataFrame, training: Training = Tr
 
 
 def _telling_buckets(examples: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    shares = examples.groupBy("grade").agg((F.count("*") / max(examples.count(), 1)).alias("share"))
+    n_rows = max(examples.count(), 1)
+    shares = examples.groupBy("grade").agg((F.count("*") / n_rows).alias("share"))
     counts = examples.select("grade", F.explode("columns").alias("bucket")).groupBy("bucket", "grade").count()
-    evidence = F.expr("2 * (sum(count * ln(count / share)) - sum(count) * ln(sum(count))) AS evidence")
     # There are no more grades than sampled documents.
-    tested = counts.join(F.broadcast(shares), "grade").groupBy("bucket").agg(evidence)
-    telling = tested.where(F.col("evidence") >= min_evidence).toArrow().sort_by("bucket")
+    tested = counts.join(F.broadcast(shares), "grade").groupBy("bucket")
+    # A bucket that most texts have tells by its value, which the test of presence cannot see.
+    least = F.when(2 * F.sum("count") > n_rows, min_evidence)
+    statistic = F.expr("2 * (sum(count * ln(count / share)) - sum(count) * ln(sum(count)))")
+    evidence = F.greatest(statistic, least).alias("evidence")
+    telling = tested.agg(evidence).where(F.col("evidence") >= min_evidence).toArrow().sort_by("bucket")
     return telling["bucket"].to_numpy(), telling["evidence"].to_numpy()
 
 
