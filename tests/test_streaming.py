@@ -52,7 +52,15 @@ def run_with_a_stop(spark, monkeypatch, name, folder, table, rows):
 
 
 @pytest.mark.parametrize(
-    "name", ["monitor_errors", "stream_latest_view", "stream_preview", "stream_error_counts", "stream_sentiment"]
+    "name",
+    [
+        "monitor_errors",
+        "stream_latest_view",
+        "stream_preview",
+        "stream_error_counts",
+        "stream_error_alerts",
+        "stream_sentiment",
+    ],
 )
 def test_message_jobs_resume(spark, data, tmp_path, monkeypatch, name):
     folder = tmp_path / "in"
