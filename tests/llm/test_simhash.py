@@ -85,5 +85,12 @@ def test_one_row_of_each_group_stays(spark, corpus):
     assert Counter((groups[fingerprint(row.text)], row.doc_id) for row in kept.collect()) == expected
 
 
+def test_a_row_repeated_all_over_the_input_stays_once(spark, no_broadcast):
+    distinct = [(number, prose(number, 100)) for number in range(1, 20)] + [(None, prose("unnamed", 100)), (0, None)]
+    rows = distinct + [distinct[0], *distinct[-2:], (50, distinct[1][1])] * 40
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept.select("doc_id", "text")) == Counter(distinct)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

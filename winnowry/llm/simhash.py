@@ -82,14 +82,22 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is the one with the smallest id, nulls last; of repeated rows one stays.
+    It is the one with the smallest id, nulls last, and then the smallest digest of its text. Of rows equal in id
+    and text one stays. ``documents`` should be stored: it is read again, so that no copy of the texts is written.
     """
-    rows = documents.select(F.struct("*").alias("row"), simhash.column())
-    rank = "struct(isnull(row.doc_id) AS unnamed, row.doc_id, fingerprint, monotonically_increasing_id() AS serial)"
-    rows = materialize(rows.withColumn("rank", F.expr(rank)))
-    grouped = _with_group_minimum(rows.drop("row"), "rank", simhash)
-    dropped = materialize(grouped.where("rank.serial <> minimum.serial").select("rank.serial"))
-    return rows.select("rank.serial", "row").join(dropped, "serial", "anti").select("row.*")
+    digest = F.unhex(F.sha1("text")).alias("digest")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("identity")
+    grouped = _with_group_minimum(materialize(documents.select(identity, simhash.column())), "identity", simhash)
+    fates = grouped.groupBy("identity", F.expr("identity = minimum AS leads")).agg(F.count("*").alias("copies"))
+    contested = materialize(fates.where("copies > 1 OR NOT leads").drop("copies"))
+
+    # Repeated rows differ only in where they lie, so that is what spreads them over tasks.
+    rows = documents.select(identity, F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    judged = lookup(rows, contested, ["identity"], "left", salt_by=["origin"])
+    kept = judged.where("leads IS NULL")
+    if not contested.where("leads").isEmpty():
+        kept = kept.unionByName(judged.where("leads").dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
