@@ -64,7 +64,10 @@ def running(window: WindowSpec) -> WindowSpec:
 def slice_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], default_min_rows: int = DEFAULT_MIN_SLICE_ROWS
 ) -> SlicedGroups:
-    """Cut the groups that would outweigh a task. ``rows`` is read several times, so store it first."""
+    """Cut the groups that would outweigh a task. Without ``keys`` all rows are one group.
+
+    ``rows`` is read several times, so store it first.
+    """
     spark, keys, order, n_rows = rows.sparkSession, list(keys), list(order), rows.count()
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(default_min_rows)))
     slice_rows = max(min_rows, math.ceil(n_rows / min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))))
@@ -73,18 +76,20 @@ def slice_groups(
 
     cuts = _sample_cuts(rows, keys, order, slice_rows) if n_rows > slice_rows else None
     most_cuts = None if cuts is None else cuts.agg(F.max(F.size("cuts"))).first()[0]
+    group = keys or [F.lit(0)]
     if not most_cuts:
-        whole = rows.repartition(n_tasks, *keys).withColumn("slice", F.lit(0))
+        whole = rows.repartition(n_tasks, *group).withColumn("slice", F.lit(0))
         return SlicedGroups(whole, None, keys, order, n_tasks, longest=min(n_rows, 2 * slice_rows))
 
     def locate(join_type: str) -> DataFrame:
         """Count the cuts at or before each row, by binary search."""
-        located = rows.join(F.broadcast(cuts), keys, join_type).withColumn("slice", F.lit(0))
+        located = rows.join(F.broadcast(cuts), keys, join_type) if keys else rows.withColumn("cuts", cuts.scalar())
+        located = located.withColumn("slice", F.lit(0))
         for bit in reversed(range(most_cuts.bit_length())):
             passed = f"get(cuts, slice + {2**bit - 1}) <= struct({', '.join(order)})"
             located = located.withColumn("slice", F.expr(f"slice + IF({passed}, {2**bit}, 0)"))
         # A group's slices are dealt to the tasks in turn, from one that its key picks. Hashes would collide.
-        first_task = F.pmod(F.hash(*keys), n_tasks)
+        first_task = F.pmod(F.hash(*group), n_tasks)
         dealt = located.select(*rows.columns, (F.col("slice") + first_task).alias("slice"))
         return dealt.repartitionById(n_tasks, "slice")
 
@@ -117,7 +122,7 @@ def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **a
 
     Without ``keys`` all rows form one group, which is sorted range by range. ``rows`` should be stored.
     """
-    groups = slice_groups(rows.withColumn("_whole", F.lit(0)), keys or ["_whole"], order, _MIN_SLICE_ROWS_FOR_TOTALS)
+    groups = slice_groups(rows, keys, order, _MIN_SLICE_ROWS_FOR_TOTALS)
     sums = {name: F.sum(amount).over(running(groups.within_slice)) - F.col(amount) for name, amount in amounts.items()}
     summed = groups.rows.withColumns(sums)
     if groups.cut_rows is not None:
