@@ -85,6 +85,16 @@ def test_each_run_merges_the_lines_added_since(spark, tmp_path):
         assert report.where("change <> 'unchanged'").isEmpty() == (not rows)
 
 
+def test_new_lines_are_sought_only_among_the_stored_ids_of_their_range(spark, tmp_path):
+    log = as_log([event_line(user, "A", START, "Login") for user in range(6)], first_id=10)
+    store = SessionStore(spark, str(tmp_path))
+    store.merge(0, facts_of(spark, log[:4]))
+    unseen = store.unseen(spark.createDataFrame(log[3:], EVENT_LOG.schema))
+    assert sorted(row.line_id for row in unseen.collect()) == [14, 15]
+    assert "GreaterThanOrEqual(line_id,13)" in unseen._jdf.queryExecution().executedPlan().toString()
+    assert store.unseen(spark.createDataFrame([], EVENT_LOG.schema)).isEmpty()
+
+
 def test_a_delivery_opens_only_the_files_of_its_users(spark, tmp_path):
     store = SessionStore(spark, str(tmp_path))
     store.merge(0, facts_of(spark, as_log([event_line(user, "A", START, "Login") for user in range(20)])))

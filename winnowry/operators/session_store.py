@@ -54,8 +54,15 @@ class SessionStore:
         return self.segments.read().select(*STORED_COLUMNS)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """The log lines of which no fact is stored yet, going by ``line_id``."""
-        return lines.join(self.history.read().select("line_id"), "line_id", "anti")
+        """The log lines of which no fact is stored yet, going by ``line_id``.
+
+        The range of their ids reaches the scan, which skips other deliveries by their Parquet statistics.
+        """
+        if self.history.last_commit() == NO_COMMIT:
+            return lines
+        lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        stored = self.history.read().select("line_id").where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+        return lines.join(stored, "line_id", "anti")
 
     def merge(self, delivery: int, facts: DataFrame) -> None:
         """Merge a delivery of facts. Deliveries are numbered upwards, and repeating one changes nothing.
