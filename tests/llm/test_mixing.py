@@ -58,6 +58,17 @@ def test_the_mix_follows_the_plan_and_the_seed(spark, no_broadcast):
     assert tuples(mix_documents(docs, Recipe(recipe.weights, 0.2, seed=1)), "doc_id", "source") != +planned
 
 
+def test_a_partial_epoch_takes_the_first_draws_of_a_large_source(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "string(id % 9 > 0) AS source", "repeat('a ', id % 7) AS text")
+    lottery = docs.selectExpr("xxhash64(0, doc_id, text)", "doc_id", "source").collect()
+    plan = {row.doc_id: row for row in plan_mix(docs, Recipe((1, 5), budget=0.37)).collect()}
+    expected, words_before = {}, Counter()
+    for _, key, source in sorted(lottery):
+        expected[key] = int(words_before[source] + plan[key].size / 2 < plan[key].target)
+        words_before[source] += plan[key].size
+    assert {key: row.repetitions for key, row in plan.items()} == expected
+
+
 def test_no_documents_and_no_words(spark):
     assert mix_documents(documents(spark, []), RECIPE).collect() == []
     assert tuples(plan_mix(documents(spark, [(1, None)]), RECIPE), "size", "target", "taken") == {(0, 0, 0): 1}

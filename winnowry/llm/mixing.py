@@ -8,14 +8,16 @@ epochs, in which every document is taken, and a part of one, which takes documen
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.llm.words import words_of
-from winnowry.operators.joins import lookup
-from winnowry.operators.ordering import number_rows, total_before
+from winnowry.operators.joins import fits_broadcast, lookup
+from winnowry.operators.ordering import number_rows, running
 from winnowry.workspace import materialize
 
+_DRAW_BITS, _DIGIT_BITS = 64, 10
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -44,7 +46,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     clamped, the rest of the budget stays unused. The result does not depend on partitioning.
 
     Null is a source like any other, and a null or empty text has size 0. Rows equal in id and text all count,
-    and are drawn together. Other columns are ignored, and no rows give no rows.
+    and are drawn as one. Other columns are ignored, and no rows give no rows.
     """
     sized = _sized(documents, recipe)
     planned = _with_repetitions(sized, _source_plans(sized, recipe))
@@ -94,23 +96,38 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
         weight = F.when(F.col("key.unnamed"), float(weights.get(None, 0))).otherwise(F.zeroifnull(by_name))
         return sources.withColumn("weight", weight)
     in_turn = F.get(F.lit([float(weight) for weight in weights]), F.expr(f"int((place - 1) % {len(weights)})"))
-    return number_rows(sources.withColumn("corpus", F.lit(0)), ["corpus"], ["key"], "place").select(
-        *sources.columns, in_turn.alias("weight")
-    )
+    return number_rows(sources, [], ["key"], "place").select(*sources.columns, in_turn.alias("weight"))
 
 
 def _source_plans(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source its target, its whole epochs, and the last draw that gets into the partial epoch."""
+    """Per source its target, its whole epochs, and the draw at which its partial epoch ends."""
     sources = materialize(sized.groupBy("key").agg(F.sum("size").alias("source_size")))
     targets = fill_targets(materialize(_weighted(sources, recipe.weights)), recipe.budget, recipe.max_epochs)
     targets = targets.withColumn("epochs", F.expr("zeroifnull(floor(try_divide(target, source_size)))"))
+    boundaries = _boundary_draws(sized, targets.selectExpr("key", "target - epochs * source_size AS wanted"))
+    return materialize(targets.join(boundaries, "key", "left"))
+
 
-    queue = materialize(total_before(sized.drop("doc_id"), ["key"], ["draw"], words_before="size"))
-    wanted = lookup(queue, targets.selectExpr("key", "target - epochs * source_size AS remainder"), ["key"])
-    drawn = wanted.where("words_before + size / 2 < remainder").groupBy("key").agg(F.max("draw").alias("last_draw"))
-    return materialize(targets.join(drawn, "key", "left"))
+def _boundary_draws(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, the draw at which its words, taken in the order of their draws, reach the ``wanted`` number.
+
+    It is found digit by digit, without sorting documents. A pass sums the words of each range of draws and goes on
+    in the range that holds the boundary, so a source of any size sends one task only a sum for each digit value.
+    """
+    ranges = sources.withColumns({"low": F.lit(-(2**63)), "high": F.lit(2**63 - 1), "words": F.lit(0)})
+    small, in_order = fits_broadcast(ranges), running(Window.partitionBy("key").orderBy("low"))
+    for shift in [*range(_DRAW_BITS - _DIGIT_BITS, 0, -_DIGIT_BITS), 0]:
+        rows = lookup(sized, ranges, ["key"], small=small, salt_by=["draw"]).where("draw BETWEEN low AND high")
+        digits = rows.groupBy("key", "wanted", F.shiftright("draw", shift).alias("digit"))
+        sums = digits.agg(F.min("draw").alias("low"), F.max("draw").alias("high"), F.sum("size").alias("words"))
+        sums = sums.withColumn("wanted", F.col("wanted") - (F.sum("words").over(in_order) - F.col("words")))
+        ranges = materialize(sums.where("wanted > 0 AND wanted <= words").drop("digit"))
+        if ranges.where("low < high").isEmpty():
+            break
+    return ranges.selectExpr("key", "low AS boundary", "words / 2 < wanted AS takes_boundary")
 
 
 def _with_repetitions(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    is_drawn = "draw < boundary OR (draw = boundary AND takes_boundary)"
     planned = lookup(rows, plans, ["key"], salt_by=["draw"])
-    return planned.withColumn("repetitions", F.expr("epochs + IF(draw <= last_draw, 1, 0)"))
+    return planned.withColumn("repetitions", F.expr(f"epochs + IF({is_drawn}, 1, 0)"))
