@@ -87,9 +87,9 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     """
     digest = F.unhex(F.sha1("text")).alias("digest")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("identity")
-    grouped = _with_group_minimum(materialize(documents.select(identity, simhash.column())), "identity", simhash)
-    fates = grouped.groupBy("identity", F.expr("identity = minimum AS leads")).agg(F.count("*").alias("copies"))
-    contested = materialize(fates.where("copies > 1 OR NOT leads").drop("copies"))
+    distinct = materialize(documents.select(identity, simhash.column()).groupBy("identity", "fingerprint").count())
+    grouped = _with_group_minimum(distinct, "identity", simhash).withColumn("leads", F.expr("identity = minimum"))
+    contested = materialize(grouped.where("count > 1 OR NOT leads").select("identity", "leads"))
 
     # Repeated rows differ only in where they lie, so that is what spreads them over tasks.
     rows = documents.select(identity, F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
