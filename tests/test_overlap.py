@@ -6,6 +6,7 @@ import pytest
 
 from winnowry.operators.components import connected_components
 from winnowry.operators.overlap import nearest_titles, overlap_groups
+from winnowry.workspace import materialize
 
 
 def random_baskets(seed, n_long=3):
@@ -79,3 +80,22 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     result = connected_components(spark.createDataFrame(links, "a INT, b INT"), "a", "b")
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert sorted(result.collect()) == sorted(expected)
+
+
+def test_pairs_that_cannot_matter_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def store(pairs):
+        stored.append(materialize(pairs))
+        return stored[-1]
+
+    monkeypatch.setattr("winnowry.operators.overlap.materialize", store)
+    titles = [f"{number:02d}" for number in range(20)]
+    couples = [titles[first : first + 2] for first in range(0, 20, 2)]
+    rows = [*couples * 9, titles, [*titles, "extra"]]
+    baskets = spark.createDataFrame([(items,) for items in rows], "items ARRAY<STRING>")
+    nearest_titles(baskets, n=1, short_basket=20)
+    overlap_groups(baskets, short_basket=20)
+    for pairs in stored:
+        assert sorted(sorted((row.item, row.other_item)) for row in pairs.collect()) == sorted(couples * 2)
+    assert len(stored) == 2

@@ -10,6 +10,7 @@ offers only its few least popular titles, and no title's best partners are misse
 
 Two classes meet only if their session counts allow a similarity that can still matter: the threshold of a link,
 or what a title's best partners already reach in short baskets. Their overlaps are reduced without being stored.
+A pair from short baskets is stored only if it would reach that floor by sharing every long basket it could.
 """
 
 from pyspark.sql import DataFrame
@@ -72,9 +73,11 @@ def _titles_and_pairs(
     pairs = with_profiles(_short_basket_pairs(distinct.where("long_basket IS NULL")))
     long_baskets = distinct.where("long_basket IS NOT NULL")
     if not long_baskets.isEmpty():
-        pairs = materialize(pairs)
+        floors = _with_floors(titles, pairs, partners, min_similarity)
+        pairs = lookup(pairs, floors.select("item", "floor"), ["item"], small=small)
+        pairs = materialize(_within_reach(pairs, min_shared))
         members = _class_members(long_baskets, titles, short_basket)
-        seekers = _with_floors(titles.where(F.col("n_long") >= max(min_shared, 1)), pairs, partners, min_similarity)
+        seekers = floors.where(F.col("n_long") >= max(min_shared, 1))
         offers = _long_basket_offers(seekers, members, partners, min_shared)
         if min_similarity is None:
             order = [F.expr(_similarity("n_shared")).desc(), F.desc("n_shared"), "other_item"]
@@ -136,6 +139,12 @@ def _with_floors(titles: DataFrame, short_pairs: DataFrame, partners: int, min_s
     return checkpoint(titles.join(last_of_best.drop("rank"), "item", "left").fillna({"floor": 0.0}))
 
 
+def _within_reach(short_pairs: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that long baskets could still lift to their ``floor`` and to ``min_shared``."""
+    most = "n_shared + least(zeroifnull(n_long), zeroifnull(other_n_long))"
+    return short_pairs.where(F.expr(most) >= min_shared).where(f"{_similarity(most)} >= floor").drop("floor")
+
+
 def _with_long_baskets(short_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Complete the counts of the pairs from short baskets, going through the long baskets of the rarer class."""
     sides = "sort_array(array(struct(n_long, twins), struct(other_n_long AS n_long, other_twins AS twins)))"
