@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import math
 import random
 from collections import Counter
 
@@ -48,6 +49,28 @@ def test_damage_is_reported_once_and_skipped(step):
     assert found == list(zip(map(len, parts), [None, b"one", None, b"two", b"three", None]))
 
 
+class WatchedFile(io.BytesIO):
+    lowest = math.inf
+
+    def seek(self, position):
+        self.lowest = min(self.lowest, position)
+        return super().seek(position)
+
+
+def test_ranges_near_damage_or_a_nested_archive_look_only_a_little_way_back():
+    # Corrupted for the test: junk after every 500th record, and a whole archive stored inside another record.
+    draw, step = random.Random(1), 50_000
+    parts = [record(draw.randbytes(2000)) + b"junk" * (number % 500 == 499) for number in range(2000)]
+    parts[1700] = record(b"".join(parts[:100]), 0)
+    data, found = b"".join(parts), []
+    for start in range(0, len(data), step):
+        file = WatchedFile(data)
+        found += Archive(file, len(data)).members(start, min(start + step, len(data)))
+        assert start - file.lowest <= 3 * len(parts[1700])
+    assert found == read_in_ranges(data, len(data))
+    assert Counter(member.block is None for member in found) == {False: 2000, True: 4}
+
+
 def test_headers_may_be_folded_and_in_any_case():
     head = b"WARC/1.0\r\nwarc-TYPE: response\r\nNote: a\r\n  b\r\nContent-Type: application/http\r\nContent-Length: 21"
     (member,) = read_in_ranges(gzip.compress(head + b"\r\n\r\nHTTP/1.0 200 OK\n\nbody\r\n\r\n"), 50)

@@ -54,7 +54,10 @@ class Archive:
 
         Ranges that divide a file among them give together exactly what one range over the whole file gives.
         """
-        position = self._first_record(start, end) if start else 0
+        return self._follow(self._first_record(start, end) if start else 0, end)
+
+    def _follow(self, position: int, end: int) -> Iterator[Member]:
+        """As ``members``, from a position at which one is known to begin."""
         while position < end:
             if record := self._decode(position):
                 yield record
@@ -71,14 +74,27 @@ class Archive:
         candidate = self._scan(start, end)
         if candidate is None:
             return end
-        # A crawled archive can lie verbatim inside a record. Its records look valid, but their chain soon breaks.
-        last = candidate
-        while last and last.end < self._size and last.end - candidate.start <= _MAX_STORED_BYTES:
-            last = self._decode(last.end)
-        if last:
+        if self._is_outermost(candidate):
             return candidate.start
-        # Nested, or damage lies close behind. Only the chain from the start of the file can tell which.
-        return max(member.end for member in self.members(0, start))
+        # Nested, or damage lies close behind. Only the chain from an earlier, certain record can tell which.
+        return max(member.end for member in self._follow(self._certain_start(start), start))
+
+    def _is_outermost(self, record: Member) -> bool:
+        """A crawled archive can lie verbatim inside a record. Its records look valid, but their chain soon breaks."""
+        last = record
+        while last and last.end < self._size and last.end - record.start <= _MAX_STORED_BYTES:
+            last = self._decode(last.end)
+        return last is not None
+
+    def _certain_start(self, before: int) -> int:
+        """Where an earlier member begins. Doubling the step back keeps the cost near the size of the doubtful part."""
+        distance = _MAX_STORED_BYTES
+        while 2 * distance < before:
+            candidate = self._scan(before - 2 * distance, before - distance)
+            if candidate and self._is_outermost(candidate):
+                return candidate.start
+            distance *= 2
+        return 0
 
     def _scan(self, start: int, end: int) -> Member | None:
         """The first gzip magic before ``end`` that opens a valid record."""
