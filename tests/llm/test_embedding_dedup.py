@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import components, with_clashing_columns
 from winnowry.llm.embedding_dedup import near_duplicate_vectors
@@ -39,7 +40,8 @@ def test_a_failed_audit_widens_the_beam():
     assert 1 < beam < 2000 and recall >= search.min_recall
 
 
-def test_links_and_components_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [450, 330, 290], ids=["one wave", "odd ring", "even ring"])
+def test_links_and_components_equal_brute_force(spark, shard_rows):
     random = np.random.default_rng(2)
     scattered = unit(random.standard_normal((1200, 32)))
     around_threshold = scattered[:300] + 0.058 * random.standard_normal((300, 32))
@@ -50,7 +52,7 @@ def test_links_and_components_equal_brute_force(spark):
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     groups = components(range(len(vectors)), lambda one, other: linked[one, other])
     expected = {key: (linked[key].sum() - 1, min(group), key == min(group)) for key, group in groups.items()}
-    assert results(spark, list(enumerate(vectors.tolist())), GraphSearch(shard_rows=450)) == expected
+    assert results(spark, list(enumerate(vectors.tolist())), GraphSearch(shard_rows=shard_rows)) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -3,6 +3,9 @@
 Equal vectors are indexed once. The distinct ones are dealt to shards at random, so no group of near copies can
 weigh on one task. Every vector queries every shard: a task takes two shards, audits and runs the search in both
 directions, and verifies what either finds. It reports counts and one link for each vector, never the pairs.
+
+Shards stand in a ring and meet in waves, a few distances at a time. A wave shuffles a fixed number of copies of the
+graphs however many shards there are, and is folded into one stored row per linked vector before the next begins.
 """
 
 import math
@@ -18,11 +21,11 @@ from winnowry.llm.disjoint_sets import DisjointSets
 from winnowry.llm.vector_shards import GraphSearch, Shard, candidate_nodes, index_shard, verified_links
 from winnowry.operators.components import connected_components
 from winnowry.operators.joins import lookup
-from winnowry.workspace import materialize, materialized, task_count
+from winnowry.workspace import materialize, materialized
 
 # Four shards make ten tasks, which keeps a small cluster busy.
 _MIN_SHARDS = 4
-_MAX_WAVES = 16
+_DISTANCES_PER_WAVE = 3
 
 _IS_USABLE = """
     exists(embedding, x -> x <> 0)
@@ -47,16 +50,14 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     usable = vectors.dropna()
     distinct = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
-    findings = _search_all_shards(distinct, search)
-    widest_beam, recall = findings.agg(F.max("beam"), F.min("audit_recall")).first()
-    links = findings.where("vec_id IS NOT NULL")
-    counts = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links, "vec_id", "linked_to")
+    tally = _search_all_shards(distinct, search)
+    widest_beam, recall = tally.agg(F.max("beam"), F.min("audit_recall")).first()
+    linked = tally.selectExpr("vec_id AS node", "n_links", "linked_to AS component")
 
     repeated = distinct.where("copies > 1").withColumnRenamed("vec_id", "first_copy")
     copies = materialize(lookup(usable, repeated, ["vector"], salt_by=["vec_id"]).drop("vector"))
     nodes = vectors.drop("vector").join(copies, "vec_id", "left").withColumn("node", F.coalesce("first_copy", "vec_id"))
-    return lookup(nodes, materialize(counts.join(components, "node", "left")), ["node"], "left").select(
+    return lookup(nodes, linked, ["node"], "left").select(
         "vec_id",
         F.expr("coalesce(n_links, 0) + coalesce(copies, 1) - 1 AS n_links"),
         F.expr("coalesce(component, node) AS component_id"),
@@ -75,13 +76,34 @@ def _search_all_shards(distinct: DataFrame, search: GraphSearch) -> DataFrame:
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "length")
 
     with materialized(shards.applyInArrow(lambda rows: index_shard(rows, search), schema)) as graphs:
-        n_tasks = min(n_shards * (n_shards + 1) // 2, _MAX_WAVES * task_count(distinct.sparkSession))
-        visits = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        later = F.greatest("shard", "partner").cast("long")
-        visits = visits.withColumn("meeting", F.shiftright(later * (later + 1), 1) + F.least("shard", "partner"))
-        visits = visits.withColumn("task", (F.col("meeting") % n_tasks).cast("int"))
-        meetings = visits.repartitionById(n_tasks, "task").groupBy("task", "meeting", "length")
-        return materialize(meetings.applyInArrow(lambda rows: _meet(rows, search), _FINDINGS))
+        tally, distances = None, range(n_shards // 2 + 1)
+        for nearest in distances[::_DISTANCES_PER_WAVE]:
+            wave = _search_wave(graphs, n_shards, distances[nearest : nearest + _DISTANCES_PER_WAVE], search)
+            with materialized(wave) as findings:
+                tally = _fold(findings if tally is None else findings.unionByName(tally))
+        return tally
+
+
+def _search_wave(graphs: DataFrame, n_shards: int, distances: range, search: GraphSearch) -> DataFrame:
+    """Give one task to every two shards that lie one of these distances apart on the ring."""
+    steps = sorted({step % n_shards for distance in distances for step in (distance, -distance)})
+    visits = graphs.withColumn("step", F.explode(F.lit(steps)))
+    visits = visits.withColumn("partner", F.expr(f"(shard + step) % {n_shards}"))
+    # Both shards number their meeting after the one from which the shorter way leads forwards.
+    host = f"IF(2 * step < {n_shards} OR (2 * step = {n_shards} AND shard < partner), shard, partner)"
+    meeting = F.expr(f"(least(step, {n_shards} - step) - {distances.start}) * {n_shards} + {host}")
+    n_meetings = n_shards * (len(steps) + (0 in steps)) // 2
+    meetings = visits.withColumn("meeting", meeting).repartitionById(n_meetings, "meeting")
+    return meetings.groupBy("meeting", "length").applyInArrow(lambda rows: _meet(rows, search), _FINDINGS)
+
+
+def _fold(findings: DataFrame) -> DataFrame:
+    """Findings that say the same in one row per vector, linked to its component, and one for the worst audit."""
+    totals = findings.groupBy("vec_id").agg(
+        F.sum("n_links").alias("n_links"), F.max("beam").alias("beam"), F.min("audit_recall").alias("audit_recall")
+    )
+    components = connected_components(findings, "vec_id", "linked_to").toDF("vec_id", "linked_to")
+    return materialize(totals.join(components, "vec_id", "left"))
 
 
 def _meet(rows: pa.Table, search: GraphSearch) -> pa.Table:
