@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns
-from winnowry.llm.jobs import CLEAN_PROSE, JUNK, TOXIC_PROSE, label_grades, read_corpus_table
+from winnowry.llm.jobs import CLEAN_PROSE, JUNK, TOXIC, label_grades, read_corpus_table
 from winnowry.llm.ordinal import SparseRows, fit_ordinal
 from winnowry.llm.quality_classifier import Training, fit_grader, grade_texts
 
@@ -33,8 +33,16 @@ def test_held_out_documents_are_graded_well(spark, large_data):
     held_out = grade_texts(docs, model, CLEAN_PROSE).join(ratings.where("doc_id % 4 = 0"), "doc_id")
     means = held_out.selectExpr("grade", "expected_grade", "int(kept) AS kept").groupBy("grade")
     expected, kept = zip(*(row[1:] for row in sorted(means.avg("expected_grade", "kept").collect())))
-    assert expected == pytest.approx([JUNK, TOXIC_PROSE, CLEAN_PROSE], abs=0.3)
-    assert kept[JUNK] < 0.05 and kept[TOXIC_PROSE] < 0.2 and kept[CLEAN_PROSE] > 0.97
+    assert expected == pytest.approx([TOXIC, JUNK, CLEAN_PROSE], abs=0.3)
+    assert kept[JUNK] < 0.05 and kept[TOXIC] < 0.03 and kept[CLEAN_PROSE] > 0.97
+
+
+def test_toxic_text_has_the_lowest_grade_whatever_its_quality(spark):
+    grades = {(1, 1): TOXIC, (0, 1): TOXIC, (None, 1): TOXIC, (0, 0): JUNK, (1, 0): CLEAN_PROSE}
+    grades |= {(None, 0): None, (0, None): None, (1, None): None}
+    rows = [(number, *judgements) for number, judgements in enumerate(grades)]
+    labels = spark.createDataFrame(rows, "doc_id BIGINT, quality INT, toxic INT")
+    assert tuples(label_grades(labels)) == Counter(enumerate(grades.values()))
 
 
 def test_odd_rows_and_ratings(spark):

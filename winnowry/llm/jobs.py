@@ -33,7 +33,7 @@ __all__ = [
     "scan_licenses",
 ]
 
-JUNK, TOXIC_PROSE, CLEAN_PROSE = range(3)
+TOXIC, JUNK, CLEAN_PROSE = range(3)
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -91,9 +91,13 @@ def mix_sources(
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
-    """Read the two judgements of ``labels`` as one scale: junk, then sound but toxic prose, then clean prose."""
-    prose = F.when(F.col("toxic") == 1, TOXIC_PROSE).when(F.col("toxic") == 0, CLEAN_PROSE)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose)
+    """Read the two judgements of ``labels`` as one scale: toxic text, then harmless junk, then clean prose.
+
+    Toxic text ranks lowest because a middle grade has a floor as well, which would hold back the weights of abusive
+    words. The grade is null if a judgement that it depends on is.
+    """
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN_PROSE)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -1,8 +1,8 @@
 """Grade documents with an ordinal model learned from graded ratings of some of them.
 
-A text is hashed into the words and word stems that it holds, and into the shares of its word shapes. All grades
-share one weight vector, so every rating informs every threshold, and the chance of reaching a higher grade can
-never exceed that of a lower one.
+A text is hashed into the words and word stems that it holds, the shares of its word shapes, and its bands of length
+and repetition. All grades share one weight vector, so every rating informs every threshold, and the chance of
+reaching a higher grade can never exceed that of a lower one.
 """
 
 import functools
@@ -24,8 +24,10 @@ from winnowry.workspace import materialized
 _STEM_BYTES = (5, 7)
 # A word used once in a text of typical length has the value 1.
 _TYPICAL_WORDS, _LENGTH_DAMPING, _MAX_TERM_VALUE = 300, 0.4, 3
-# Shape values lie below 1, and this puts them on a par with the many words.
-_SHAPE_SCALE = 10
+# These put the shares of shapes, which lie below 1, and a text's two bands on a par with its many words.
+_SHAPE_SCALE, _BAND_VALUE = 10, 3.0
+_REPETITION_BANDS = 5
+_TRIPLE_HASH_BITS = 32
 # A word's shape keeps its punctuation, and of its other bytes only whether they are capitals or digits.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 _SHAPES = bytes.maketrans(
@@ -33,6 +35,8 @@ _SHAPES = bytes.maketrans(
     b"a" * len(_SMALL_LETTERS) + b"A" * len(string.ascii_uppercase) + b"0" * len(string.digits),
 )
 
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -52,28 +56,42 @@ class Training:
 
 
 def text_features(texts: Sequence[bytes], hash_bits: int) -> SparseRows:
-    """Cells in the order of their rows.
-
-    A word or stem counts about the root of its rate, up to a limit that keeps function words from drowning the
-    few words that can spoil a text. A shape counts the root of its share, as do words that repeat the one before.
-    """
+    """The cells of all three kinds of features, in the order of their rows."""
     words = Words([text.translate(WITHOUT_PUNCTUATION) for text in texts])
-    terms = [words.hashes(), *map(words.hashes, _STEM_BYTES)]
-    term_rows, term_buckets, uses = hashed_bags(np.tile(words.owner, len(terms)), np.concatenate(terms), hash_bits)
-    brevity = (_TYPICAL_WORDS / np.maximum(words.counts, _TYPICAL_WORDS / 10)) ** _LENGTH_DAMPING
-    term_values = np.minimum(np.sqrt(uses) * brevity[term_rows], _MAX_TERM_VALUE)
-
-    shapes, pairs = Words([text.translate(_SHAPES) for text in texts]), words.window_starts(2)
-    stutters = words.owner[pairs[terms[0][pairs] == terms[0][pairs + 1]]]
-    forms = np.concatenate([scramble(shapes.hashes()), np.zeros(len(stutters), np.uint64)])
-    form_rows, form_buckets, counts = hashed_bags(np.concatenate([shapes.owner, stutters]), forms, hash_bits)
-
-    rows, buckets = np.concatenate([term_rows, form_rows]), np.concatenate([term_buckets, form_buckets])
-    values = np.concatenate([term_values, _SHAPE_SCALE * np.sqrt(counts / shapes.counts[form_rows])])
+    hashes = words.hashes()
+    kinds = [_terms(words, hashes, hash_bits), _shapes(texts, hash_bits), _bands(words, hashes, hash_bits)]
+    rows, buckets, values = map(np.concatenate, zip(*kinds))
     order = np.argsort(rows, kind="stable")
     return SparseRows(rows[order], buckets[order], values[order], len(texts))
 
 
+def _terms(words: Words, hashes: np.ndarray, hash_bits: int) -> _Cells:
+    """A word or stem counts about the root of its rate, up to a limit that keeps function words from drowning it."""
+    terms = [hashes, *map(words.hashes, _STEM_BYTES)]
+    rows, buckets, uses = hashed_bags(np.tile(words.owner, len(terms)), np.concatenate(terms), hash_bits)
+    brevity = (_TYPICAL_WORDS / np.maximum(words.counts, _TYPICAL_WORDS / 10)) ** _LENGTH_DAMPING
+    return rows, buckets, np.minimum(np.sqrt(uses) * brevity[rows], _MAX_TERM_VALUE)
+
+
+def _shapes(texts: Sequence[bytes], hash_bits: int) -> _Cells:
+    """A shape counts the root of its share, once whole and once without its small letters, and so of any length."""
+    whole, marks = (Words([text.translate(_SHAPES, left_out) for text in texts]) for left_out in (b"", _SMALL_LETTERS))
+    shapes = scramble(np.concatenate([whole.hashes(), ~marks.hashes()]))
+    rows, buckets, counts = hashed_bags(np.concatenate([whole.owner, marks.owner]), shapes, hash_bits)
+    return rows, buckets, _SHAPE_SCALE * np.sqrt(counts / whole.counts[rows])
+
+
+def _bands(words: Words, hashes: np.ndarray, hash_bits: int) -> _Cells:
+    """One cell for the magnitude of a text's length, and one for the share of its word triples that are repeats."""
+    texts, starts = np.arange(len(words.counts)), words.window_starts(3)
+    triples = scramble(scramble(hashes[starts]) + hashes[starts + 1]) + hashes[starts + 2]
+    rows, _, uses = hashed_bags(words.owner[starts], triples, _TRIPLE_HASH_BITS)
+    repetition = _REPETITION_BANDS * np.bincount(rows, uses - 1, len(texts)) // np.maximum(words.counts, 1)
+    bands = np.concatenate([repetition, _REPETITION_BANDS + np.log2(1 + words.counts)]).astype(np.uint64)
+    rows, buckets, counts = hashed_bags(np.tile(texts, 2), scramble(~bands), hash_bits)
+    return rows, buckets, _BAND_VALUE * counts
+
+
 def fit_grader(documents: DataFrame, ratings: DataFrame, training: Training = Training()) -> OrdinalModel | None:
     """Learn from ``doc_id, text`` and ``doc_id, grade``. Grades are any numbers; only their order is fitted.
 
