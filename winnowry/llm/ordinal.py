@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 
 _HISTORY = 8
+# Products go block by block, so that their intermediate arrays stay in the processor's cache.
+_CELLS_AT_ONCE = 8192
 
 
 class SparseRows(NamedTuple):
@@ -23,7 +25,14 @@ class SparseRows(NamedTuple):
     n_rows: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        sums = np.zeros(self.n_rows)
+        for start in range(0, len(self.values), _CELLS_AT_ONCE):
+            block = slice(start, start + _CELLS_AT_ONCE)
+            np.add.at(sums, self.rows[block], self.values[block] * weights.take(self.columns[block]))
+        return sums
+
+    def transposed(self, n_columns: int) -> "SparseRows":
+        return SparseRows(self.columns, self.rows, self.values, n_columns)
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,8 +70,7 @@ def fit_ordinal(
         thresholds, weights = unpack(point)
         loss, by_score, by_threshold = _likelihood(features.times(weights) - means @ weights, thresholds, levels)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
-        by_weight = np.bincount(features.columns, features.values * by_score[features.rows], n_columns)
-        by_weight = by_weight - means * by_score.sum() + penalty * weights
+        by_weight = features.transposed(n_columns).times(by_score) - means * by_score.sum() + penalty * weights
         return loss + penalty * weights @ weights / 2, np.concatenate([by_gap, by_weight])
 
     shares_below = np.cumsum(counts)[:-1] / len(levels)
